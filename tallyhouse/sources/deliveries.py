@@ -50,6 +50,10 @@ class Deliveries:
         """The session that reads the deliveries."""
         return self.files.sparkSession
 
+    def for_date(self, load_date: date) -> Deliveries:
+        """Only the files that are meant for one load date."""
+        return Deliveries(self.files.where(F.col("ingest_date") == load_date), self.records)
+
     def load_dates(self) -> list[date]:
         """Every date for which some file came, even a stray one, ascending."""
         return sorted(row.ingest_date for row in self.files.select("ingest_date").distinct().collect())

@@ -49,6 +49,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path) and system.getFileStatus(path).isFile()
 
+    def modified_ms(self) -> int:
+        """When this path was last changed, in milliseconds since 1970."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is missing."""
         system, path = self._resolve()
