@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _land(args: Namespace) -> None:
-    """Land a date's files in RAW and list what RAW holds for that date."""
+    """Land a date's files in RAW and print the folders that they went to."""
     warehouse = _warehouse(args)
     for batch in landing.land_deliveries(_deliveries(warehouse.spark, args), warehouse.raw, args.date):
         print(batch.relative_path)
@@ -123,7 +123,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
     source = Folder(spark, args.source)
     if FILES_TABLE in source.names():
-        return Deliveries.from_tables(spark, source.path).for_date(args.date)
+        return Deliveries.from_tables(spark, source.path).for_dates([args.date])
     return read_csv_folder(source, args.date, dict(args.file))
 
 

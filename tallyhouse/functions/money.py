@@ -21,12 +21,12 @@ def total(amount: Column | str) -> Column:
 def rounded_ratio(dividend: Column, divisor: Column) -> Column:
     """The exact quotient by a count, rounded half away from zero to two places; null for a count of 0.
 
-    Whole cents are divided, because a decimal division would already round once before ``round``.
+    The remainder is taken off first, because a decimal division would round once before ``round`` did.
     """
     cents = (dividend.cast("decimal(32,2)") * 100).cast("decimal(34,0)")
     count = F.nullif(divisor, F.lit(0)).cast("decimal(30,0)")
-    nearest = F.call_function("div", F.abs(cents) * 2 + count, count * 2)
-    return (F.when(cents < 0, -nearest).otherwise(nearest).cast("decimal(20,0)") / 100).cast(MONEY_TOTAL)
+    half_further = cents * 2 + F.when(cents < 0, -count).otherwise(count)
+    return ((half_further - half_further % (count * 2)) / (count * 200)).cast(MONEY_TOTAL)
 
 
 def narrowed(column: str, kind: str, key: str) -> Column:

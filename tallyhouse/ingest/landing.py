@@ -42,7 +42,7 @@ def parse_load_dates(load_dates: LoadDates) -> list[date]:
 def arrivals(deliveries: Deliveries, load_dates: Sequence[date], feeds: Sequence[Feed]) -> list[list[DeliveredFile]]:
     """The files of each feed and date, in order of arrival. A feed that did not come gets a warning."""
     files_by_batch = defaultdict(list)
-    for file in deliveries.listing(feeds, load_dates):
+    for file in deliveries.for_dates(load_dates).listing(feeds):
         files_by_batch[file.feed, file.ingest_date].append(file)
     for day in load_dates:
         if missing := [feed.file_name for feed in feeds if (feed, day) not in files_by_batch]:

@@ -7,7 +7,8 @@ A record has the first of these faults that applies:
 3. ``null_key``: a key field is null.
 4. ``duplicate_key``: another record of the file, free of the faults above, has the same typed key.
 
-A file is sound when none of its records has a fault.
+A file is sound when none of its records has a fault. The expressions for a feed take many calls to
+build and are the same for all its files, which is why they are cached.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_total
 from tallyhouse.functions.csv_fields import is_invalid, split_record, typed, unquote
 from tallyhouse.schema import STRING, Feed
 
@@ -31,12 +33,18 @@ def typed_rows(records: DataFrame, feed: Feed) -> DataFrame:
     return _with_fields(records, len(feed.columns)).select(*typed_columns(feed), "ingest_date")
 
 
+@cache
+def typed_columns(feed: Feed) -> list[Column]:
+    """The feed's typed columns, to select from inspected records."""
+    return [typed(F.col(f"field_{i}"), kind).alias(name) for i, (name, kind) in enumerate(feed.columns.items())]
+
+
 def inspect_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Judge each record on its own, by the declaration of its ``feed``. One pass serves all feeds.
+    """Judge each ``record_text`` on its own, by the declaration of its ``feed``. One pass serves all feeds.
 
     Adds ``fault`` (one of the first three, or null), ``column_name`` (the leftmost field at fault),
-    ``key_1`` and ``key_2``, and per position i ``field_i``, ``invalid_i`` and ``value_i``. Keys and
-    values are typed and printed again, so that ``01`` equals ``1`` and feeds can share columns.
+    ``field_i`` (the text at position i), the arrays ``invalid`` and ``values``, ``key_1`` and ``key_2``.
+    Values and keys are typed and printed again, so that ``01`` equals ``1`` and feeds can share columns.
     """
     feeds = tuple(feeds)
     with_fields = _with_fields(records, width_of(feeds))
@@ -49,20 +57,10 @@ def fault_counts(inspected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Only keys are shuffled, and copies of a key are counted before that.
     """
     copies = F.col("count")
-    fault = F.coalesce("fault", F.when((copies > 1) & F.col("key_1").isNotNull(), "duplicate_key"))
-    measures = {"records_cnt": copies} | {f"{name}_cnt": F.when(fault == name, copies) for name in FAULTS}
-    return (
-        inspected.groupBy(*by, "fault", *KEY_COLUMNS)
-        .count()
-        .groupBy(*by)
-        .agg(*[F.coalesce(F.sum(measure), F.lit(0)).alias(name) for name, measure in measures.items()])
-    )
-
-
-@cache
-def typed_columns(feed: Feed) -> list[Column]:
-    """The feed's typed columns, to select from inspected records."""
-    return [typed(F.col(f"field_{i}"), kind).alias(name) for i, (name, kind) in enumerate(feed.columns.items())]
+    fault = F.coalesce("fault", F.when(copies > 1, "duplicate_key"))
+    faulty = [count_total(F.when(fault == name, copies)).alias(f"{name}_cnt") for name in FAULTS]
+    per_key = inspected.groupBy(*by, "fault", *KEY_COLUMNS).count()
+    return per_key.groupBy(*by).agg(count_total(copies).alias("records_cnt"), *faulty)
 
 
 def width_of(feeds: Sequence[Feed]) -> int:
@@ -71,56 +69,55 @@ def width_of(feeds: Sequence[Feed]) -> int:
 
 
 def _with_fields(records: DataFrame, width: int) -> DataFrame:
-    """A generator holds the split, or Spark would repeat it inside every filter that it pushes down."""
     split, fields = _field_columns(width)
     return records.select("*", split).select("*", *fields)
 
 
-# The expressions below take many calls to build and are the same for every file, hence the caches.
 @cache
 def _field_columns(width: int) -> tuple[Column, list[Column]]:
+    """A generator holds the split, or Spark would repeat it inside every filter that it pushes down."""
     split = F.explode(F.array(split_record(F.col("record_text")))).alias("fields")
     return split, [unquote(F.get("fields", i)).alias(f"field_{i}") for i in range(width)]
 
 
 @cache
 def _field_checks(feeds: tuple[Feed, ...]) -> list[Column]:
-    return [check for position in range(width_of(feeds)) for check in _checks_at(position, feeds)]
+    """Every feed starts with its key fields, of which it has at most two.
+
+    The lambda also keeps these checks out of whole-stage code generation. That would fuse the branches
+    of all feeds into one method too long for the JVM to compile, and run it several times slower.
+    """
+    invalid, values = zip(*[_checks_at(position, feeds) for position in range(width_of(feeds))], strict=True)
+    key_size = _per_feed(feeds, lambda feed: len(feed.key), F.lit)
+    return [
+        F.array(*invalid).alias("invalid"),
+        F.array(*values).alias("values"),
+        F.transform(F.slice("fields", 1, key_size), lambda field: field == "").alias("null_keys"),
+        values[0].alias("key_1"),
+        F.when(key_size > 1, values[1]).otherwise("").alias("key_2"),
+    ]
 
 
-def _checks_at(position: int, feeds: Sequence[Feed]) -> list[Column]:
+def _checks_at(position: int, feeds: Sequence[Feed]) -> tuple[Column, Column]:
     field = F.col(f"field_{position}")
 
     def kind_in(feed: Feed) -> str:
         return list(feed.columns.values())[position] if position < len(feed.columns) else STRING
 
-    return [
-        _per_feed(feeds, kind_in, lambda kind: is_invalid(field, kind)).alias(f"invalid_{position}"),
-        _per_feed(feeds, kind_in, lambda kind: typed(field, kind).cast(STRING)).alias(f"value_{position}"),
-    ]
+    return (
+        _per_feed(feeds, kind_in, lambda kind: is_invalid(field, kind)),
+        _per_feed(feeds, kind_in, lambda kind: typed(field, kind).cast(STRING)),
+    )
 
 
 @cache
 def _record_checks(feeds: tuple[Feed, ...]) -> list[Column]:
-    """Every feed starts with its key fields, of which it has at most two."""
-    key_size = _per_feed(feeds, lambda feed: len(feed.key), F.lit)
-    field_cnt = _per_feed(feeds, lambda feed: len(feed.columns), F.lit)
     names = _per_feed(feeds, lambda feed: tuple(feed.columns), lambda columns: F.lit(list(columns)))
-
-    malformed = ~F.array_size("fields").eqNullSafe(field_cnt)
-    first_invalid = F.coalesce(*[F.when(F.col(f"invalid_{i}"), i) for i in range(width_of(feeds))])
-    first_null_key = F.coalesce(*[F.when((key_size > i) & F.isnull(f"field_{i}"), i) for i in range(len(KEY_COLUMNS))])
-    fault = (
-        F.when(malformed, "malformed")
-        .when(first_invalid.isNotNull(), "bad_value")
-        .when(first_null_key.isNotNull(), "null_key")
-    )
-    return [
-        fault.alias("fault"),
-        F.when(~malformed, F.get(names, F.coalesce(first_invalid, first_null_key))).alias("column_name"),
-        F.when(key_size > 0, F.col("value_0")).alias("key_1"),
-        F.when(key_size > 1, F.col("value_1")).otherwise("").alias("key_2"),
-    ]
+    malformed = ~F.array_size("fields").eqNullSafe(F.array_size(names))
+    first_invalid, first_null_key = F.array_position("invalid", True), F.array_position("null_keys", True)
+    fault = F.when(malformed, "malformed").when(first_invalid > 0, "bad_value").when(first_null_key > 0, "null_key")
+    at_fault = F.when(malformed, 0).when(first_invalid > 0, first_invalid).otherwise(first_null_key)
+    return [fault.alias("fault"), F.get(names, at_fault.cast("int") - 1).alias("column_name")]
 
 
 def _per_feed(feeds: Sequence[Feed], trait: Callable[[Feed], Hashable], build: Callable[..., Column]) -> Column:

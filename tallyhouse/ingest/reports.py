@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_or_zero
 from tallyhouse.ingest.records import FAULTS, KEY_COLUMNS, fault_counts, inspect_records, width_of
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.joins import lookup
@@ -27,8 +28,8 @@ QUARANTINE = TableSpec(
     },
 )
 
+_FILE_AND_KEY = ("file_id", *KEY_COLUMNS)
 _POSITIONS = range(width_of(STAGED_FEEDS))
-_FILE_KEY = ["file_id", *KEY_COLUMNS]
 
 
 def delivery_check(deliveries: Deliveries) -> DataFrame:
@@ -48,7 +49,7 @@ def delivery_check(deliveries: Deliveries) -> DataFrame:
         "ingest_date",
         "feed",
         F.col("files_cnt").isNotNull().alias("arrived"),
-        _count_or_zero("files_cnt"),
+        count_or_zero("files_cnt"),
         "last_file_id",
         "last_received_at",
     )
@@ -60,7 +61,7 @@ def file_verdicts(deliveries: Deliveries) -> DataFrame:
     return (
         _files(deliveries)
         .join(fault_counts(_inspected(deliveries), ["file_id"]), "file_id", "left")
-        .select("file_id", "feed", "ingest_date", *map(_count_or_zero, ["records_cnt", *fault_columns]))
+        .select("file_id", "feed", "ingest_date", *map(count_or_zero, ["records_cnt", *fault_columns]))
         .withColumn("sound", F.greatest(*fault_columns) == 0)
     )
 
@@ -69,39 +70,39 @@ def duplicate_keys(deliveries: Deliveries) -> DataFrame:
     """Keys that repeat within a file. One version means plain repeats; more mean a conflict."""
     return (
         _inspected(deliveries)
-        .where(F.col("fault").isNull())
-        .groupBy("file_id", "feed", *KEY_COLUMNS, _record_digest())
-        .count()
+        .groupBy("feed", *_FILE_AND_KEY, _digest(F.col("values")))
+        .agg(F.count_if(F.isnull("fault")).alias("copies"))
+        .where(F.col("copies") > 0)
         .groupBy("file_id", "feed", *KEY_COLUMNS)
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
         .where(F.col("copies") > 1)
     )
 
 
 def column_check(deliveries: Deliveries) -> DataFrame:
     """Per file and column: the nulls and the values that cannot be typed among its well-formed records."""
-    per_file = (
+    well_formed = ~F.col("fault").eqNullSafe("malformed")
+    found = (
         _inspected(deliveries)
-        .where(~F.col("fault").eqNullSafe("malformed"))
         .groupBy("file_id")
         .agg(
-            F.count("*").alias("checked_cnt"),
-            F.array(*[F.count_if(F.isnull(f"field_{i}")) for i in _POSITIONS]).alias("nulls"),
-            F.array(*[F.count_if(f"invalid_{i}") for i in _POSITIONS]).alias("invalids"),
+            F.count_if(well_formed).alias("checked_cnt"),
+            F.array(*[F.count_if(F.isnull(f"field_{i}") & well_formed) for i in _POSITIONS]).alias("nulls"),
+            F.array(*[F.count_if(F.get("invalid", i) & well_formed) for i in _POSITIONS]).alias("invalids"),
         )
     )
-    columns = small_frame(
+    declared = small_frame(
         deliveries.spark,
         [(feed.name, i, name, name in feed.key) for feed in STAGED_FEEDS for i, name in enumerate(feed.columns)],
         "feed string, position int, column_name string, required boolean",
     )
-    counts = map(_count_or_zero, ["checked_cnt", "null_cnt", "invalid_cnt"])
+    zero_filled = map(count_or_zero, ["checked_cnt", "null_cnt", "invalid_cnt"])
     return (
         _files(deliveries)
-        .join(per_file, "file_id", "left")
-        .join(columns, "feed")
+        .join(declared, "feed")
+        .join(found, "file_id", "left")
         .withColumns({"null_cnt": F.get("nulls", "position"), "invalid_cnt": F.get("invalids", "position")})
-        .select("file_id", "feed", "column_name", "required", *counts)
+        .select("file_id", "feed", "column_name", "required", *zero_filled)
         .withColumn("passed", (F.col("invalid_cnt") == 0) & ~(F.col("required") & (F.col("null_cnt") > 0)))
     )
 
@@ -109,16 +110,15 @@ def column_check(deliveries: Deliveries) -> DataFrame:
 def faulty_records(deliveries: Deliveries) -> DataFrame:
     """Every record that makes its file unsound, unchanged, with its fault and the column at fault.
 
-    Repeated keys are found first from the keys alone. They are usually few enough to be broadcast,
-    so that the records themselves are not shuffled.
+    A first pass shuffles only keys, to find those that repeat. They are usually few enough to be
+    broadcast to the second pass, so that the records themselves are not shuffled.
     """
     inspected = _inspected(deliveries).select(*QUARANTINE.columns, *KEY_COLUMNS)
-    copies = inspected.where(F.col("fault").isNull()).groupBy(*_FILE_KEY).count()
-    repeated = materialize(copies.where(F.col("count") > 1))
+    keys = inspected.groupBy(*_FILE_AND_KEY).agg((F.count_if(F.isnull("fault")) > 1).alias("repeated"))
     return (
-        lookup(inspected, repeated, _FILE_KEY)
-        .withColumn("fault", F.coalesce("fault", F.when(F.col("count").isNotNull(), "duplicate_key")))
-        .where(F.col("fault").isNotNull())
+        lookup(inspected, materialize(keys.where("repeated")), _FILE_AND_KEY)
+        .withColumn("fault", F.coalesce("fault", F.when(F.col("repeated"), "duplicate_key")))
+        .dropna(subset="fault")
         .select(*QUARANTINE.columns)
     )
 
@@ -126,8 +126,7 @@ def faulty_records(deliveries: Deliveries) -> DataFrame:
 def quarantine(deliveries: Deliveries, warehouse: Warehouse) -> StoredTable:
     """Store the faulty records in place of those stored earlier for the same load dates."""
     table = StoredTable(warehouse.root / QUARANTINE.name, QUARANTINE, BY_LOAD_DATE).create()
-    stored = set(table.folder.partition_values("ingest_date"))
-    table.replace(faulty_records(deliveries), stored.intersection(map(str, deliveries.load_dates())))
+    table.replace(faulty_records(deliveries), deliveries.load_dates())
     return table
 
 
@@ -137,32 +136,30 @@ def redelivery_changes(deliveries: Deliveries, staging: Staging) -> DataFrame:
     Files and stored batches meet in one aggregation by key, which also shows whether a file is sound.
     """
     files = _files(deliveries)
-    delivered = _inspected(deliveries).select(
-        *_FILE_KEY,
-        F.col("fault").isNotNull().alias("faulty"),
-        _record_digest().alias("new"),
-        F.lit(None).alias("old"),
-    )
-    load_dates = deliveries.load_dates()
-    batches = union_all(
-        _stored_digests(staging.table(feed).where(F.col("ingest_date").isin(load_dates)), feed) for feed in STAGED_FEEDS
-    )
-    stored = lookup(batches, files, ["feed", "ingest_date"], "inner").select(
-        *_FILE_KEY, F.lit(False).alias("faulty"), F.lit(None).alias("new"), "old"
-    )
+    batches = union_all(_stored_digests(staging.table(feed), feed) for feed in STAGED_FEEDS)
+    redelivered = batches.where(F.col("ingest_date").isin(deliveries.load_dates()))
+    stored = lookup(redelivered, files, ["feed", "ingest_date"], "inner")
+    delivered = _inspected(deliveries).select(*_FILE_AND_KEY, "fault", _digest(F.col("values")).alias("new"))
+
     new, old = F.col("new"), F.col("old")
-    outcomes = {"added_cnt": old.isNull(), "removed_cnt": new.isNull(), "changed_cnt": new != old, "same_cnt": new == old}
+    faulty = (F.count("fault") > 0) | (F.count(new) > 1)
+    outcomes = {
+        "added_cnt": old.isNull(),
+        "removed_cnt": new.isNull(),
+        "changed_cnt": new != old,
+        "same_cnt": new == old,
+    }
     per_file = (
-        delivered.unionByName(stored)
-        .groupBy(*_FILE_KEY)
-        .agg((F.bool_or("faulty") | (F.count(new) > 1)).alias("faulty"), F.max(new).alias("new"), F.max(old).alias("old"))
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*_FILE_AND_KEY)
+        .agg(faulty.alias("faulty"), F.max(new).alias("new"), F.max(old).alias("old"))
         .groupBy("file_id")
         .agg(F.bool_or("faulty").alias("faulty"), *[F.count_if(test).alias(name) for name, test in outcomes.items()])
     )
     return (
         files.join(per_file, "file_id", "left")
         .where(~F.col("faulty").eqNullSafe(True))
-        .select("file_id", "feed", "ingest_date", *map(_count_or_zero, outcomes))
+        .select("file_id", "feed", "ingest_date", *map(count_or_zero, outcomes))
     )
 
 
@@ -174,21 +171,13 @@ def _inspected(deliveries: Deliveries) -> DataFrame:
     return inspect_records(deliveries.feed_records(STAGED_FEEDS), STAGED_FEEDS)
 
 
-def _count_or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0)).alias(name)
-
-
-def _digest(values: list[Column]) -> Column:
+def _digest(values: Column) -> Column:
     """The SHA-256 of a row's printed values, which is shuffled in place of texts of any length."""
-    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
-
-
-def _record_digest() -> Column:
-    return _digest([F.col(f"value_{i}") for i in _POSITIONS])
+    return F.unhex(F.sha2(F.to_json(values), 256))
 
 
 def _stored_digests(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Staged rows with the keys and the digest that ``inspect_records`` gives the same values."""
+    """Staged rows with the keys and the digest that inspected records with the same values have."""
     values = [F.col(name).cast(STRING) for name in feed.columns]
     padding = [F.lit(None)] * (len(_POSITIONS) - len(values))
     return rows.select(
@@ -196,5 +185,5 @@ def _stored_digests(rows: DataFrame, feed: Feed) -> DataFrame:
         "ingest_date",
         values[0].alias("key_1"),
         (values[1] if len(feed.key) > 1 else F.lit("")).alias("key_2"),
-        _digest(values + padding).alias("old"),
+        _digest(F.array(*values, *padding)).alias("old"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_or_zero
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.joins import lookup
 
@@ -17,7 +18,7 @@ def sales_by(items: DataFrame, *columns: str) -> DataFrame:
 def with_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders with their ``items_cnt`` and ``revenue``, which are 0 for an order without items."""
     return orders.join(sales_by(items, "order_id"), "order_id", "left").withColumns(
-        {"items_cnt": F.coalesce("items_cnt", F.lit(0)), "revenue": or_zero("revenue")}
+        {"items_cnt": count_or_zero("items_cnt"), "revenue": or_zero("revenue")}
     )
 
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_total
 from tallyhouse.functions.money import rounded_ratio, total
 from tallyhouse.functions.times import SECONDS_PER_HOUR, delay_days, delivery_seconds
 from tallyhouse.marts.building_blocks import with_customer
@@ -67,7 +68,7 @@ def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame)
             F.count("*").alias("orders_cnt"),
             total("revenue").alias("revenue"),
             F.sum("late").alias("late_items"),
-            F.coalesce(F.sum("reviews_cnt"), F.lit(0)).alias("reviews_cnt"),
+            count_total("reviews_cnt").alias("reviews_cnt"),
             F.try_divide(F.sum("score_sum"), F.sum("reviews_cnt")).alias("avg_review_score"),
         )
     )

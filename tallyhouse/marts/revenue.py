@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_or_zero, count_total
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.marts.building_blocks import sales_by, with_category, with_customer, with_sales
@@ -58,7 +59,7 @@ def restated(then: DataFrame, now: DataFrame) -> DataFrame:
     return (
         states.groupBy("purchase_month")
         .agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("orders_then", "orders_now")],
+            *[count_total(name).alias(name) for name in ("orders_then", "orders_now")],
             *[total(name).alias(name) for name in ("revenue_then", "revenue_now")],
         )
         .withColumn("revenue_change", or_zero(F.col("revenue_now") - F.col("revenue_then")))
@@ -74,7 +75,7 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     calendar = (
         offsets.select(F.date_add("first", "days").alias("purchase_date"))
         .join(sold, "purchase_date", "left")
-        .withColumns({"orders_cnt": F.coalesce("orders_cnt", F.lit(0)), "revenue": or_zero("revenue")})
+        .withColumns({"orders_cnt": count_or_zero("orders_cnt"), "revenue": or_zero("revenue")})
     )
     running = with_position(calendar, ["purchase_date"], "day_no", running={"revenue_to_date": "revenue"})
     week_before = running.select((F.col("day_no") + 7).alias("day_no"), F.col("revenue_to_date").alias("before_week"))

@@ -48,7 +48,7 @@ def with_position(rows: DataFrame, order: Order, name: str, running: Mapping[str
 def _totals_of_earlier_ranges(ranges: DataFrame, subtotals: Mapping[str, Column]) -> DataFrame:
     per_range = ranges.groupBy("_range").agg(*[value.alias(name) for name, value in subtotals.items()])
     found = sorted(per_range.collect())
-    earlier = [accumulate((row[name] for row in found), initial=0) for name in subtotals]
+    earlier = [accumulate([row[name] for row in found], initial=0) for name in subtotals]
     rows = zip((row["_range"] for row in found), *earlier, strict=False)
     return small_frame(ranges.sparkSession, rows, per_range.schema.simpleString())
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_total
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.schema import TableSpec
 
@@ -93,7 +94,7 @@ def compare_contents(first: DataFrame, second: DataFrame) -> DataFrame:
         "rows_second": F.col("_in_second"),
         "differing_rows": F.abs(F.col("_in_first") - F.col("_in_second")),
     }
-    return copies.agg(*[F.coalesce(F.sum(measure), F.lit(0)).alias(name) for name, measure in measures.items()])
+    return copies.agg(*[count_total(measure).alias(name) for name, measure in measures.items()])
 
 
 def _attributes(batches: DataFrame, key: Sequence[str]) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schema
+from tallyhouse.functions.counts import count_or_zero
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.schema import STAGED_FEEDS, Feed
 from tallyhouse.sources.staging import Staging
@@ -55,7 +56,7 @@ def load_summary(staging: Staging, load_date: date) -> DataFrame:
     return (
         small_frame(staging.spark, labels, "table_name string, tbl string")
         .join(batch_sizes(staging).where(F.col("ingest_date") == load_date), "table_name", "left")
-        .select("tbl", F.coalesce("rows_cnt", F.lit(0)).alias("rows_cnt"))
+        .select("tbl", count_or_zero("rows_cnt"))
     )
 
 

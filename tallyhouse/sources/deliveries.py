@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import on_all_cores
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import FEED_BY_NAME, FEEDS, Feed
 from tallyhouse.scratch import shared_folder
@@ -50,9 +51,9 @@ class Deliveries:
         """The session that reads the deliveries."""
         return self.files.sparkSession
 
-    def for_date(self, load_date: date) -> Deliveries:
-        """Only the files that are meant for one load date."""
-        return Deliveries(self.files.where(F.col("ingest_date") == load_date), self.records)
+    def for_dates(self, load_dates: Collection[date]) -> Deliveries:
+        """Only the files that are meant for some load dates."""
+        return Deliveries(self.files.where(F.col("ingest_date").isin(list(load_dates))), self.records)
 
     def load_dates(self) -> list[date]:
         """Every date for which some file came, even a stray one, ascending."""
@@ -63,21 +64,19 @@ class Deliveries:
         known = self.files.where(F.col("file_name").isin([feed.file_name for feed in feeds]))
         return known.withColumn("feed", F.substring_index("file_name", ".", 1))
 
-    def feed_records(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """The records of those files, each with its ``feed`` and ``ingest_date``."""
-        return lookup(self.records, self.feed_files(feeds).select("file_id", "feed", "ingest_date"), "file_id", "inner")
+    def listing(self, feeds: Sequence[Feed] = FEEDS) -> list[DeliveredFile]:
+        """Those files in their order of arrival."""
+        rows = self.feed_files(feeds).select("file_id", "feed", "ingest_date", "header_text").collect()
+        return [DeliveredFile(file_id, FEED_BY_NAME[feed], day, header) for file_id, feed, day, header in sorted(rows)]
 
-    def listing(self, feeds: Sequence[Feed], load_dates: Collection[date]) -> list[DeliveredFile]:
-        """The files of some feeds and dates in their order of arrival."""
-        files = self.feed_files(feeds).where(F.col("ingest_date").isin(list(load_dates)))
-        return [
-            DeliveredFile(row.file_id, FEED_BY_NAME[row.feed], row.ingest_date, row.header_text)
-            for row in sorted(files.select("file_id", "feed", "ingest_date", "header_text").collect())
-        ]
+    def records_of(self, *files: DeliveredFile) -> DataFrame:
+        """The records of some files."""
+        return self.records.where(F.col("file_id").isin([file.file_id for file in files]))
 
-    def records_of(self, file: DeliveredFile) -> DataFrame:
-        """One file's ``record_text``."""
-        return self.records.where(F.col("file_id") == file.file_id).select("record_text")
+    def feed_records(self, feeds: Sequence[Feed]) -> DataFrame:
+        """The records of all files of some feeds, each with its ``feed`` and ``ingest_date``."""
+        files = self.feed_files(feeds).select("file_id", "feed", "ingest_date")
+        return lookup(on_all_cores(self.records), files, "file_id", "inner")
 
     @contextmanager
     def separated(self, files: Sequence[DeliveredFile]) -> Iterator[Deliveries]:
@@ -89,6 +88,5 @@ class Deliveries:
             yield self
             return
         with shared_folder(self.spark).temporary_child("records") as folder:
-            wanted = self.records.where(F.col("file_id").isin([file.file_id for file in files]))
-            wanted.write.partitionBy("file_id").mode("append").parquet(folder.path)
+            self.records_of(*files).write.partitionBy("file_id").mode("append").parquet(folder.path)
             yield Deliveries(self.files, self.spark.read.schema(RECORDS_DDL).parquet(folder.path))

@@ -83,7 +83,8 @@ class StoredTable:
         A partition that gets no rows is emptied, which a dynamic overwrite alone would not do.
         """
         column = self.partitioning.column
-        targets = self.folder.partition_values(column) if partitions is None else [str(value) for value in partitions]
+        stored = set(self.folder.partition_values(column))
+        outgoing = stored if partitions is None else stored.intersection(map(str, partitions))
         laid_out = self._laid_out(rows)
         written = Observation()
         (
@@ -93,7 +94,7 @@ class StoredTable:
             .mode("overwrite")
             .parquet(self.folder.path)
         )
-        for value in set(targets) - set(written.get["partitions"]):
+        for value in outgoing - set(written.get["partitions"]):
             laid_out.drop(column).limit(0).write.mode("overwrite").parquet((self.folder / f"{column}={value}").path)
 
     def merge(self, change: Callable[[DataFrame], DataFrame], partitions: Iterable | None = None) -> None:
