@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.core.rebuild import rebuild_core
 from tallyhouse.history.fact_merge import merge_order_fact
-from tallyhouse.history.products import merge_product_batches, rebuild_product_history
+from tallyhouse.history.products import merge_product_batches
+from tallyhouse.history.versioned import PRODUCT_HISTORY, SELLER_HISTORY
 from tallyhouse.ingest import landing, reports
 from tallyhouse.plans import bootstrap
 from tallyhouse.plans.daily_load import run_daily_load
@@ -79,11 +80,12 @@ def _rebuild_core(args: Namespace) -> None:
 
 
 def _merge_core(args: Namespace) -> None:
-    """Merge new batches into the order fact and the stable-key product dimension, and renew the product history."""
+    """Merge new batches into the order fact and the stable-key product dimension, and renew the histories."""
     warehouse = _warehouse(args)
     staging = warehouse.staging()
     merge_product_batches(staging, warehouse)
-    rebuild_product_history(staging, warehouse)
+    PRODUCT_HISTORY.rebuild(staging, warehouse)
+    SELLER_HISTORY.rebuild(staging, warehouse)
     _show(merge_order_fact(staging, warehouse).groupBy("change_type").count(), args)
 
 
@@ -122,7 +124,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 
 def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
     source = Folder(spark, args.source)
-    if FILES_TABLE in source.names():
+    if (source / FILES_TABLE).exists():
         return Deliveries.from_tables(spark, source.path).for_dates([args.date])
     return read_csv_folder(source, args.date, dict(args.file))
 

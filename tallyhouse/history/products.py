@@ -1,4 +1,4 @@
-"""The catalogue over time: a dimension with stable keys, a versioned dimension and point-in-time lookups."""
+"""The catalogue over time: a dimension with stable keys, and point-in-time lookups."""
 
 from __future__ import annotations
 
@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.operators.snapshots import date_array, versions
-from tallyhouse.schema import BIGINT, BOOLEAN, DATE, INT, PRODUCTS, TableSpec
+from tallyhouse.operators.snapshots import date_array
+from tallyhouse.schema import BIGINT, BOOLEAN, DATE, PRODUCTS, TableSpec
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import Warehouse
 
 DIM_PRODUCT_STABLE = TableSpec(
     "dim_product_stable",
-    {"product_sk": BIGINT, **PRODUCTS.columns, "first_ingest_date": DATE, "src_ingest_date": DATE, "is_active": BOOLEAN},
+    {
+        "product_sk": BIGINT,
+        **PRODUCTS.columns,
+        "first_ingest_date": DATE,
+        "src_ingest_date": DATE,
+        "is_active": BOOLEAN,
+    },
     PRODUCTS.key,
 )
-DIM_PRODUCT_HISTORY = TableSpec(
-    "dim_product_history",
-    {**PRODUCTS.columns, "version_no": INT, "valid_from": DATE, "valid_to": DATE, "is_current": BOOLEAN},
-    (*PRODUCTS.key, "version_no"),
-)
 
 
 def upserted(dimension: DataFrame, batch: DataFrame) -> DataFrame:
@@ -36,20 +37,21 @@ def upserted(dimension: DataFrame, batch: DataFrame) -> DataFrame:
     Known products keep their key and take the batch's values, absent ones become inactive, and
     new ones are numbered after the highest key so far.
     """
-    delivered = batch.select("product_id", F.struct(*PRODUCTS.attributes, "ingest_date").alias("delivered"))
-    is_active = F.col("delivered").isNotNull()
-    state = F.coalesce("delivered", F.struct(*PRODUCTS.attributes, F.col("src_ingest_date").alias("ingest_date")))
+    delivered = batch.withColumnRenamed("ingest_date", "src_ingest_date")
+    state = F.struct(*PRODUCTS.attributes, "src_ingest_date")
     known = (
-        dimension.join(delivered, "product_id", "left")
-        .select("product_sk", "product_id", "first_ingest_date", is_active.alias("is_active"), state.alias("state"))
+        dimension.join(delivered.select("product_id", state.alias("delivered")), "product_id", "left")
+        .withColumns({"is_active": F.col("delivered").isNotNull(), "state": F.coalesce("delivered", state)})
         .select("product_sk", "product_id", "first_ingest_date", "is_active", "state.*")
     )
     highest_key = dimension.agg(F.coalesce(F.max("product_sk"), F.lit(0))).scalar()
-    new = with_position(batch.join(dimension, "product_id", "left_anti"), PRODUCTS.key, "product_sk").withColumns(
-        {"product_sk": F.col("product_sk") + highest_key, "first_ingest_date": F.col("ingest_date"), "is_active": F.lit(True)}
+    new = with_position(delivered.join(dimension, "product_id", "left_anti"), PRODUCTS.key, "place").select(
+        *delivered.columns,
+        (F.col("place") + highest_key).alias("product_sk"),
+        F.col("src_ingest_date").alias("first_ingest_date"),
+        F.lit(True).alias("is_active"),
     )
-    merged = known.unionByName(new).withColumnRenamed("ingest_date", "src_ingest_date")
-    return merged.select(*DIM_PRODUCT_STABLE.columns)
+    return known.unionByName(new).select(*DIM_PRODUCT_STABLE.columns)
 
 
 def merge_product_batches(staging: Staging, warehouse: Warehouse) -> StoredTable:
@@ -63,13 +65,6 @@ def merge_product_batches(staging: Staging, warehouse: Warehouse) -> StoredTable
     return table
 
 
-def rebuild_product_history(staging: Staging, warehouse: Warehouse) -> StoredTable:
-    """Store every version of every product with the dates between which it was valid."""
-    table = warehouse.core_table(DIM_PRODUCT_HISTORY)
-    table.replace(versions(staging.table(PRODUCTS), staging.batch_dates(PRODUCTS), PRODUCTS.key))
-    return table
-
-
 def categories_at_purchase(
     orders: DataFrame, items: DataFrame, catalogues: DataFrame, dates: Sequence[date]
 ) -> DataFrame:
@@ -105,7 +100,7 @@ def categories_at_purchase(
         .withColumn("batch_no", batch_no("order_purchase_date"))
     )
     sold = lookup(items.select("order_id", "order_item_id", "product_id"), purchases, "order_id", "inner")
-    return lookup(sold, in_force, ["product_id", "batch_no"]).select(
+    return lookup(sold, in_force, ["product_id", "batch_no"], skew_of=items).select(
         "order_id",
         "order_item_id",
         "product_id",

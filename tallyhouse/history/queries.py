@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.core.facts import rebuild_order_fact
 from tallyhouse.defaults import RESTATEMENT_DATE
-from tallyhouse.history import orders, products
+from tallyhouse.history import orders, products, versioned
 from tallyhouse.history.fact_merge import merge_order_fact
 from tallyhouse.marts.revenue import monthly_revenue, restated
 from tallyhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -56,7 +56,12 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product with its validity dates."""
-    return products.rebuild_product_history(Staging(spark, data_dir), Warehouse.scratch(spark)).read()
+    return versioned.PRODUCT_HISTORY.rebuild(Staging(spark, data_dir), Warehouse.scratch(spark)).read()
+
+
+def dim_seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address that each seller has had, with its validity dates."""
+    return versioned.SELLER_HISTORY.rebuild(Staging(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
 def item_category_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

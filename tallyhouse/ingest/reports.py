@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.counts import count_or_zero
 from tallyhouse.ingest.records import FAULTS, KEY_COLUMNS, fault_counts, inspect_records, width_of
 from tallyhouse.operators.frames import small_frame, union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_usually_small
 from tallyhouse.schema import BIGINT, DATE, FEEDS, STAGED_FEEDS, STRING, Feed, TableSpec
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.deliveries import Deliveries
@@ -116,7 +116,7 @@ def faulty_records(deliveries: Deliveries) -> DataFrame:
     inspected = _inspected(deliveries).select(*QUARANTINE.columns, *KEY_COLUMNS)
     keys = inspected.groupBy(*_FILE_AND_KEY).agg((F.count_if(F.isnull("fault")) > 1).alias("repeated"))
     return (
-        lookup(inspected, materialize(keys.where("repeated")), _FILE_AND_KEY)
+        lookup_usually_small(inspected, materialize(keys.where("repeated")), _FILE_AND_KEY)
         .withColumn("fault", F.coalesce("fault", F.when(F.col("repeated"), "duplicate_key")))
         .dropna(subset="fault")
         .select(*QUARANTINE.columns)
@@ -138,7 +138,7 @@ def redelivery_changes(deliveries: Deliveries, staging: Staging) -> DataFrame:
     files = _files(deliveries)
     batches = union_all(_stored_digests(staging.table(feed), feed) for feed in STAGED_FEEDS)
     redelivered = batches.where(F.col("ingest_date").isin(deliveries.load_dates()))
-    stored = lookup(redelivered, files, ["feed", "ingest_date"], "inner")
+    stored = lookup_usually_small(redelivered, files, ["feed", "ingest_date"], "inner")
     delivered = _inspected(deliveries).select(*_FILE_AND_KEY, "fault", _digest(F.col("values")).alias("new"))
 
     new, old = F.col("new"), F.col("old")

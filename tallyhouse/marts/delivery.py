@@ -35,11 +35,9 @@ def route_times(orders: DataFrame, items: DataFrame, sellers: DataFrame, custome
     ).dropna(subset="seconds")
     shipped = lookup(items.select("order_id", "seller_id"), sellers.select("seller_id", "seller_state"), "seller_id")
     origins = shipped.select("order_id", "seller_state").distinct()
-    trips = materialize(
-        lookup(origins, with_customer(delivered, customers, "customer_state"), "order_id", "inner", skew_of=items).select(
-            F.struct("seller_state", "customer_state").alias("route"), "seconds", "is_late"
-        )
-    )
+    destinations = with_customer(delivered, customers, "customer_state")
+    routed = lookup(origins, destinations, "order_id", "inner", skew_of=items)
+    trips = materialize(routed.select(F.struct("seller_state", "customer_state").alias("route"), "seconds", "is_late"))
     totals = trips.groupBy("route").agg(
         F.count("*").alias("orders_cnt"), F.avg("seconds").alias("avg"), F.count_if("is_late").alias("late_cnt")
     )
@@ -57,17 +55,17 @@ def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame)
     )
     outcomes = orders.select("order_id", "order_delivered_carrier_date").join(scores, "order_id", "left")
     supplied = items.dropna(subset="seller_id").select("order_id", "seller_id", "shipping_limit_date", "price")
-    handed_over_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    late_items = F.count_if(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date"))
     return (
         lookup(supplied, outcomes, "order_id", "inner")
         .groupBy("seller_id", "order_id", "reviews_cnt", "score_sum")
-        .agg(F.count("*").alias("items_cnt"), total("price").alias("revenue"), F.count_if(handed_over_late).alias("late"))
+        .agg(F.count("*").alias("items_cnt"), total("price").alias("revenue"), late_items.alias("late_items"))
         .groupBy("seller_id")
         .agg(
             F.sum("items_cnt").alias("items_cnt"),
             F.count("*").alias("orders_cnt"),
             total("revenue").alias("revenue"),
-            F.sum("late").alias("late_items"),
+            F.sum("late_items").alias("late_items"),
             count_total("reviews_cnt").alias("reviews_cnt"),
             F.try_divide(F.sum("score_sum"), F.sum("reviews_cnt")).alias("avg_review_score"),
         )

@@ -39,7 +39,9 @@ def abc_classes(items: DataFrame) -> DataFrame:
     overall = ranked.agg(F.sum("revenue")).scalar()
     ahead = F.col("cumulative_revenue") - F.col("revenue")
     abc_class = F.when(ahead < overall * CLASS_A_SHARE, "A").when(ahead < overall * CLASS_B_SHARE, "B").otherwise("C")
-    return ranked.withColumns({"cumulative_revenue": F.col("cumulative_revenue").cast(MONEY_TOTAL), "abc_class": abc_class})
+    return ranked.withColumns(
+        {"cumulative_revenue": F.col("cumulative_revenue").cast(MONEY_TOTAL), "abc_class": abc_class}
+    )
 
 
 def bought_together(items: DataFrame) -> DataFrame:

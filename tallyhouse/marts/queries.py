@@ -49,7 +49,7 @@ def latest_orders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
 
 
 def orders_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the orders of all batches in one order, newest purchase first, and read the export back."""
+    """Export the orders of all batches in one order, newest purchase first."""
     return orders.export_newest_first(Staging(spark, data_dir).table(ORDERS), scratch_folder(spark, "export").path)
 
 

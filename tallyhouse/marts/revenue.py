@@ -107,19 +107,21 @@ def cube(orders: DataFrame, items: DataFrame, customers: DataFrame, products: Da
         .groupBy(*_CUBE_DIMENSIONS, "all_categories")
         .agg(F.count("*").alias("orders_cnt"), *_summed_sales())
     )
-    kept = [["purchase_month", "customer_state"], ["purchase_month"], ["customer_state"], []]
+    subtotals = [
+        [*kept, "product_category_name", "all_categories"]
+        for kept in (["purchase_month", "customer_state"], ["purchase_month"], ["customer_state"], [])
+    ]
     level = F.grouping("purchase_month") * 4 + F.grouping("customer_state") * 2 + F.col("all_categories")
     return (
-        finest.groupingSets(
-            [[*columns, "product_category_name", "all_categories"] for columns in kept], *_CUBE_DIMENSIONS, "all_categories"
-        )
+        finest.groupingSets(subtotals, *_CUBE_DIMENSIONS, "all_categories")
         .agg(level.cast("int").alias("grouping_level"), F.sum("orders_cnt").alias("orders_cnt"), *_summed_sales())
         .select("grouping_level", *_CUBE_DIMENSIONS, "items_cnt", "orders_cnt", "revenue")
     )
 
 
 def _per_period(orders: DataFrame, items: DataFrame, period: Column) -> DataFrame:
-    return with_sales(orders, items).groupBy(period).agg(F.count("*").alias("orders_cnt"), total("revenue").alias("revenue"))
+    per_order = with_sales(orders, items)
+    return per_order.groupBy(period).agg(F.count("*").alias("orders_cnt"), total("revenue").alias("revenue"))
 
 
 def _summed_sales() -> list[Column]:

@@ -35,10 +35,11 @@ def forecast_demand(
     totals = history.groupBy("week").agg(F.sum("units").alias("units"), F.min("first_day").alias("first_day")).collect()
     units_by_week = {row.week: row.units for row in totals}
     last_week = max(units_by_week, default=0)
-    weighted_total = sum(units * 0.5 ** ((last_week - week) / _SHARE_HALF_LIFE) for week, units in units_by_week.items())
+    decay = 0.5 ** (1 / _SHARE_HALF_LIFE)
+    weighted_total = sum(units * decay ** (last_week - week) for week, units in units_by_week.items())
     weeks_of_history = -min((row.first_day for row in totals), default=0) / 7
 
-    recency = F.pow(0.5, (last_week - F.col("week")) / _SHARE_HALF_LIFE)
+    recency = F.pow(decay, last_week - F.col("week"))
     compared = (
         history.groupBy("product_category_name")
         .agg(

@@ -69,4 +69,5 @@ def product_recommendations(spark: SparkSession, data_dir: str, scoring_start: d
 
 def _order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging(spark, data_dir)
-    return delivery.order_features(*staging.orders_with(ORDER_ITEMS), *map(staging.newest, (CUSTOMERS, SELLERS, PRODUCTS)))
+    customers, sellers, products = map(staging.newest, (CUSTOMERS, SELLERS, PRODUCTS))
+    return delivery.order_features(*staging.orders_with(ORDER_ITEMS), customers, sellers, products)

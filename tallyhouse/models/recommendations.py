@@ -79,8 +79,8 @@ def _ranked_lists(owned: DataFrame) -> DataFrame:
     )
     weighed = lookup(links, links.groupBy("source").agg(F.sum("count").alias("links_cnt")), "source")
     blended = (F.col("count") + _PRIOR_LINKS * F.col("score")) / (F.col("links_cnt") + _PRIOR_LINKS)
-    scored = lookup(weighed, popularity, "product_id", skew_of=links).select("source", "product_id", blended.alias("score"))
-    lists = scored.unionByName(popularity, allowMissingColumns=True)
+    scored = lookup(weighed, popularity, "product_id", skew_of=links).withColumn("score", blended)
+    lists = scored.select("source", "product_id", "score").unionByName(popularity, allowMissingColumns=True)
     return with_position(lists, ["source", F.desc("score"), "product_id"], "slot")
 
 
@@ -95,10 +95,11 @@ def _candidates(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     sources = lookup(owned.select(_BUYER, F.col("product_id").alias("source")), depths, _BUYER)
     # The null source sorts first, so the list of all products starts at slot 1.
     catalogue_size = lists.agg(F.count_if(F.isnull("source"))).scalar()
-    applicable = lookup(sources, extents, "source", "inner", skew_of=owned.selectExpr("product_id AS source"))
-    applicable = applicable.drop("source").unionByName(depths.withColumns({"first_slot": F.lit(1), "last_slot": catalogue_size}))
+    by_popularity = depths.withColumns({"first_slot": F.lit(1), "last_slot": catalogue_size})
+    by_link = lookup(sources, extents, "source", "inner", skew_of=owned.selectExpr("product_id AS source"))
+    applicable = materialize(by_link.drop("source").unionByName(by_popularity))
     head = F.sequence("first_slot", F.least("last_slot", F.col("first_slot") + F.col("depth") - 1))
-    offered = lookup(materialize(applicable).select(_BUYER, F.explode(head).alias("slot")), lists, "slot", "inner")
+    offered = lookup(applicable.select(_BUYER, F.explode(head).alias("slot")), lists, "slot", "inner")
     return offered.join(owned, [_BUYER, "product_id"], "left_anti").select(
         _BUYER, "product_id", "score", F.isnull("source").alias("by_popularity")
     )

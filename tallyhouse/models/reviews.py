@@ -49,7 +49,8 @@ def predict_dissatisfaction(reviews: DataFrame, scoring_start: date, folder: Fol
     texts = checkpoint(review_words(reviews)).withColumn("words", words)
     is_past = F.col("creation_date") < scoring_start
     stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes()]
-    scored = classify(stages, texts.where(is_past), texts.where(~is_past), "is_negative", "negative_probability", folder)
+    past, current = texts.where(is_past), texts.where(~is_past)
+    scored = classify(stages, past, current, "is_negative", "negative_probability", folder)
     return scored._replace(rows=scored.rows.select(*REVIEWS.key, "is_negative", "negative_probability"))
 
 

@@ -33,9 +33,10 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
         """Index the distinct, non-null items of each basket."""
-        distinct = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+        listed = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
+        distinct = listed.distinct()
         sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
-        members = materialize(lookup(distinct, sizes, "basket", "inner"))
+        members = materialize(lookup(distinct, sizes, "basket", "inner", skew_of=listed))
         # Twins are items that lie in exactly the same wide baskets, as told by a 128-bit fingerprint.
         wide = F.col("size") > _WIDE_BASKET
         fingerprint = [F.bit_xor(F.when(wide, F.xxhash64(F.lit(seed), "basket")).otherwise(0)) for seed in (1, 2)]
@@ -68,7 +69,7 @@ class Baskets:
         )
         baskets_both = F.col("count") + F.col("size").isNotNull().cast("int")
         return (
-            lookup(unchecked, self.members, ["basket", "item"])
+            lookup(materialize(unchecked), self.members, ["basket", "item"])
             .select("item_a", "item_b", baskets_both.alias("baskets_both"))
             .where(F.col("baskets_both") >= 2)
         )
@@ -81,10 +82,11 @@ class Baskets:
         """
         lesser = self._lesser_memberships()
         wide = F.col("size") > _WIDE_BASKET
-        shared = self._beyond_largest(lesser.where(wide).drop("item").distinct(), ["twins"])
-        own = self._beyond_largest(lesser.where(~wide), ["twins", "item"])
-        # Two items without a wide basket have the same fingerprint, so a popular ``other`` is a hot key here.
-        own = lookup(materialize(own), shared, ["twins", "other"], "left_anti")
+        met_by_twins = self._met(lesser.where(wide).drop("item").distinct(), ["twins"])
+        met_by_item = self._met(lesser.where(~wide), ["twins", "item"])
+        shared = lookup(met_by_twins, self._others, ["basket", "other"], "left_anti")
+        own = lookup(met_by_item, self._others, ["basket", "other"], "left_anti")
+        own = lookup(own, shared, ["twins", "other"], "left_anti", skew_of=met_by_item)
         counted = self.items.join(own.groupBy("item").agg(F.count("*").alias("own_cnt")), "item", "left")
         shared_counts = shared.groupBy("twins").agg(F.count("*").alias("shared_cnt"))
         counted = lookup(counted, shared_counts, "twins", skew_of=self.items).fillna(0, ["own_cnt", "shared_cnt"])
@@ -98,16 +100,21 @@ class Baskets:
         all its members. A private basket per item takes off again what the item paid in itself.
         """
         members = self.members.where(F.col("size") > 1)
-        linked = materialize(members.groupBy("item").agg(F.count("*").alias("cnt"), F.sum(F.col("size") - 1).alias("weight")))
+        link_weight = F.sum(F.col("size") - 1).alias("weight")
+        linked = materialize(members.groupBy("item").agg(F.count("*").alias("cnt"), link_weight))
         items_cnt = max(linked.count(), 1)
-        shared = lookup(members, linked, "item", "inner").selectExpr("item", "basket", "false", "weight", "1")
-        private = linked.selectExpr("item", "item", "true", "weight", "-cnt")
-        flows = materialize(shared.union(private).toDF("item", "basket", "private", "weight", "payout"))
+        weighted = lookup(members, linked, "item", "inner")
+        shared = weighted.selectExpr("item", "weight", "basket", "false AS private", "1 AS payout")
+        private = linked.selectExpr("item", "weight", "item AS basket", "true AS private", "-cnt AS payout")
+        flows = materialize(shared.unionByName(private))
 
         scores = linked.select("item", F.lit(1 / items_cnt).alias("score"))
         paid_in = F.sum(F.col("score") / F.col("weight")).alias("pot")
         paid_out = ((1 - damping) / items_cnt + damping * F.sum(F.col("pot") * F.col("payout"))).alias("score")
-        with _kept_partitioned(flows, ["item"]) as by_item, _kept_partitioned(flows, ["basket", "private"]) as by_basket:
+        with (
+            _kept_partitioned(flows, ["item"]) as by_item,
+            _kept_partitioned(flows, ["basket", "private"]) as by_basket,
+        ):
             for step in range(1, iterations + 1):
                 pots = by_item.join(scores).groupBy("basket", "private").agg(paid_in)
                 scores = by_basket.join(pots).groupBy("item").agg(paid_out)
@@ -120,11 +127,14 @@ class Baskets:
         described = lookup(self.members, self.items.drop("baskets_cnt"), "item", "inner")
         return described.where((F.col("size") > 1) & (F.col("basket") != F.col("largest.basket")))
 
-    def _beyond_largest(self, memberships: DataFrame, owner: Sequence[str]) -> DataFrame:
-        """Per owner, the ``other`` items of these baskets that its largest basket does not hold."""
-        others = self.members.withColumnRenamed("item", "other")
-        met = _combined(memberships, others).select(*owner, "other", F.col("largest.basket").alias("basket"))
-        return met.distinct().join(others, ["basket", "other"], "left_anti").drop("basket")
+    @property
+    def _others(self) -> DataFrame:
+        return self.members.withColumnRenamed("item", "other")
+
+    def _met(self, memberships: DataFrame, owner: Sequence[str]) -> DataFrame:
+        """Per owner, the ``other`` items in these baskets, next to the owner's largest ``basket``."""
+        met = _combined(memberships, self._others).select(*owner, "other", F.col("largest.basket").alias("basket"))
+        return materialize(met.distinct())
 
 
 def _combined(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -141,7 +151,7 @@ class _Partitioned:
     salting: Salting
 
     def join(self, table: DataFrame) -> DataFrame:
-        return self.salting.join(self.rows.hint("merge"), table, "inner")
+        return self.salting.join(self.rows.hint("merge"), table, self.salting.keys, "inner")
 
 
 @contextmanager
@@ -149,6 +159,6 @@ def _kept_partitioned(rows: DataFrame, keys: Sequence[str]) -> Iterator[_Partiti
     """Salt, shuffle and sort ``rows`` once, so that repeated joins move only their other side."""
     salting = Salting.detect(rows, keys)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = salting.spread(rows).repartition(tasks, *salting.join_keys)
-    with cached(shuffled.sortWithinPartitions(*salting.join_keys)) as kept:
+    shuffled = salting.spread(rows).repartition(tasks, *keys, *salting.columns)
+    with cached(shuffled.sortWithinPartitions(*keys, *salting.columns)) as kept:
         yield _Partitioned(kept, salting)

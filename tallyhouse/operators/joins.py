@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _MIN_HOT_SHARE = 0.005
 _MIN_HOT_ROWS = 200
 _PIECES_PER_TASK = 8
+_MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup(
@@ -24,14 +25,21 @@ def lookup(
     A side below the session's broadcast threshold is left to Spark. Otherwise both are shuffled, with
     the rows of each hot key, null included, salted over several tasks and only that key's table row
     copied to them. ``how`` is left, inner, left_semi or left_anti. When ``rows`` are costly to
-    compute, ``skew_of`` names a cheaper frame in which to look for their hot keys.
+    compute, ``skew_of`` names a cheaper frame, with some or all key columns, to look for hot keys in.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = rows if skew_of is None else skew_of
     if _fits_broadcast(table) or _fits_broadcast(probe):
         return rows.join(table, keys, how)
-    salting = Salting.detect(probe, keys)
-    return salting.join(salting.spread(rows), table, how)
+    salting = Salting.detect(probe, [key for key in keys if key in probe.columns])
+    return salting.join(salting.spread(rows), table, keys, how)
+
+
+def lookup_usually_small(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` in a narrow table that is cheap to count. It is broadcast only if the count shows that it is small."""
+    if table.count() > _MAX_BROADCAST_ROWS:
+        return lookup(rows, table, on, how)
+    return rows.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
 
 
 @dataclass(frozen=True)
@@ -55,9 +63,9 @@ class Salting:
         return cls(keys, pieces)
 
     @property
-    def join_keys(self) -> list[str]:
-        """The columns by which spread rows are shuffled."""
-        return [*self.keys, "_salt"] if self.pieces_by_hash else list(self.keys)
+    def columns(self) -> list[str]:
+        """What ``spread`` adds to the join keys: nothing, if no key is hot."""
+        return ["_salt"] if self.pieces_by_hash else []
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's pieces.
@@ -68,11 +76,11 @@ class Salting:
             return rows
         return rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._pieces))
 
-    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def join(self, spread_rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Join spread rows to a table, copying a hot key's table rows to each of its pieces."""
         if self.pieces_by_hash:
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
-        return spread_rows.join(table, self.join_keys, how).drop("_salt")
+        return spread_rows.join(table, [*keys, *self.columns], how).drop("_salt")
 
     @cached_property
     def _pieces(self) -> Column:

@@ -73,7 +73,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, wanted: Mapping[str
 def top_rows(rows: DataFrame, order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows in ``order`` with their place. Each task passes on only its own best rows."""
     best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), *rows.columns)
+    return best.select((place_in_partition() + 1).cast("int").alias(rank), *rows.columns)
 
 
 def top_rows_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schema
+from tallyhouse.history.products import DIM_PRODUCT_STABLE
+from tallyhouse.history.versioned import PRODUCT_HISTORY, SELLER_HISTORY
 from tallyhouse.operators.frames import small_frame, union_all
-from tallyhouse.schema import TableSpec
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -28,7 +29,13 @@ STAGED_TABLES = {
 }
 CORE_TABLES = (schema.DIM_PRODUCT, schema.DIM_CUSTOMERS, schema.DIM_PRODUCTS, schema.FACT_ORDERS)
 # These are created by their first load, and are registered from then on.
-ON_DEMAND_TABLES = (schema.DIM_SELLER, schema.FACT_ORDER_ITEMS)
+ON_DEMAND_TABLES = (
+    schema.DIM_SELLER,
+    schema.FACT_ORDER_ITEMS,
+    DIM_PRODUCT_STABLE,
+    PRODUCT_HISTORY.spec,
+    SELLER_HISTORY.spec,
+)
 
 
 def set_up(warehouse: Warehouse, prefix: str = "") -> None:
@@ -42,8 +49,7 @@ def set_up(warehouse: Warehouse, prefix: str = "") -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
     for name, feed in STAGED_TABLES.items():
         _register(spark, f"`{prefix}stg`.{name}", warehouse.staged_table(feed))
-    stored = (warehouse.root / "core").names()
-    for spec in (*CORE_TABLES, *[spec for spec in ON_DEMAND_TABLES if spec.name in stored]):
+    for spec in (*CORE_TABLES, *filter(warehouse.has_core_table, ON_DEMAND_TABLES)):
         _register(spark, f"`{prefix}core`.{spec.name}", warehouse.core_table(spec))
 
 

@@ -39,11 +39,12 @@ class StagingRebuild:
 
     def report(self) -> DataFrame:
         """Each finished batch with its outcome, its records and the rows now stored for its date."""
-        finished = [(batch.file, entry) for batch in self._batches() if (entry := self._entry(batch))]
-        stored = stored_batch_sizes(self.warehouse.staging(), {file.ingest_date for file, _ in finished})
+        entries = {(batch.file.feed, batch.file.ingest_date): self._entry(batch) for batch in self._batches()}
+        stored = stored_batch_sizes(self.warehouse.staging(), {day for _, day in entries})
         rows = [
-            (file.feed.name, file.ingest_date, entry["outcome"], entry["records_cnt"], stored[file.feed, file.ingest_date])
-            for file, entry in finished
+            (feed.name, day, entry["outcome"], entry["records_cnt"], stored[feed, day])
+            for (feed, day), entry in entries.items()
+            if entry
         ]
         ddl = "feed string, ingest_date date, outcome string, records_cnt bigint, stored_rows bigint"
         return small_frame(self.warehouse.spark, rows, ddl)

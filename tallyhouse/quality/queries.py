@@ -33,6 +33,11 @@ def staging_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.staged_key_report(Staging(spark, data_dir))
 
 
+def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls of every column in every batch, and how their share moves."""
+    return volumes.null_shares(Staging(spark, data_dir))
+
+
 def orphan_items(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """The number of items of one load date that lack an order header."""
     staging = Staging(spark, data_dir)

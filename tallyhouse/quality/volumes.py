@@ -1,4 +1,4 @@
-"""How many rows each batch has and how fresh each table is."""
+"""How many rows and nulls each batch has, and how fresh each table is."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tallyhouse import schema
 from tallyhouse.functions.counts import count_or_zero
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.schema import STAGED_FEEDS, Feed
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.staging import Staging
 
 # How the tables are labelled in the one-day summary.
@@ -50,6 +51,30 @@ def batch_growth(staging: Staging) -> DataFrame:
     return sizes.withColumn("rows_change", F.col("rows_cnt") - earlier).orderBy("table_name", "ingest_date")
 
 
+def null_shares(staging: Staging) -> DataFrame:
+    """Per table, batch and column: its nulls, their share, and the change in that share from the batch before.
+
+    An export that stops filling a column passes every load, and shows here as a jump.
+    """
+
+    def profile(feed: Feed) -> DataFrame:
+        nulls = F.array(*[F.count_if(F.isnull(name)) for name in feed.columns])
+        by_column = F.explode(F.map_from_arrays(F.lit(list(feed.columns)), "nulls")).alias("column_name", "null_cnt")
+        return (
+            staging.table(feed)
+            .groupBy("ingest_date")
+            .agg(F.count("*").alias("rows_cnt"), nulls.alias("nulls"))
+            .select(F.lit(feed.staged_as).alias("table_name"), "ingest_date", by_column, "rows_cnt")
+        )
+
+    earlier = F.lag("null_share").over(Window.partitionBy("table_name", "column_name").orderBy("ingest_date"))
+    return (
+        union_all(map(profile, STAGED_FEEDS))
+        .withColumn("null_share", F.col("null_cnt") / F.col("rows_cnt"))
+        .withColumn("share_change", F.col("null_share") - earlier)
+    )
+
+
 def load_summary(staging: Staging, load_date: date) -> DataFrame:
     """Each table's row count for one load date; 0 where the batch is missing."""
     labels = [(feed.staged_as, label) for feed, label in SUMMARY_LABELS.items()]
@@ -63,9 +88,10 @@ def load_summary(staging: Staging, load_date: date) -> DataFrame:
 def freshness(staging: Staging) -> DataFrame:
     """Each table's load dates and the days by which it trails the freshest table."""
     tables = small_frame(staging.spark, [(feed.staged_as,) for feed in STAGED_FEEDS], "table_name string")
-    freshest = F.max("max_ingest_date").over(Window.partitionBy())
+    batches = checkpoint(batch_sizes(staging))
+    freshest = batches.agg(F.max("ingest_date")).scalar()
     return (
-        tables.join(batch_sizes(staging), "table_name", "left")
+        tables.join(batches, "table_name", "left")
         .groupBy("table_name")
         .agg(
             F.array_join(F.sort_array(F.collect_list("ingest_date")).cast("array<string>"), ",").alias("ingest_dates"),

@@ -10,8 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import on_all_cores
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_usually_small
 from tallyhouse.schema import FEED_BY_NAME, FEEDS, Feed
 from tallyhouse.scratch import shared_folder
 
@@ -76,7 +75,7 @@ class Deliveries:
     def feed_records(self, feeds: Sequence[Feed]) -> DataFrame:
         """The records of all files of some feeds, each with its ``feed`` and ``ingest_date``."""
         files = self.feed_files(feeds).select("file_id", "feed", "ingest_date")
-        return lookup(on_all_cores(self.records), files, "file_id", "inner")
+        return lookup_usually_small(self.records, files, "file_id", "inner")
 
     @contextmanager
     def separated(self, files: Sequence[DeliveredFile]) -> Iterator[Deliveries]:

@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -44,6 +46,11 @@ class Folder:
         if not system.exists(path):
             system.mkdirs(path)
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        system, path = self._resolve()
+        return system.exists(path)
+
     def is_file(self) -> bool:
         """Whether a single file lies at this path."""
         system, path = self._resolve()
@@ -54,17 +61,10 @@ class Folder:
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
-
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of the ``column=value`` subfolders."""
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+        system, pattern = (self / f"{column}=*")._resolve()
+        return sorted(entry.getPath().getName().partition("=")[2] for entry in system.globStatus(pattern))
 
     def write_note(self, name: str, note: dict[str, Any]) -> None:
         """Store a few facts about the folder's contents."""
@@ -89,5 +89,5 @@ class Folder:
             stream.close()
 
     def _resolve(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, _PATH_CLASS)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

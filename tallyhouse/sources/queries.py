@@ -11,11 +11,13 @@ from tallyhouse.sources.database import Database
 from tallyhouse.sources.staging import Staging
 
 
-def database_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the staged orders in an in-process database and read them back over JDBC, in parallel.
+def database_orders_scan(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "stg_orders"
+) -> DataFrame:
+    """Put the staged orders in a new database table and read them back over JDBC, in parallel.
 
-    On a cluster, use ``Database`` with the URL of a server that all executors can reach.
+    The default is an in-process database. On a cluster, pass one that all executors can reach.
     """
-    database = Database.in_process(spark, f"staging_{uuid.uuid4().hex}")
-    database.write(Staging(spark, data_dir).table(ORDERS), ORDERS.staged_as)
-    return database.read(ORDERS.staged_as, split_by="order_estimated_delivery_date")
+    database = database or Database.in_process(spark, f"staging_{uuid.uuid4().hex}")
+    database.write(Staging(spark, data_dir).table(ORDERS), table)
+    return database.read(table, split_by="order_estimated_delivery_date")

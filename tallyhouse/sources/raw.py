@@ -18,6 +18,7 @@ from tallyhouse.operators.ordering import place_in_partition
 from tallyhouse.schema import Feed
 from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.stored_table import SWAP_IN
 
 _MANIFEST = "_manifest.json"
 _CRLF = "\r\n"
@@ -109,7 +110,7 @@ class RawLayer:
         (
             lines.withColumn("ingest_date", F.lit(file.ingest_date.isoformat()))
             .write.partitionBy("ingest_date")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+            .options(**SWAP_IN, maxRecordsPerFile=0)
             .mode("overwrite")
             .text((self.root / file.feed.name).path, compression="none", lineSep=record_end)
         )

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.schema import DATE, INT, STRING, TableSpec
 from tallyhouse.sources.filesystem import Folder
 
+# Write aside and swap in at the commit. The marker file would only land in the discarded side folder.
+SWAP_IN = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _MERGE_NOTE = "_merge.json"
+# A regrouped partition starts as this many pieces, which Spark then merges or splits by their size.
+_PIECES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ class StoredTable:
         (
             laid_out.observe(written, F.collect_set(column).cast("array<string>").alias("partitions"))
             .write.partitionBy(column)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(**SWAP_IN)
             .mode("overwrite")
             .parquet(self.folder.path)
         )
@@ -120,7 +125,10 @@ class StoredTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         declared = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._on_disk.columns.items()]
         partitioned = rows.withColumn(self.partitioning.column, self.partitioning.value).selectExpr(*declared)
-        return partitioned.hint("rebalance", self.partitioning.column) if self.partitioning.regroup else partitioned
+        if not self.partitioning.regroup:
+            return partitioned
+        in_pieces = partitioned.withColumn("_piece", F.pmod(F.xxhash64(*self.spec.key), F.lit(_PIECES_PER_PARTITION)))
+        return in_pieces.hint("rebalance", self.partitioning.column, "_piece").drop("_piece")
 
     @property
     def _on_disk(self) -> TableSpec:

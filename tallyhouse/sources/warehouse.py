@@ -48,6 +48,10 @@ class Warehouse:
         """A dimension or fact."""
         return StoredTable(self.root / "core" / spec.name, spec, _CORE_PARTITIONING.get(spec, WHOLE)).create()
 
+    def has_core_table(self, spec: TableSpec) -> bool:
+        """Whether a dimension or fact has been created."""
+        return (self.root / "core" / spec.name).exists()
+
     def mart_table(self, spec: TableSpec) -> StoredTable:
         """A stored report."""
         return StoredTable(self.root / "marts" / spec.name, spec).create()

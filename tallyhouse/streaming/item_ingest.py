@@ -38,12 +38,11 @@ def ingest_items(records: DataFrame, files: DataFrame, folder: Folder) -> Ingest
     )
 
     def store(increment: DataFrame, number: int) -> None:
-        inspected = inspect_records(increment, [ORDER_ITEMS])
+        inspected = inspect_records(Deliveries(files, increment).feed_records([ORDER_ITEMS]), [ORDER_ITEMS])
         rows = inspected.select(*QUARANTINE.columns, *typed_columns(ORDER_ITEMS), F.lit(number).alias("increment"))
         with cached(rows):
             items.replace(rows.where(F.col("fault").isNull()), [number])
             quarantine.replace(rows.where(F.col("fault").isNotNull()), [number])
 
-    item_files = Deliveries(files, records).feed_files([ORDER_ITEMS]).select("file_id", "feed", "ingest_date")
-    drain(records.join(item_files, "file_id"), folder / "progress", store)
+    drain(records, folder / "progress", store)
     return IngestedItems(items, quarantine)

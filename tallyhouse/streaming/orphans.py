@@ -34,8 +34,8 @@ def track_orphan_items(items: DataFrame, orders: DataFrame, folder: Folder) -> S
         headers.append(increment.where(is_header))
         oldest = increment.agg(F.min("ingest_date")).first()[0]
         relevant = headers.read().where(F.col("ingest_date") >= F.lit(oldest))
-        arrived = increment.where(~is_header)
-        unmatched.merge(lambda stored: _still_unmatched(stored.unionByName(arrived, allowMissingColumns=True), relevant))
+        arrived = increment.where(~is_header).withColumn("resolved_ingest_date", F.lit(None).cast(DATE))
+        unmatched.merge(lambda stored: _still_unmatched(stored.unionByName(arrived), relevant))
 
     events = items.select(*UNMATCHED_ITEMS.key, "price").unionByName(
         orders.select(*SEEN_HEADERS.columns), allowMissingColumns=True

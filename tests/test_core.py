@@ -15,6 +15,7 @@ from tallyhouse.core import dimensions, facts
 from tallyhouse.core.rebuild import rebuild_core
 from tallyhouse.history import products
 from tallyhouse.history.fact_merge import merge_order_fact
+from tallyhouse.history.versioned import PRODUCT_HISTORY
 from tallyhouse.operators.constraints import KeyViolation
 from tallyhouse.quality.integrity import staged_key_report
 from tallyhouse.sources.staging import Staging
@@ -123,7 +124,8 @@ def catalogue(spark, tmp_path):
         DAY_4: {"m": "toys", "z": None},
     }
     listed = [(day, *product) for day, state in states.items() for product in state.items()]
-    return Staging(spark, write_tables(tmp_path, products=rows("ingest_date product_id product_category_name", *listed)))
+    tables = write_tables(tmp_path, products=rows("ingest_date product_id product_category_name", *listed))
+    return Staging(spark, tables)
 
 
 def test_surrogate_keys_survive_absences_restarts_and_repeated_merges(catalogue, warehouse, monkeypatch):
@@ -149,8 +151,8 @@ def test_surrogate_keys_survive_absences_restarts_and_repeated_merges(catalogue,
 
 
 def test_an_absence_or_a_change_ends_a_version(catalogue, warehouse):
-    history = products.rebuild_product_history(catalogue, warehouse).read()
-    assert sorted_tuples(history.select("product_id", "version_no", "product_category_name", "valid_from", "valid_to")) == [
+    columns = ["product_id", "version_no", "product_category_name", "valid_from", "valid_to"]
+    assert sorted_tuples(PRODUCT_HISTORY.rebuild(catalogue, warehouse).read().select(columns)) == [
         ("a", 1, "games", DAY_2, DAY_3),
         ("m", 1, "toys", DAY_1, DAY_2),
         ("m", 2, None, DAY_2, DAY_3),

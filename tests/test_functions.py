@@ -84,5 +84,6 @@ def test_durations_ignore_daylight_saving_and_differ_in_when_they_drop_fractions
 def test_a_ratio_is_rounded_once_and_away_from_zero(spark):
     cases = [("0.01", 2, "0.01"), ("-0.01", 2, "-0.01"), ("49999999999999.99", 10**16, "0.00"), ("9" * 19, 3, "3" * 19)]
     operands = [(Decimal(dividend), divisor) for dividend, divisor, _ in cases] + [(Decimal(1), 0)]
-    ratios = small_frame(spark, operands, "a decimal(22,2), b bigint").select(money.rounded_ratio(F.col("a"), F.col("b")))
+    ratio = money.rounded_ratio(F.col("a"), F.col("b"))
+    ratios = small_frame(spark, operands, "a decimal(22,2), b bigint").select(ratio)
     assert tuples(ratios) == [(Decimal(expected),) for *_, expected in cases] + [(None,)]

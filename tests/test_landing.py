@@ -56,7 +56,11 @@ def test_raw_part_files_are_plain_csv_with_a_header(spark, warehouse):
 
 
 def test_landing_replaces_only_its_own_batch_and_warns_about_missing_feeds(spark, warehouse, tmp_path, caplog):
-    first = [File("sellers.csv", DAY_1, ["a"]), File("sellers.csv", DAY_2, ["b", "b"]), File("orders.csv", DAY_2, ["c"])]
+    first = [
+        File("sellers.csv", DAY_1, ["a"]),
+        File("sellers.csv", DAY_2, ["b", "b"]),
+        File("orders.csv", DAY_2, ["c"]),
+    ]
     land_deliveries(deliveries_of(spark, tmp_path / "first", *first), warehouse.raw, [DAY_1, DAY_2])
     second = [File("orders.csv", DAY_2, ["d", "e"]), File("orders.csv", DAY_2, []), File("Sellers.CSV", DAY_2, ["f"])]
     caplog.clear()

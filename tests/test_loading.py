@@ -51,7 +51,8 @@ def test_a_batch_ends_as_its_last_sound_file(spark, warehouse, tmp_path, caplog)
 
 
 def test_a_failed_load_keeps_its_batch_and_does_not_stop_other_feeds(spark, warehouse, tmp_path, monkeypatch, caplog):
-    land_and_load(deliveries_of(spark, tmp_path / "first", File("sellers.csv", DAY_1, ["kept,01,x,y"])), warehouse, DAY_1)
+    first = deliveries_of(spark, tmp_path / "first", File("sellers.csv", DAY_1, ["kept,01,x,y"]))
+    land_and_load(first, warehouse, DAY_1)
     typed_rows = loading.typed_rows
 
     def failing_for_sellers(records, feed):
@@ -112,5 +113,6 @@ def test_a_stop_between_load_and_ledger_doubles_nothing(landed, monkeypatch):
 def test_a_batch_landed_anew_is_pending_again(spark, landed, tmp_path):
     rebuild = StagingRebuild(landed, "repair")
     rebuild.run()
-    land_deliveries(deliveries_of(spark, tmp_path / "later", File("sellers.csv", DAY_2, ["d,1,x,y"])), landed.raw, DAY_2)
+    correction = deliveries_of(spark, tmp_path / "later", File("sellers.csv", DAY_2, ["d,1,x,y"]))
+    land_deliveries(correction, landed.raw, DAY_2)
     assert [batch.file.ingest_date for batch in rebuild.pending()] == [DAY_2]

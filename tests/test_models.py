@@ -51,8 +51,9 @@ def test_delivery_hours_beat_the_median(staging, folder):
     scored = delivery.predict_delivery_hours(features_of(staging), SCORING_START, folder)
     rows = frame(scored.rows)
     assert np.isfinite(rows.predicted_hours).all()
-    assert scored.metrics["mean_absolute_error"] == pytest.approx((rows.actual_hours - rows.predicted_hours).abs().mean())
-    assert scored.metrics["mean_absolute_error"] < 0.7 * scored.metrics["baseline_error"]
+    error = (rows.actual_hours - rows.predicted_hours).abs().mean()
+    assert error == pytest.approx(scored.metrics["mean_absolute_error"])
+    assert error < 0.7 * scored.metrics["baseline_error"]
     assert folder.read_note("metrics.json") == scored.metrics
     assert stored_model(folder).stages
 
@@ -69,11 +70,12 @@ def test_what_happens_after_a_purchase_does_not_change_its_prediction(spark, sam
     hindsight = ["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
     is_past = F.col("order_purchase_ts").cast("date") < SCORING_START
     blind = sample.newest(ORDERS).withColumns({name: F.when(is_past, F.col(name)) for name in hindsight})
-    with_hindsight, without = (
-        {row.order_id: row.predicted_hours for row in delivery.predict_delivery_hours(*job).rows.collect()}
-        for job in [(features_of(sample), SCORING_START, folder / "a"), (features_of(sample, blind), SCORING_START, folder / "b")]
-    )
-    assert with_hindsight == pytest.approx(without)
+
+    def predictions(orders) -> dict[str, float]:
+        scored = delivery.predict_delivery_hours(features_of(sample, orders), SCORING_START, folder.unique_child("run"))
+        return {row.order_id: row.predicted_hours for row in scored.rows.collect()}
+
+    assert predictions(sample.newest(ORDERS)) == pytest.approx(predictions(blind))
 
 
 def test_negative_reviews_are_recognised(staging, folder):
@@ -113,12 +115,14 @@ def test_planted_complaint_themes_are_told_apart(spark, folder):
 def test_suggested_categories_beat_the_commonest(staging, folder):
     scored = categories.suggest_categories(staging.newest(PRODUCTS), folder)
     held_out = frame(scored.rows.where("held_out"))
-    assert scored.metrics["accuracy"] == pytest.approx((held_out.product_category_name == held_out.predicted_category).mean())
-    assert scored.metrics["accuracy"] > 4 * scored.metrics["baseline_accuracy"]
+    accuracy = (held_out.product_category_name == held_out.predicted_category).mean()
+    assert accuracy == pytest.approx(scored.metrics["accuracy"])
+    assert accuracy > 4 * scored.metrics["baseline_accuracy"]
 
 
 def test_products_without_any_measure_still_get_a_training_category(spark, folder):
-    listed = batch(spark, PRODUCTS, "product_id product_category_name", ("p9", "toys"), ("p0", "books"), ("p1", ""), ("p5", None))
+    known = {"p9": "toys", "p0": "books", "p1": "", "p5": None}
+    listed = batch(spark, PRODUCTS, "product_id product_category_name", *known.items())
     assert sorted_tuples(categories.suggest_categories(listed, folder).rows) == [
         ("p0", "books", True, "toys"),
         ("p1", "", False, "toys"),
@@ -166,7 +170,7 @@ def test_a_steady_trend_is_continued_and_later_sales_are_ignored(spark, folder):
     times = [first_monday + timedelta(weeks=week) for week in range(10) for _ in range(week + 1)]
     times += [datetime(2025, 10, 27)] * 99
     orders = batch(spark, ORDERS, "order_id order_purchase_ts", *[(str(no), time) for no, time in enumerate(times)])
-    items = batch(spark, ORDER_ITEMS, "order_id order_item_id product_id", *[(str(no), 1, "p") for no in range(len(times))])
+    items = orders.selectExpr("order_id", "1 AS order_item_id", "'p' AS product_id")
     products = batch(spark, PRODUCTS, "product_id product_category_name", ("p", "toys"))
     forecast = demand.forecast_demand(orders, items, products, date(2025, 10, 27), folder, weeks=2)
     assert sorted_tuples(forecast.rows) == [
@@ -184,7 +188,8 @@ def test_recommendations_beat_popularity(staging, folder):
     owned, wanted, offered = (
         rows.groupby("customer_unique_id").product_id.agg(set).to_dict() for rows in (past, later, frame(scored.rows))
     )
-    popular = list(past.groupby("product_id").customer_unique_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers_cnt = past.groupby("product_id").customer_unique_id.nunique().to_dict()
+    popular = sorted(buyers_cnt, key=lambda product: (-buyers_cnt[product], product))
     baseline = {buyer: [p for p in popular[: len(has) + 5] if p not in has][:5] for buyer, has in owned.items()}
 
     def hits(offers) -> int:
@@ -197,9 +202,10 @@ def test_recommendations_beat_popularity(staging, folder):
 
 def test_a_buyer_who_has_nearly_everything_gets_what_is_left(sharded_spark, folder):
     owners = {"all": range(30), "most": range(28), "one": [0]}
-    bought = [(buyer, f"p{no:02}", PAST) for buyer, numbers in owners.items() for no in numbers] + [("new", "p99", LATER)]
+    bought = [(buyer, f"p{no:02}", PAST) for buyer, numbers in owners.items() for no in numbers]
     ddl = "customer_unique_id string, product_id string, order_purchase_ts timestamp_ntz"
-    offers = sorted_tuples(recommendations.recommend(small_frame(sharded_spark, bought, ddl), SCORING_START, folder).rows)
+    purchases = small_frame(sharded_spark, [*bought, ("new", "p99", LATER)], ddl)
+    offers = sorted_tuples(recommendations.recommend(purchases, SCORING_START, folder).rows)
     assert offers == [("most", 1, "p28"), ("most", 2, "p29"), *[("one", no, f"p{no:02}") for no in range(1, 6)]]
 
 

@@ -92,7 +92,7 @@ def shopping(sharded_spark):
     """Wide baskets that overlap, many narrow ones, and an item that is in a third of those."""
     random = Random(4)
     contents = [set(range(300)), set(range(220, 330)), set(range(280, 360)), {900}, {901, 902}]
-    contents += [set(random.sample(range(400), random.randint(1, 4))) | ({7} if no % 3 == 0 else set()) for no in range(900)]
+    contents += [{*random.sample(range(400), random.randint(1, 4)), *popular} for popular in ([7], [], []) * 300]
     rows = [(f"b{no}", f"i{item:03}") for no, items in enumerate(contents) for item in items]
     weights = Counter((f"i{a:03}", f"i{b:03}") for items in contents for a, b in permutations(items, 2))
     frame = small_frame(sharded_spark, [*rows, *rows[:50], ("b0", None)], "b string, i string")
@@ -102,7 +102,8 @@ def shopping(sharded_spark):
 def test_repeated_pairs_equal_those_of_full_expansion(shopping, monkeypatch):
     monkeypatch.setattr(baskets, "_PAIRS_PER_TASK", 1000)
     indexed, weights = shopping
-    assert sorted_tuples(indexed.repeated_pairs()) == sorted((a, b, n) for (a, b), n in weights.items() if a < b and n > 1)
+    expected = sorted((a, b, shared) for (a, b), shared in weights.items() if a < b and shared > 1)
+    assert sorted_tuples(indexed.repeated_pairs()) == expected
 
 
 def test_neighbour_counts_equal_those_of_full_expansion(shopping):

@@ -20,7 +20,8 @@ SESSIONS = {"sample_dir": "spark", "awkward_dir": "sharded_spark", "empty_dir":
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
     """Run the selected cases several at a time, since on tables this small each mostly waits for Spark."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    inputs = {tables: (request.getfixturevalue(name), request.getfixturevalue(tables)) for tables, name in SESSIONS.items()}
+    fixture = request.getfixturevalue
+    inputs = {tables: (fixture(session), fixture(tables)) for tables, session in SESSIONS.items()}
 
     def run(name: str, tables: str) -> pa.Table:
         return QUERIES[name](*inputs[tables]).toArrow()

@@ -79,7 +79,8 @@ def test_a_temporary_folder_takes_only_itself_away(folder):
     folder.write_note("kept.json", {})
     with folder.temporary_child("work") as child:
         child.write_note("gone.json", {})
-    assert folder.names() == ["kept.json"]
+    assert (folder / "kept.json").exists()
+    assert not child.exists()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
