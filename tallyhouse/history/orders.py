@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import constant_array
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.snapshots import date_array, with_adjacent_batches
-from tallyhouse.schema import ORDERS, STRING
+from tallyhouse.operators.snapshots import with_adjacent_batches
+from tallyhouse.schema import DATE, ORDERS, STRING
 
 
 def change_feed(orders: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -60,7 +61,7 @@ def late_arrivals(orders: DataFrame, dates: Sequence[date]) -> DataFrame:
         F.min("ingest_date").alias("first_ingest_date"),
     )
     purchased, arrived = F.col("order_purchase_date"), F.col("first_ingest_date")
-    missed = F.filter(date_array(dates), lambda day: (day > purchased) & (day < arrived))
+    missed = F.filter(constant_array(dates, DATE), lambda day: (day > purchased) & (day < arrived))
     return first_seen.select(
         "*", F.array_size(missed).alias("missed_batches"), F.datediff(arrived, F.get(missed, 0)).alias("days_late")
     ).where(F.col("missed_batches") > 0)

@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import constant_array
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.operators.snapshots import date_array
 from tallyhouse.schema import BIGINT, BOOLEAN, DATE, PRODUCTS, TableSpec
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -31,37 +32,45 @@ DIM_PRODUCT_STABLE = TableSpec(
 )
 
 
-def upserted(dimension: DataFrame, batch: DataFrame) -> DataFrame:
+def new_keys(dimension: DataFrame, batches: DataFrame) -> DataFrame:
+    """Number the products that the dimension lacks, after its highest key and in order of first sight."""
+    first_seen = batches.groupBy("product_id").agg(F.min("ingest_date").alias("first_ingest_date"))
+    unknown = first_seen.join(dimension, "product_id", "left_anti")
+    highest_key = dimension.agg(F.max("product_sk")).first()[0] or 0
+    numbered = with_position(unknown, ["first_ingest_date", "product_id"], "product_sk")
+    return numbered.withColumn("product_sk", F.col("product_sk") + highest_key)
+
+
+def upserted(dimension: DataFrame, batch: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The stable-key dimension after one more batch.
 
-    Known products keep their key and take the batch's values, absent ones become inactive, and
-    new ones are numbered after the highest key so far.
+    Known products keep their key and take the batch's values, and absent ones become inactive. New
+    ones are numbered here, unless ``keys`` has the numbers that were reserved for them.
     """
-    delivered = batch.withColumnRenamed("ingest_date", "src_ingest_date")
     state = F.struct(*PRODUCTS.attributes, "src_ingest_date")
-    known = (
-        dimension.join(delivered.select("product_id", state.alias("delivered")), "product_id", "left")
+    keyed = dimension.unionByName(new_keys(dimension, batch) if keys is None else keys, allowMissingColumns=True)
+    delivered = batch.withColumnRenamed("ingest_date", "src_ingest_date").select("product_id", state.alias("delivered"))
+    return (
+        keyed.join(delivered, "product_id", "left")
         .withColumns({"is_active": F.col("delivered").isNotNull(), "state": F.coalesce("delivered", state)})
         .select("product_sk", "product_id", "first_ingest_date", "is_active", "state.*")
     )
-    highest_key = dimension.agg(F.coalesce(F.max("product_sk"), F.lit(0))).scalar()
-    new = with_position(delivered.join(dimension, "product_id", "left_anti"), PRODUCTS.key, "place").select(
-        *delivered.columns,
-        (F.col("place") + highest_key).alias("product_sk"),
-        F.col("src_ingest_date").alias("first_ingest_date"),
-        F.lit(True).alias("is_active"),
-    )
-    return known.unionByName(new).select(*DIM_PRODUCT_STABLE.columns)
 
 
 def merge_product_batches(staging: Staging, warehouse: Warehouse) -> StoredTable:
-    """Merge into the stable-key dimension, one at a time, the batches after the last one that it holds."""
+    """Merge into the stable-key dimension, one at a time, the batches after the last one that it holds.
+
+    Keys are reserved for the whole backlog in one sort. A restart reserves the same ones again.
+    """
     table = warehouse.core_table(DIM_PRODUCT_STABLE)
     table.recover()
     merged_through = table.read().agg(F.max("src_ingest_date")).first()[0]
-    for day in staging.batch_dates(PRODUCTS):
-        if merged_through is None or day > merged_through:
-            table.merge(partial(upserted, batch=staging.batch(PRODUCTS, day)))
+    if backlog := [day for day in staging.batch_dates(PRODUCTS) if merged_through is None or day > merged_through]:
+        unmerged = staging.table(PRODUCTS).where(F.col("ingest_date") >= backlog[0])
+        reserved = materialize(new_keys(table.read(), unmerged))
+        for day in backlog:
+            keys = reserved.where(F.col("first_ingest_date") == day)
+            table.merge(partial(upserted, batch=staging.batch(PRODUCTS, day), keys=keys))
     return table
 
 
@@ -76,7 +85,8 @@ def categories_at_purchase(
     """
 
     def batch_no(day: str) -> Column:
-        return F.greatest(F.array_size(F.filter(date_array(dates), lambda loaded: loaded <= F.col(day))), F.lit(1))
+        loaded_by_then = F.filter(constant_array(dates, DATE), lambda loaded: loaded <= F.col(day))
+        return F.greatest(F.array_size(loaded_by_then), F.lit(1))
 
     by_date = Window.partitionBy("product_id").orderBy("batch_no")
     first_covered = F.when(F.lag("batch_no").over(by_date).isNull(), 1).otherwise(F.col("batch_no"))

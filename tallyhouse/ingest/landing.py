@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import count_or_zero
 from tallyhouse.ingest.records import inspect_records, typed_rows
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.schema import FEEDS, Feed
@@ -56,18 +57,24 @@ def land_deliveries(
     """Land the last file of each feed for the load dates, by default today. Other batches stay as they are."""
     latest = [files[-1] for files in arrivals(deliveries, parse_load_dates(load_dates), feeds)]
     with deliveries.separated(latest) as source:
-        return concurrently(source.spark, lambda file: raw.land(file, source.records_of(file)), latest)
+        return land_files(source, raw, latest)
 
 
-def inventory(raw: RawLayer) -> DataFrame:
-    """The batches found in the RAW folders, each with the number of records counted in its files."""
-    spark = raw.root.spark
+def land_files(deliveries: Deliveries, raw: RawLayer, files: Sequence[DeliveredFile]) -> list[RawBatch]:
+    """Land files side by side. No two of them may share a feed and date."""
+    return concurrently(deliveries.spark, lambda file: raw.land(file, deliveries.records_of(file)), files)
 
-    def describe(batch: RawBatch) -> tuple:
-        return batch.file.feed.name, batch.file.ingest_date, batch.relative_path, raw.records(batch).count()
 
-    rows = concurrently(spark, describe, [batch for feed in FEEDS for batch in raw.batches(feed)])
-    return small_frame(spark, rows, "feed string, ingest_date date, batch_folder string, records_cnt bigint")
+def inventory(raw: RawLayer) -> DataFrame:
+    """The batches found in the RAW folders, each with the number of records counted in its files."""
+    batches = raw.batches()
+    found = small_frame(
+        raw.root.spark,
+        [(batch.file.feed.name, batch.file.ingest_date, batch.relative_path) for batch in batches],
+        "feed string, ingest_date date, batch_folder string",
+    )
+    counted = raw.records(*batches).groupBy("feed", "ingest_date").agg(F.count("*").alias("records_cnt"))
+    return found.join(counted, ["feed", "ingest_date"], "left").select(*found.columns, count_or_zero("records_cnt"))
 
 
 def scan_batch(raw: RawLayer, feed: Feed, ingest_date: date) -> DataFrame:

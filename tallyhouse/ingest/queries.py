@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import LOAD_DATE
 from tallyhouse.ingest import landing, reports
-from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.schema import FEEDS, GEOLOCATION, Feed
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.raw import RawLayer
@@ -22,8 +21,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def raw_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery and read back each record that RAW then holds."""
     raw = _landed(spark, data_dir, *FEEDS)
-    nothing = small_frame(spark, [], "feed string, ingest_date date, record_text string")
-    return union_all([nothing, *[raw.records(batch) for feed in FEEDS for batch in raw.batches(feed)]])
+    return raw.records(*raw.batches())
 
 
 def raw_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:

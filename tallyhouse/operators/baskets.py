@@ -32,11 +32,12 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
-        """Index the distinct, non-null items of each basket."""
+        """Index the distinct, non-null items of each basket. Baskets are renumbered, so that less is shuffled."""
         listed = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
         distinct = listed.distinct()
-        sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
-        members = materialize(lookup(distinct, sizes, "basket", "inner", skew_of=listed))
+        sizes = _numbered(distinct.groupBy("basket").agg(F.count("*").alias("size")))
+        sized = lookup(distinct, sizes, "basket", "inner", skew_of=listed)
+        members = materialize(sized.select(F.col("number").alias("basket"), "item", "size"))
         # Twins are items that lie in exactly the same wide baskets, as told by a 128-bit fingerprint.
         wide = F.col("size") > _WIDE_BASKET
         fingerprint = [F.bit_xor(F.when(wide, F.xxhash64(F.lit(seed), "basket")).otherwise(0)) for seed in (1, 2)]
@@ -101,26 +102,23 @@ class Baskets:
         """
         members = self.members.where(F.col("size") > 1)
         link_weight = F.sum(F.col("size") - 1).alias("weight")
-        linked = materialize(members.groupBy("item").agg(F.count("*").alias("cnt"), link_weight))
+        linked = _numbered(members.groupBy("item").agg(F.count("*").alias("cnt"), link_weight))
         items_cnt = max(linked.count(), 1)
         weighted = lookup(members, linked, "item", "inner")
-        shared = weighted.selectExpr("item", "weight", "basket", "false AS private", "1 AS payout")
-        private = linked.selectExpr("item", "weight", "item AS basket", "true AS private", "-cnt AS payout")
+        shared = weighted.selectExpr("number", "weight", "basket", "1 AS payout")
+        private = linked.selectExpr("number", "weight", "-1 - number AS basket", "-cnt AS payout")
         flows = materialize(shared.unionByName(private))
 
-        scores = linked.select("item", F.lit(1 / items_cnt).alias("score"))
+        scores = linked.select("number", F.lit(1 / items_cnt).alias("score"))
         paid_in = F.sum(F.col("score") / F.col("weight")).alias("pot")
         paid_out = ((1 - damping) / items_cnt + damping * F.sum(F.col("pot") * F.col("payout"))).alias("score")
-        with (
-            _kept_partitioned(flows, ["item"]) as by_item,
-            _kept_partitioned(flows, ["basket", "private"]) as by_basket,
-        ):
+        with _kept_partitioned(flows, ["number"]) as by_item, _kept_partitioned(flows, ["basket"]) as by_basket:
             for step in range(1, iterations + 1):
-                pots = by_item.join(scores).groupBy("basket", "private").agg(paid_in)
-                scores = by_basket.join(pots).groupBy("item").agg(paid_out)
+                pots = by_item.join(scores).groupBy("basket").agg(paid_in)
+                scores = by_basket.join(pots).groupBy("number").agg(paid_out)
                 if step % _STEPS_PER_PLAN == 0 or step == iterations:
                     scores = materialize(scores)
-        return scores
+        return linked.join(scores, "number").select("item", "score")
 
     def _lesser_memberships(self) -> DataFrame:
         """Each item's memberships apart from that of its largest basket."""
@@ -137,6 +135,11 @@ class Baskets:
         return materialize(met.distinct())
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a distinct ``number``. It is written down at once, so that no retry can change it."""
+    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+
+
 def _combined(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join memberships by basket, cutting a basket into as many tasks as its size calls for."""
     pieces = F.least(F.ceil(F.pow("size", 2) / _PAIRS_PER_TASK), "size")

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.functions.constants import constant_array
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import checkpoint
 
@@ -38,19 +38,20 @@ def with_position(rows: DataFrame, order: Order, name: str, running: Mapping[str
     so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = {name: F.col("_place") + 1} | {new: F.sum(source).over(so_far) for new, source in running.items()}
     subtotals = {name: F.count("*")} | {new: F.sum(source) for new, source in running.items()}
-    # One row per range, whatever the number of rows.
-    carried = F.broadcast(_totals_of_earlier_ranges(ranges, subtotals))
-    return ranges.join(carried, "_range").select(
-        *rows.columns, *[(F.col(new) + value).alias(new) for new, value in inside.items()]
-    )
+    carried = _totals_of_earlier_ranges(ranges, subtotals)
+    return ranges.select(*rows.columns, *[(carried[new] + value).alias(new) for new, value in inside.items()])
 
 
-def _totals_of_earlier_ranges(ranges: DataFrame, subtotals: Mapping[str, Column]) -> DataFrame:
+def _totals_of_earlier_ranges(ranges: DataFrame, subtotals: Mapping[str, Column]) -> dict[str, Column]:
+    """What lies before a row's range. One row per task is collected, whatever the number of rows."""
     per_range = ranges.groupBy("_range").agg(*[value.alias(name) for name, value in subtotals.items()])
-    found = sorted(per_range.collect())
-    earlier = [accumulate([row[name] for row in found], initial=0) for name in subtotals]
-    rows = zip((row["_range"] for row in found), *earlier, strict=False)
-    return small_frame(ranges.sparkSession, rows, per_range.schema.simpleString())
+    found = {row["_range"]: row for row in per_range.collect()}
+
+    def earlier(name: str, kind: str) -> Column:
+        in_order = [found[no][name] if no in found else 0 for no in range(max(found, default=0))]
+        return F.get(constant_array(accumulate(in_order, initial=0), kind), "_range")
+
+    return {name: earlier(name, kind) for name, kind in per_range.dtypes if name in subtotals}
 
 
 def exact_quantiles(rows: DataFrame, group: str, value: str, wanted: Mapping[str, Fraction]) -> DataFrame:

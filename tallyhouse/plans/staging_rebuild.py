@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.ingest.loading import load_batch
+from tallyhouse.ingest.loading import load_batches
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.quality.volumes import stored_batch_sizes
-from tallyhouse.schema import STAGED_FEEDS
+from tallyhouse.schema import STAGED_FEEDS, Feed
 from tallyhouse.session import concurrently
+from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.raw import RawBatch
 from tallyhouse.sources.warehouse import Warehouse
 
+# The most batches of a feed that are loaded together, and so the most that a stop can cost it.
+_BATCHES_PER_STEP = 8
+
 
 @dataclass(frozen=True)
 class StagingRebuild:
@@ -30,7 +35,7 @@ class StagingRebuild:
     def run(self, stop_after: int | None = None) -> list[RawBatch]:
         """Load the batches that are still to do, or only so many of them, and return those handled."""
         todo = self.pending()[:stop_after]
-        concurrently(self.warehouse.spark, self._finish, todo)
+        concurrently(self.warehouse.spark, lambda feed: self._finish(feed, todo), STAGED_FEEDS)
         return todo
 
     def pending(self) -> list[RawBatch]:
@@ -54,18 +59,20 @@ class StagingRebuild:
         return self.warehouse.root / "rebuilds" / self.name
 
     def _batches(self) -> list[RawBatch]:
-        return [batch for feed in STAGED_FEEDS for batch in self.warehouse.raw.batches(feed)]
+        return self.warehouse.raw.batches(STAGED_FEEDS)
 
-    def _finish(self, batch: RawBatch) -> None:
-        verdict = load_batch(self.warehouse, batch)
-        outcome = "loaded" if verdict.sound else "rejected"
-        entry = {"file_id": batch.file.file_id, "outcome": outcome, "records_cnt": verdict.records_cnt}
-        self._ledger.write_note(_entry_name(batch), entry)
+    def _finish(self, feed: Feed, todo: Sequence[RawBatch]) -> None:
+        batches = [batch for batch in todo if batch.file.feed is feed]
+        for start in range(0, len(batches), _BATCHES_PER_STEP):
+            for verdict in load_batches(self.warehouse, feed, batches[start : start + _BATCHES_PER_STEP]):
+                outcome = "loaded" if verdict.sound else "rejected"
+                entry = {"file_id": verdict.file.file_id, "outcome": outcome, "records_cnt": verdict.records_cnt}
+                self._ledger.write_note(_entry_name(verdict.file), entry)
 
     def _entry(self, batch: RawBatch) -> dict | None:
-        entry = self._ledger.read_note(_entry_name(batch))
+        entry = self._ledger.read_note(_entry_name(batch.file))
         return entry if entry and entry["file_id"] == batch.file.file_id else None
 
 
-def _entry_name(batch: RawBatch) -> str:
-    return f"{batch.file.feed.name}-{batch.file.ingest_date}.json"
+def _entry_name(file: DeliveredFile) -> str:
+    return f"{file.feed.name}-{file.ingest_date}.json"

@@ -8,20 +8,25 @@ point and recover every record exactly, even one with line breaks or an unclosed
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.ordering import place_in_partition
-from tallyhouse.schema import Feed
+from tallyhouse.schema import FEEDS, Feed
 from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.stored_table import SWAP_IN
 
 _MANIFEST = "_manifest.json"
 _CRLF = "\r\n"
+_RECORDS_DDL = "feed string, ingest_date date, record_text string"
 
 
 @dataclass(frozen=True)
@@ -84,23 +89,39 @@ class RawLayer:
         file = DeliveredFile(manifest["file_id"], feed, ingest_date, manifest["header_text"])
         return RawBatch(file, manifest["record_end"], manifest["header_repeats"])
 
-    def batches(self, feed: Feed) -> list[RawBatch]:
-        """The batches found in a feed's folder, oldest first."""
-        dates = map(date.fromisoformat, (self.root / feed.name).partition_values("ingest_date"))
-        return [batch for day in dates if (batch := self.batch(feed, day))]
+    def batches(self, feeds: Sequence[Feed] = FEEDS) -> list[RawBatch]:
+        """The batches found in the folders, feed by feed and oldest first."""
+        found = [(feed, day) for feed in feeds for day in (self.root / feed.name).partition_values("ingest_date")]
+        return [batch for feed, day in found if (batch := self.batch(feed, date.fromisoformat(day)))]
 
-    def records(self, batch: RawBatch) -> DataFrame:
-        """A batch's ``feed``, ``ingest_date`` and ``record_text``, without the header lines.
+    def records(self, *batches: RawBatch) -> DataFrame:
+        """The ``feed``, ``ingest_date`` and ``record_text`` of some batches, without their header lines.
 
         A task cannot tell whether a line opens its part file, so all lines like the header are
         skipped and those that were delivered as records are put back.
         """
-        header = _header_as_read(batch.file)
-        lines = self.root.spark.read.text((self.root / batch.relative_path).path, lineSep=batch.record_end)
-        records = lines.where(F.col("value") != header)
-        if batch.header_repeats:
-            records = records.union(self._repeated(header, batch.header_repeats))
-        return records.select(
+        alike = defaultdict(list)
+        for batch in batches:
+            alike[batch.file.feed, batch.record_end].append(batch)
+        parts = [self._scan(feed, record_end, group) for (feed, record_end), group in alike.items()]
+        parts += [self._header_repeats(batch) for batch in batches if batch.header_repeats]
+        return union_all(parts) if parts else small_frame(self.root.spark, [], _RECORDS_DDL)
+
+    def _scan(self, feed: Feed, record_end: str, batches: Sequence[RawBatch]) -> DataFrame:
+        """One scan over the folders of these batches and no others."""
+        headers = {batch.file.ingest_date: _header_as_read(batch.file) for batch in batches}
+        own_header = F.create_map(*map(F.lit, chain(*headers.items())))[F.col("ingest_date")]
+        line = F.col("value")
+        return (
+            self.root.spark.read.schema("value string, ingest_date date")
+            .option("basePath", (self.root / feed.name).path)
+            .text([(self.root / batch.relative_path).path for batch in batches], lineSep=record_end)
+            .where(~line.isin(*headers.values()) | (line != own_header))
+            .select(F.lit(feed.name).alias("feed"), "ingest_date", line.alias("record_text"))
+        )
+
+    def _header_repeats(self, batch: RawBatch) -> DataFrame:
+        return self._repeated(_header_as_read(batch.file), batch.header_repeats).select(
             F.lit(batch.file.feed.name).alias("feed"),
             F.lit(batch.file.ingest_date).alias("ingest_date"),
             F.col("value").alias("record_text"),
