@@ -11,19 +11,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.core.locations import rebuild_locations
 from tallyhouse.core.rebuild import rebuild_core
 from tallyhouse.history.fact_merge import merge_order_fact
 from tallyhouse.history.products import merge_product_batches
 from tallyhouse.history.versioned import PRODUCT_HISTORY, SELLER_HISTORY
 from tallyhouse.ingest import landing, reports
-from tallyhouse.plans import bootstrap
+from tallyhouse.plans import bootstrap, publishing
 from tallyhouse.plans.daily_load import run_daily_load
 from tallyhouse.plans.end_to_end import run_warehouse
 from tallyhouse.plans.staging_rebuild import StagingRebuild
-from tallyhouse.registry import named_queries
-from tallyhouse.schema import FEED_BY_NAME
+from tallyhouse.quality.churn import TOLERATED_LOSS_PERCENT
+from tallyhouse.quality.gate import objections
+from tallyhouse.registry import PACKAGES, named_queries, options_of, parse_options
+from tallyhouse.schema import FEED_BY_NAME, STAGED_FEEDS
+from tallyhouse.scratch import tidy_run
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_folder import read_csv_folder
+from tallyhouse.sources.csv_folder import read_csv_folder, write_csv_feed
 from tallyhouse.sources.deliveries import FILES_TABLE, Deliveries
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -33,10 +37,18 @@ EXIT_REJECTED = 3
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command is _queries:
+        return _queries(args) or 0
+    try:
+        args.options = _options(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return args.command(args) or 0
+    with tidy_run(build_session()):
+        return args.command(args) or 0
 
 
 def _land(args: Namespace) -> None:
@@ -65,6 +77,24 @@ def _quarantine(args: Namespace) -> None:
     _show(reports.quarantine(_deliveries(warehouse.spark, args), warehouse).read([args.date]), args)
 
 
+def _check(args: Namespace) -> int:
+    """Say whether CORE can be built on a date's batches. Exits with 3 if there are objections."""
+    found = objections(_warehouse(args).staging(), args.date, args.tolerance)
+    for table_name, reason in found:
+        print(f"{table_name}: {reason}")
+    print(f"{len(found)} objections to {args.date}")
+    return EXIT_REJECTED if found else 0
+
+
+def _export(args: Namespace) -> None:
+    """Write a date's staged batches as CSV files that this or another warehouse can load."""
+    staging = _warehouse(args).staging()
+    for feed in STAGED_FEEDS:
+        if not (batch := staging.batch(feed, args.date)).isEmpty():
+            write_csv_feed(batch, feed, Folder(staging.spark, args.target))
+            print(feed.file_name)
+
+
 def _rebuild_staging(args: Namespace) -> None:
     """Load all RAW batches again. Give the same name to resume a rebuild that was stopped."""
     rebuild = StagingRebuild(_warehouse(args), args.name)
@@ -76,7 +106,8 @@ def _rebuild_core(args: Namespace) -> None:
     """Rebuild the dimensions and the order fact, from the newest batches or as of an earlier date."""
     warehouse = _warehouse(args)
     staging = warehouse.staging()
-    rebuild_core(staging.as_of(args.as_of) if args.as_of else staging, warehouse)
+    rebuild_core(staging.as_of(args.as_of) if args.as_of else staging, warehouse, args.with_items)
+    rebuild_locations(warehouse, args.as_of)
 
 
 def _merge_core(args: Namespace) -> None:
@@ -96,8 +127,26 @@ def _run(args: Namespace) -> None:
     _show(mart.read().orderBy(*mart.spec.key), args)
 
 
+def _publish(args: Namespace) -> None:
+    """Store reports as marts: the daily ones, or those named."""
+    for table in publishing.publish_reports(_warehouse(args), args.names, **args.options):
+        print(table.folder.path)
+
+
+def _train(args: Namespace) -> None:
+    """Train a model, keep it in the warehouse and store its output as a mart."""
+    _show(publishing.train_and_publish(_warehouse(args), *args.names, **args.options).read(), args)
+
+
+def _stream(args: Namespace) -> None:
+    """Let a streaming job catch up with the files that came since its last run."""
+    warehouse, (name,) = _warehouse(args), args.names
+    data_dir = args.source or warehouse.staging().folder.path
+    _show(named_queries()[name](warehouse.spark, data_dir, state_dir=(warehouse.root / "streams" / name).path), args)
+
+
 def _sql(args: Namespace) -> None:
-    """Run a Spark SQL statement over the databases stg and core, creating whatever is missing."""
+    """Run a Spark SQL statement over the databases stg, core and marts, creating whatever is missing."""
     warehouse = _warehouse(args)
     bootstrap.set_up(warehouse, args.prefix)
     _show(warehouse.spark.sql(args.statement), args)
@@ -105,7 +154,7 @@ def _sql(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query over a folder of tables, such as a warehouse's stg folder."""
-    result = named_queries()[args.name](build_session(), args.data_dir)
+    result = named_queries()[args.names[0]](build_session(), args.data_dir, **args.options)
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
     else:
@@ -113,9 +162,20 @@ def _query(args: Namespace) -> None:
 
 
 def _queries(_: Namespace) -> None:
-    """List the named queries."""
+    """List the named queries with their options."""
     for name, query in named_queries().items():
-        print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}")
+        options = "".join(f" [{option}]" for option in options_of(query))
+        print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}{options}")
+
+
+def _options(args: Namespace) -> dict[str, object]:
+    """The values given with ``--set``. Each of the named queries must exist and accept them."""
+    options = {}
+    for name in args.names:
+        if name not in args.available:
+            raise ValueError(f"{name} is not one of {', '.join(args.available)}")
+        options = parse_options(args.available[name], dict(args.set))
+    return options
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -140,12 +200,29 @@ def _file_name(text: str) -> tuple[str, str]:
     return feed, name
 
 
+def _setting(text: str) -> tuple[str, str]:
+    option, _, value = text.partition("=")
+    if not value:
+        raise ArgumentTypeError("expected OPTION=VALUE")
+    return option, value
+
+
+def _naming(packages: Sequence[str], default: Sequence[str] = ()) -> ArgumentParser:
+    """Arguments that choose one query of these packages, or any number if there is a ``default``."""
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument("names", nargs="*" if default else 1, default=default, metavar="name")
+    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="OPTION=VALUE")
+    parser.set_defaults(available=named_queries(packages))
+    return parser
+
+
 def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="root folder of the warehouse")
-    delivery = ArgumentParser(add_help=False)
+    dated = ArgumentParser(add_help=False)
+    dated.add_argument("--date", type=landing.parse_load_date, default=date.today(), help="load date; default today")
+    delivery = ArgumentParser(add_help=False, parents=[dated])
     delivery.add_argument("source", help="folder with the CSV files, or with feed_files and feed_records tables")
-    delivery.add_argument("--date", type=landing.parse_load_date, default=date.today(), help="load date; default today")
     delivery.add_argument(
         "--file", type=_file_name, action="append", default=[], metavar="FEED=NAME", help="instead of <feed>.csv"
     )
@@ -153,6 +230,7 @@ def _parser() -> ArgumentParser:
     shown.add_argument("--rows", type=int, default=100, help="rows to print")
 
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser.set_defaults(names=())
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable[[Namespace], int | None], *parents: ArgumentParser) -> ArgumentParser:
@@ -164,15 +242,24 @@ def _parser() -> ArgumentParser:
     add("inventory", _inventory, warehouse, shown)
     add("load", _load, warehouse, delivery, shown)
     add("quarantine", _quarantine, warehouse, delivery, shown)
+    add("check", _check, warehouse, dated).add_argument(
+        "--tolerance", type=float, default=TOLERATED_LOSS_PERCENT, metavar="PERCENT", help="of lost or orphaned rows"
+    )
+    add("export", _export, warehouse, dated).add_argument("target", help="folder for the files")
     add("rebuild-staging", _rebuild_staging, warehouse, shown).add_argument("name", help="name of this rebuild")
-    add("rebuild-core", _rebuild_core, warehouse).add_argument("--as-of", type=landing.parse_load_date, metavar="DATE")
+    rebuild = add("rebuild-core", _rebuild_core, warehouse)
+    rebuild.add_argument("--as-of", type=landing.parse_load_date, metavar="DATE", help="ignore later batches")
+    rebuild.add_argument("--with-items", action="store_true", help="also build the item fact")
     add("merge-core", _merge_core, warehouse, shown)
     add("run", _run, warehouse, delivery, shown)
+    add("publish", _publish, warehouse, _naming(publishing.REPORT_PACKAGES, publishing.DAILY_REPORTS))
+    add("train", _train, warehouse, _naming(["models"]), shown)
+    stream = add("stream", _stream, warehouse, _naming(["streaming"]), shown)
+    stream.add_argument("--source", help="folder with the tables to follow; default the warehouse's staging layer")
     sql = add("sql", _sql, warehouse, shown)
     sql.add_argument("statement")
     sql.add_argument("--prefix", default="", help="put before the database names")
-    query = add("query", _query, shown)
-    query.add_argument("name", choices=named_queries(), metavar="name")
+    query = add("query", _query, _naming(PACKAGES), shown)
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
     add("queries", _queries)

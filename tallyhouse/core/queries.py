@@ -8,12 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.core import dimensions, facts
+from tallyhouse.core import dimensions, facts, locations
 from tallyhouse.core.rebuild import rebuild_core
 from tallyhouse.defaults import ROLLBACK_CUTOFFS
+from tallyhouse.ingest.landing import land_deliveries
 from tallyhouse.operators.frames import union_all
-from tallyhouse.schema import DATE, FACT_ORDERS, ORDER_ITEMS, ORDERS, PAYMENTS
+from tallyhouse.quality.consistency import control_totals
+from tallyhouse.schema import DATE, FACT_ORDERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PAYMENTS
 from tallyhouse.session import concurrently
+from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -38,6 +41,13 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.PRODUCT_CATEGORY.rebuild(Staging(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the geolocation feed and give each zip prefix one city, state and pair of coordinates."""
+    deliveries, warehouse = Deliveries.from_tables(spark, data_dir), Warehouse.scratch(spark)
+    land_deliveries(deliveries, warehouse.raw, deliveries.load_dates(), [GEOLOCATION])
+    return locations.rebuild_locations(warehouse).read()
+
+
 def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item count, prices and freight per order of the newest items, with or without a header."""
     return facts.item_totals(Staging(spark, data_dir).newest(ORDER_ITEMS))
@@ -53,6 +63,13 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.rebuild_order_fact(Staging(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
+def fact_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the order fact and account for every staged order, item and cent in it."""
+    staging = Staging(spark, data_dir)
+    fact = facts.rebuild_order_fact(staging, Warehouse.scratch(spark))
+    return control_totals(fact.read(), *staging.orders_with(ORDER_ITEMS, PAYMENTS))
+
+
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current item, linked to the product and seller dimensions."""
     return facts.rebuild_item_fact(Staging(spark, data_dir), Warehouse.scratch(spark)).read()

@@ -1,4 +1,4 @@
-"""Strict splitting and typing of CSV fields.
+"""Strict splitting, typing and joining of CSV fields.
 
 Spark's CSV reader repairs broken quoting, skips blank records and reads ``1,5`` as 15. A load must
 refuse such input and say why, so records are taken apart with these expressions instead.
@@ -6,6 +6,8 @@ refuse such input and say why, so records are taken apart with these expressions
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def split_record(record: Column) -> Column:
     )
 
 
+def join_record(values: Iterable[Column]) -> Column:
+    """The record that splits and types back into these values. Only fields that need quotes get them."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), "").when((text == "") | text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *[field(value.cast(STRING)) for value in values])
+
+
 def unquote(field: Column) -> Column:
     """A field's text. An unquoted empty field is null, whereas ``""`` is empty text."""
     inner = F.substring(field, 2, F.length(field) - 2)

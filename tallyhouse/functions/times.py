@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+PERIODS = ("day", "week", "month", "quarter", "year")
 
 
 def day_of(column: str) -> Column:
@@ -20,7 +21,14 @@ def day_of(column: str) -> Column:
 
 def month_of(column: str) -> Column:
     """The first day of the month of a timestamp or date."""
-    return F.trunc(day_of(column), "month")
+    return period_of(column, "month")
+
+
+def period_of(column: str, period: str) -> Column:
+    """The first day of one of the ``PERIODS`` around a timestamp or date. Weeks start on Monday."""
+    if period not in PERIODS:
+        raise ValueError(f"a period is one of {', '.join(PERIODS)}, not {period!r}")
+    return day_of(column) if period == "day" else F.trunc(day_of(column), period)
 
 
 def whole_seconds(column: str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import count_total
 from tallyhouse.functions.csv_fields import is_invalid, split_record, typed, unquote
-from tallyhouse.schema import STRING, Feed
+from tallyhouse.schema import STAGED_FEEDS, STRING, Feed
 
 FAULTS = ("malformed", "bad_value", "null_key", "duplicate_key")
 KEY_COLUMNS = ("key_1", "key_2")
@@ -45,6 +45,7 @@ def inspect_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Adds ``fault`` (one of the first three, or null), ``column_name`` (the leftmost field at fault),
     ``field_i`` (the text at position i), the arrays ``invalid`` and ``values``, ``key_1`` and ``key_2``.
     Values and keys are typed and printed again, so that ``01`` equals ``1`` and feeds can share columns.
+    ``digest`` is a 64-bit hash of the typed row, to tell two versions of one key apart without their texts.
     """
     feeds = tuple(feeds)
     with_fields = _with_fields(records, width_of(feeds))
@@ -63,6 +64,18 @@ def fault_counts(inspected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_key.groupBy(*by).agg(count_total(copies).alias("records_cnt"), *faulty)
 
 
+def row_digests(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Staged rows in a shape that all feeds share: the keys and ``digest`` of inspected records with their values."""
+    keys = [*(f"cast({name} AS string)" for name in feed.key), "''"]
+    values = [*feed.columns, *["NULL"] * (width_of(STAGED_FEEDS) - len(feed.columns))]
+    return rows.selectExpr(
+        f"'{feed.name}' AS feed",
+        "ingest_date",
+        *[f"{key} AS {name}" for key, name in zip(keys, KEY_COLUMNS, strict=False)],
+        f"xxhash64({', '.join(f'xxhash64({value})' for value in values)}) AS digest",
+    )
+
+
 def width_of(feeds: Sequence[Feed]) -> int:
     """The number of field positions that ``inspect_records`` reports for these feeds."""
     return max(len(feed.columns) for feed in feeds)
@@ -87,18 +100,19 @@ def _field_checks(feeds: tuple[Feed, ...]) -> list[Column]:
     The lambda also keeps these checks out of whole-stage code generation. That would fuse the branches
     of all feeds into one method too long for the JVM to compile, and run it several times slower.
     """
-    invalid, values = zip(*[_checks_at(position, feeds) for position in range(width_of(feeds))], strict=True)
+    invalid, values, hashes = zip(*[_checks_at(position, feeds) for position in range(width_of(feeds))], strict=True)
     key_size = _per_feed(feeds, lambda feed: len(feed.key), F.lit)
     return [
         F.array(*invalid).alias("invalid"),
         F.array(*values).alias("values"),
+        F.xxhash64(*hashes).alias("digest"),
         F.transform(F.slice("fields", 1, key_size), lambda field: field == "").alias("null_keys"),
         values[0].alias("key_1"),
         F.when(key_size > 1, values[1]).otherwise("").alias("key_2"),
     ]
 
 
-def _checks_at(position: int, feeds: Sequence[Feed]) -> tuple[Column, Column]:
+def _checks_at(position: int, feeds: Sequence[Feed]) -> tuple[Column, Column, Column]:
     field = F.col(f"field_{position}")
 
     def kind_in(feed: Feed) -> str:
@@ -107,6 +121,7 @@ def _checks_at(position: int, feeds: Sequence[Feed]) -> tuple[Column, Column]:
     return (
         _per_feed(feeds, kind_in, lambda kind: is_invalid(field, kind)),
         _per_feed(feeds, kind_in, lambda kind: typed(field, kind).cast(STRING)),
+        _per_feed(feeds, kind_in, lambda kind: F.xxhash64(typed(field, kind))),
     )
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import count_or_zero
-from tallyhouse.ingest.records import FAULTS, KEY_COLUMNS, fault_counts, inspect_records, width_of
+from tallyhouse.ingest.records import FAULTS, KEY_COLUMNS, fault_counts, inspect_records, row_digests, width_of
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.joins import lookup_usually_small
-from tallyhouse.schema import BIGINT, DATE, FEEDS, STAGED_FEEDS, STRING, Feed, TableSpec
+from tallyhouse.schema import BIGINT, DATE, FEEDS, STAGED_FEEDS, STRING, TableSpec
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.staging import Staging
@@ -68,14 +68,12 @@ def file_verdicts(deliveries: Deliveries) -> DataFrame:
 
 def duplicate_keys(deliveries: Deliveries) -> DataFrame:
     """Keys that repeat within a file. One version means plain repeats; more mean a conflict."""
+    repeated = _suspect_keys(deliveries).where("repeated")
+    typed = _inspected(deliveries.among(repeated)).where(F.isnull("fault")).select("feed", *_FILE_AND_KEY, "values")
     return (
-        _inspected(deliveries)
-        .groupBy("feed", *_FILE_AND_KEY, _digest(F.col("values")))
-        .agg(F.count_if(F.isnull("fault")).alias("copies"))
-        .where(F.col("copies") > 0)
+        lookup_usually_small(typed, repeated, _FILE_AND_KEY, "left_semi")
         .groupBy("file_id", "feed", *KEY_COLUMNS)
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
-        .where(F.col("copies") > 1)
+        .agg(F.count("*").alias("copies"), F.count_distinct("values").alias("versions"))
     )
 
 
@@ -108,15 +106,11 @@ def column_check(deliveries: Deliveries) -> DataFrame:
 
 
 def faulty_records(deliveries: Deliveries) -> DataFrame:
-    """Every record that makes its file unsound, unchanged, with its fault and the column at fault.
-
-    A first pass shuffles only keys, to find those that repeat. They are usually few enough to be
-    broadcast to the second pass, so that the records themselves are not shuffled.
-    """
-    inspected = _inspected(deliveries).select(*QUARANTINE.columns, *KEY_COLUMNS)
-    keys = inspected.groupBy(*_FILE_AND_KEY).agg((F.count_if(F.isnull("fault")) > 1).alias("repeated"))
+    """Every record that makes its file unsound, unchanged, with its fault and the column at fault."""
+    suspects = _suspect_keys(deliveries)
+    inspected = _inspected(deliveries.among(suspects)).select(*QUARANTINE.columns, *KEY_COLUMNS)
     return (
-        lookup_usually_small(inspected, materialize(keys.where("repeated")), _FILE_AND_KEY)
+        lookup_usually_small(inspected, suspects.where("repeated"), _FILE_AND_KEY)
         .withColumn("fault", F.coalesce("fault", F.when(F.col("repeated"), "duplicate_key")))
         .dropna(subset="fault")
         .select(*QUARANTINE.columns)
@@ -136,10 +130,11 @@ def redelivery_changes(deliveries: Deliveries, staging: Staging) -> DataFrame:
     Files and stored batches meet in one aggregation by key, which also shows whether a file is sound.
     """
     files = _files(deliveries)
-    batches = union_all(_stored_digests(staging.table(feed), feed) for feed in STAGED_FEEDS)
+    batches = union_all(row_digests(staging.table(feed), feed) for feed in STAGED_FEEDS)
     redelivered = batches.where(F.col("ingest_date").isin(deliveries.load_dates()))
     stored = lookup_usually_small(redelivered, files, ["feed", "ingest_date"], "inner")
-    delivered = _inspected(deliveries).select(*_FILE_AND_KEY, "fault", _digest(F.col("values")).alias("new"))
+    stored = stored.withColumnRenamed("digest", "old")
+    delivered = _inspected(deliveries).select(*_FILE_AND_KEY, "fault", F.col("digest").alias("new"))
 
     new, old = F.col("new"), F.col("old")
     faulty = (F.count("fault") > 0) | (F.count(new) > 1)
@@ -171,19 +166,15 @@ def _inspected(deliveries: Deliveries) -> DataFrame:
     return inspect_records(deliveries.feed_records(STAGED_FEEDS), STAGED_FEEDS)
 
 
-def _digest(values: Column) -> Column:
-    """The SHA-256 of a row's printed values, which is shuffled in place of texts of any length."""
-    return F.unhex(F.sha2(F.to_json(values), 256))
-
+def _suspect_keys(deliveries: Deliveries) -> DataFrame:
+    """The keys of faulty records, and whether they are ``repeated``.
 
-def _stored_digests(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Staged rows with the keys and the digest that inspected records with the same values have."""
-    values = [F.col(name).cast(STRING) for name in feed.columns]
-    padding = [F.lit(None)] * (len(_POSITIONS) - len(values))
-    return rows.select(
-        F.lit(feed.name).alias("feed"),
-        "ingest_date",
-        values[0].alias("key_1"),
-        (values[1] if len(feed.key) > 1 else F.lit("")).alias("key_2"),
-        _digest(F.array(*values, *padding)).alias("old"),
+    This first pass shuffles only keys. A report then reads just the unsound files again, and the
+    repeated keys are usually few enough to be broadcast, so that no record is ever shuffled.
+    """
+    keys = (
+        _inspected(deliveries)
+        .groupBy(*_FILE_AND_KEY)
+        .agg((F.count_if(F.isnull("fault")) > 1).alias("repeated"), F.count("fault").alias("faults"))
     )
+    return materialize(keys.where(F.col("repeated") | (F.col("faults") > 0)).drop("faults"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import count_total
 from tallyhouse.functions.money import rounded_ratio, total
+from tallyhouse.functions.places import distance_km
 from tallyhouse.functions.times import SECONDS_PER_HOUR, delay_days, delivery_seconds
 from tallyhouse.marts.building_blocks import with_customer
 from tallyhouse.operators.joins import lookup
@@ -30,9 +31,7 @@ def route_times(orders: DataFrame, items: DataFrame, sellers: DataFrame, custome
 
     An order counts once for each state that it was shipped from.
     """
-    delivered = orders.select(
-        "order_id", "customer_id", delivery_seconds().alias("seconds"), (delay_days() > 0).alias("is_late")
-    ).dropna(subset="seconds")
+    delivered = _outcomes(orders).dropna(subset="seconds")
     shipped = lookup(items.select("order_id", "seller_id"), sellers.select("seller_id", "seller_state"), "seller_id")
     origins = shipped.select("order_id", "seller_state").distinct()
     destinations = with_customer(delivered, customers, "customer_state")
@@ -46,6 +45,35 @@ def route_times(orders: DataFrame, items: DataFrame, sellers: DataFrame, custome
     return totals.join(quantiles, "route").select("route.*", "orders_cnt", *hours, "late_cnt")
 
 
+def distance_bands(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame, locations: DataFrame, band_km: int
+) -> DataFrame:
+    """Items, freight, delivery hours and late items by the distance from seller to customer.
+
+    Distances run between the centres of zip prefixes, and ``from_km`` is null where either is unknown.
+    """
+
+    def located(parties: DataFrame, role: str) -> DataFrame:
+        addresses = parties.select(f"{role}_id", F.col(f"{role}_zip_code_prefix").alias("zip_code_prefix"))
+        centres = locations.select("zip_code_prefix", F.struct("lat", "lng").alias(f"{role}_point"))
+        return lookup(addresses, centres, "zip_code_prefix", "inner").drop("zip_code_prefix")
+
+    destinations = with_customer(_outcomes(orders), located(customers, "customer"), "customer_point")
+    shipped = items.select("order_id", "order_item_id", "seller_id", "freight_value")
+    shipped = lookup(shipped, located(sellers, "seller"), "seller_id")
+    band = F.floor(distance_km(F.col("seller_point"), F.col("customer_point")) / band_km) * band_km
+    return (
+        lookup(shipped, destinations, "order_id", "inner", skew_of=items)
+        .groupBy(band.cast("int").alias("from_km"))
+        .agg(
+            F.count("*").alias("items_cnt"),
+            total("freight_value").alias("freight_sum"),
+            (F.avg("seconds") / SECONDS_PER_HOUR).alias("avg_hours"),
+            F.count_if("is_late").alias("late_items"),
+        )
+    )
+
+
 def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: sales, items handed to the carrier after their deadline, and the reviews of its orders."""
     scores = (
@@ -94,5 +122,10 @@ def scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(orders: DataFrame) -> DataFrame:
+    is_late = (delay_days() > 0).alias("is_late")
+    return orders.select("order_id", "customer_id", delivery_seconds().alias("seconds"), is_late)
+
+
 def _scored(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE))

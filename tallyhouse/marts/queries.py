@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.core.queries import dim_location
 from tallyhouse.defaults import LOAD_DATE
 from tallyhouse.marts import buyers, delivery, orders, products, revenue, sketches
 from tallyhouse.schema import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
@@ -23,9 +24,9 @@ def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.status_counts(Staging(spark, data_dir).newest(ORDERS))
 
 
-def order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders per purchase month and status."""
-    return orders.monthly_status_counts(Staging(spark, data_dir).newest(ORDERS))
+def order_trend(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """Current orders per status and purchase month, or day, week, quarter or year."""
+    return orders.status_counts_by_period(Staging(spark, data_dir).newest(ORDERS), period)
 
 
 def items_per_order(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
@@ -61,9 +62,8 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return daily orders and revenue with seven-day and running totals."""
-    mart = Warehouse.scratch(spark).mart_table(revenue.DAILY_SALES)
-    mart.replace(revenue.daily_sales(*Staging(spark, data_dir).orders_with(ORDER_ITEMS)))
-    return mart.read()
+    days = revenue.daily_sales(*Staging(spark, data_dir).orders_with(ORDER_ITEMS))
+    return Warehouse.scratch(spark).publish(revenue.DAILY_SALES, days).read()
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,20 @@ def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.route_times(*staging.orders_with(ORDER_ITEMS), staging.newest(SELLERS), staging.newest(CUSTOMERS))
 
 
+def delivery_by_distance(
+    spark: SparkSession, data_dir: str, band_km: int = 100, locations: DataFrame | None = None
+) -> DataFrame:
+    """Freight, delivery times and late items by the distance from seller to customer.
+
+    Unless a stored location dimension is passed, it is built from the folder's geolocation deliveries.
+    """
+    staging = Staging(spark, data_dir)
+    locations = dim_location(spark, data_dir) if locations is None else locations
+    return delivery.distance_bands(
+        *staging.orders_with(ORDER_ITEMS), staging.newest(SELLERS), staging.newest(CUSTOMERS), locations, band_km
+    )
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, punctuality and review scores of each seller."""
     return delivery.seller_performance(*Staging(spark, data_dir).orders_with(ORDER_ITEMS, REVIEWS))

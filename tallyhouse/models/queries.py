@@ -1,6 +1,7 @@
 """Models trained and applied on a folder of staged tables.
 
-Each keeps its model and its ``metrics.json`` in a new place in the session's shared folder.
+Each keeps its model and its ``metrics.json`` in ``model_dir``, which must be new, or else in the
+session's shared folder.
 """
 
 from __future__ import annotations
@@ -13,58 +14,70 @@ from tallyhouse.defaults import FORECAST_START, SCORING_START
 from tallyhouse.marts.buyers import buyer_profiles
 from tallyhouse.models import categories, delivery, demand, recommendations, reviews, segments
 from tallyhouse.schema import CUSTOMERS, ORDER_ITEMS, PRODUCTS, REVIEWS, SELLERS
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import given_or_scratch
 from tallyhouse.sources.staging import Staging
 
 
-def delivery_time_model(spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START) -> DataFrame:
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START, model_dir: str | None = None
+) -> DataFrame:
     """Predicted and actual delivery hours of the orders bought from a date on."""
-    folder = scratch_folder(spark, "delivery-time")
+    folder = given_or_scratch(spark, model_dir, "delivery-time")
     return delivery.predict_delivery_hours(_order_features(spark, data_dir), scoring_start, folder).rows
 
 
-def late_delivery_risk(spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START, model_dir: str | None = None
+) -> DataFrame:
     """The risk that each order bought from a date on misses its promised day."""
-    folder = scratch_folder(spark, "late-risk")
+    folder = given_or_scratch(spark, model_dir, "late-risk")
     return delivery.predict_late_risk(_order_features(spark, data_dir), scoring_start, folder).rows
 
 
-def review_text_model(spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START) -> DataFrame:
+def review_text_model(
+    spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START, model_dir: str | None = None
+) -> DataFrame:
     """How likely each review created from a date on is negative, going by its text alone."""
-    folder = scratch_folder(spark, "review-text")
+    folder = given_or_scratch(spark, model_dir, "review-text")
     return reviews.predict_dissatisfaction(Staging(spark, data_dir).newest(REVIEWS), scoring_start, folder).rows
 
 
-def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_complaint_topics(
+    spark: SparkSession, data_dir: str, topics: int = 5, model_dir: str | None = None
+) -> DataFrame:
     """The main theme of each low-scoring review."""
-    folder = scratch_folder(spark, "complaint-topics")
-    return reviews.complaint_topics(Staging(spark, data_dir).newest(REVIEWS), folder).rows
+    folder = given_or_scratch(spark, model_dir, "complaint-topics")
+    return reviews.complaint_topics(Staging(spark, data_dir).newest(REVIEWS), folder, topics).rows
 
 
-def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_fill(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """A suggested category for each uncategorised or held-out product."""
-    folder = scratch_folder(spark, "category-fill")
+    folder = given_or_scratch(spark, model_dir, "category-fill")
     return categories.suggest_categories(Staging(spark, data_dir).newest(PRODUCTS), folder).rows
 
 
-def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every buyer in one of five segments of similar recency, frequency and spending."""
     staging = Staging(spark, data_dir)
     profiles = buyer_profiles(*staging.orders_with(ORDER_ITEMS), staging.newest(CUSTOMERS))
-    return segments.segment_buyers(profiles, scratch_folder(spark, "buyer-segments")).rows
+    return segments.segment_buyers(profiles, given_or_scratch(spark, model_dir, "buyer-segments")).rows
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, model_dir: str | None = None
+) -> DataFrame:
     """Forecast and actual units per category for the four weeks from a date."""
-    staging, folder = Staging(spark, data_dir), scratch_folder(spark, "demand-forecast")
+    staging, folder = Staging(spark, data_dir), given_or_scratch(spark, model_dir, "demand-forecast")
     return demand.forecast_demand(*staging.orders_with(ORDER_ITEMS), staging.newest(PRODUCTS), start, folder).rows
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START, model_dir: str | None = None
+) -> DataFrame:
     """Five products for each buyer that they had not bought before a date."""
-    staging = Staging(spark, data_dir)
+    staging, folder = Staging(spark, data_dir), given_or_scratch(spark, model_dir, "recommendations")
     bought = recommendations.purchases(*staging.orders_with(ORDER_ITEMS), staging.newest(CUSTOMERS))
-    return recommendations.recommend(bought, scoring_start, scratch_folder(spark, "recommendations")).rows
+    return recommendations.recommend(bought, scoring_start, folder).rows
 
 
 def _order_features(spark: SparkSession, data_dir: str) -> DataFrame:

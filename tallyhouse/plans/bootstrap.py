@@ -31,6 +31,7 @@ CORE_TABLES = (schema.DIM_PRODUCT, schema.DIM_CUSTOMERS, schema.DIM_PRODUCTS, sc
 # These are created by their first load, and are registered from then on.
 ON_DEMAND_TABLES = (
     schema.DIM_SELLER,
+    schema.DIM_LOCATION,
     schema.FACT_ORDER_ITEMS,
     DIM_PRODUCT_STABLE,
     PRODUCT_HISTORY.spec,
@@ -41,16 +42,19 @@ ON_DEMAND_TABLES = (
 def set_up(warehouse: Warehouse, prefix: str = "") -> None:
     """Create the missing layers and tables as the databases ``<prefix>raw``, ``<prefix>stg`` and ``<prefix>core``.
 
-    Existing tables keep their rows. Running it again after a load makes the new batches visible to SQL.
+    Existing tables keep their rows. Running it again after a load makes the new batches visible to SQL,
+    and once there are marts, those too, in ``<prefix>marts``.
     """
-    spark = warehouse.spark
-    for layer in LAYERS:
-        location = _sql_text((warehouse.root / layer).path)
+    spark, marts = warehouse.spark, warehouse.published()
+    for layer in (*LAYERS, "marts") if marts else LAYERS:
+        location = _sql_text((warehouse.root / layer).absolute_path())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
     for name, feed in STAGED_TABLES.items():
         _register(spark, f"`{prefix}stg`.{name}", warehouse.staged_table(feed))
     for spec in (*CORE_TABLES, *filter(warehouse.has_core_table, ON_DEMAND_TABLES)):
         _register(spark, f"`{prefix}core`.{spec.name}", warehouse.core_table(spec))
+    for table in marts:
+        _register(spark, f"`{prefix}marts`.{table.spec.name}", table)
 
 
 def describe(spark: SparkSession, prefix: str = "", layers: Sequence[str] = LAYERS) -> DataFrame:
@@ -78,7 +82,7 @@ def _register(spark: SparkSession, name: str, table: StoredTable) -> None:
     column = table.partitioning.column
     partitioned = column in table.spec.columns
     layout = f"PARTITIONED BY ({column})" if partitioned else "OPTIONS (recursiveFileLookup 'true')"
-    location = _sql_text(table.folder.path)
+    location = _sql_text(table.folder.absolute_path())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.spec.ddl}) USING parquet {layout} LOCATION {location}")
     spark.sql(f"REPAIR TABLE {name} ADD PARTITIONS" if partitioned else f"REFRESH TABLE {name}")
 

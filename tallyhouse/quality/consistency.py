@@ -1,4 +1,4 @@
-"""Orders whose amounts or times contradict each other."""
+"""Amounts and times that should agree with each other."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.times import elapsed_seconds
+from tallyhouse.operators.frames import union_all
 
 # An order's timestamps in the order in which they should occur.
 STAGES = ("order_purchase_ts", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
@@ -40,6 +41,39 @@ def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame)
     )
 
 
+def control_totals(fact: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per measure of the order fact: the total of its batch, the part that lacks an order, and the fact's total.
+
+    The fact is ``reconciled`` when nothing else is missing from it and nothing is counted twice.
+    """
+    rows_cnt = F.count("*")
+    sources = [
+        (orders, {"orders_cnt": rows_cnt}),
+        (items, {"items_cnt": rows_cnt, "items_gross": F.sum("price"), "freight_sum": F.sum("freight_value")}),
+        (payments, {"payments_sum": F.sum("payment_value")}),
+    ]
+    measures = [name for _, sums in sources for name in sums]
+
+    def summed(rows: DataFrame, side: str) -> DataFrame:
+        totals = rows.agg(*[total(name).alias(name) for name in measures if name in rows.columns])
+        return totals.unpivot([], totals.columns, "measure", "amount").withColumn("side", F.lit(side))
+
+    parts = [summed(fact.withColumn("orders_cnt", F.lit(1)), "fact_total")]
+    for rows, sums in sources:
+        named = [value.alias(name) for name, value in sums.items()]
+        parts.append(summed(rows.agg(*named), "staged_total"))
+        if rows is not orders:
+            orphans = rows.groupBy("order_id").agg(*named).join(orders, "order_id", "left_anti")
+            parts.append(summed(orphans, "orphan_total"))
+    sides = ["staged_total", "orphan_total", "fact_total"]
+    return (
+        union_all(parts)
+        .groupBy("measure")
+        .agg(*[total(F.when(F.col("side") == side, F.col("amount"))).alias(side) for side in sides])
+        .withColumn("reconciled", F.col("staged_total") - F.col("orphan_total") == F.col("fact_total"))
+    )
+
+
 def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order and pair of stages, adjacent or not, whose times run backwards."""
     violations = [

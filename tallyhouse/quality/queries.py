@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import LOAD_DATE
-from tallyhouse.quality import consistency, integrity, volumes
+from tallyhouse.quality import churn, consistency, integrity, volumes
 from tallyhouse.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tallyhouse.sources.staging import Staging
 
@@ -28,6 +28,11 @@ def batch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.freshness(Staging(spark, data_dir))
 
 
+def batch_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that each batch of each table inserts, updates and deletes, and whether it looks cut short."""
+    return churn.snapshot_churn(Staging(spark, data_dir))
+
+
 def staging_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the key of every batch of every table is filled and unique."""
     return integrity.staged_key_report(Staging(spark, data_dir))

@@ -3,22 +3,45 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
-_PACKAGES = ("sources", "ingest", "plans", "quality", "core", "history", "marts", "streaming", "models")
+PACKAGES = ("sources", "ingest", "plans", "quality", "core", "history", "marts", "streaming", "models")
 
+# How the text for a query's option is read, by the type of its default. Tuples hold dates.
+_READERS = {
+    date: date.fromisoformat,
+    int: int,
+    str: str,
+    tuple: lambda text: tuple(map(date.fromisoformat, text.split(","))),
+}
 
-def named_queries() -> dict[str, Query]:
+
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
     """The queries by name. Each takes a session and the folder that holds the tables."""
-    modules = [import_module(f"tallyhouse.{package}.queries") for package in _PACKAGES]
+    modules = [import_module(f"tallyhouse.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def options_of(query: Query) -> dict[str, object]:
+    """The query's parameters that can be given as text, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _READERS}
+
+
+def parse_options(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a query from their text."""
+    defaults = options_of(query)
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{query.__name__} has no option {unknown[0]}; it has {', '.join(defaults) or 'none'}")
+    return {name: _READERS[type(defaults[name])](text) for name, text in texts.items()}

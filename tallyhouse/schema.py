@@ -173,6 +173,11 @@ DIM_CUSTOMERS = TableSpec(
     CUSTOMERS.key,
 )
 DIM_PRODUCTS = TableSpec("dim_products", {"product_id": STRING, "product_category_name": STRING}, PRODUCTS.key)
+DIM_LOCATION = TableSpec(
+    "dim_location",
+    {"zip_code_prefix": STRING, "city": STRING, "state": STRING, "points_cnt": BIGINT, "lat": DOUBLE, "lng": DOUBLE},
+    ("zip_code_prefix",),
+)
 FACT_ORDERS = TableSpec(
     "fact_orders",
     {

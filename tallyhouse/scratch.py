@@ -8,9 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_single_process
 from tallyhouse.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "tallyhouse.run.folder"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         path = tempfile.mkdtemp(prefix="tallyhouse-")
     if context.getCheckpointDir() is None:
@@ -29,9 +31,30 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def given_or_scratch(spark: SparkSession, path: str | None, label: str) -> Folder:
+    """The folder that the caller chose for something to be kept, or else a scratch folder."""
+    return Folder(spark, path) if path else scratch_folder(spark, label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A place in the shared folder that nothing else uses."""
-    return shared_folder(spark).unique_child(label)
+    parent = shared_folder(spark)
+    run_name = spark.conf.get(_RUN_FOLDER_SETTING, None)
+    return (parent / run_name if run_name else parent).unique_child(label)
+
+
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch folders in a new one, which is removed once the block has succeeded.
+
+    DataFrames made inside may read from there, so they must be stored or shown before it ends.
+    """
+    with shared_folder(spark).temporary_child("run") as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, folder.name)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER_SETTING)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

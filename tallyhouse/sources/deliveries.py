@@ -54,6 +54,11 @@ class Deliveries:
         """Only the files that are meant for some load dates."""
         return Deliveries(self.files.where(F.col("ingest_date").isin(list(load_dates))), self.records)
 
+    def among(self, others: DataFrame) -> Deliveries:
+        """Only the files whose ``file_id`` occurs in ``others``."""
+        file_ids = [row.file_id for row in others.select("file_id").distinct().collect()]
+        return Deliveries(self.files.where(F.col("file_id").isin(file_ids)), self.records)
+
     def load_dates(self) -> list[date]:
         """Every date for which some file came, even a stray one, ascending."""
         return sorted(row.ingest_date for row in self.files.select("ingest_date").distinct().collect())
@@ -69,13 +74,13 @@ class Deliveries:
         return [DeliveredFile(file_id, FEED_BY_NAME[feed], day, header) for file_id, feed, day, header in sorted(rows)]
 
     def records_of(self, *files: DeliveredFile) -> DataFrame:
-        """The records of some files."""
+        """The records of some files. The scan skips whatever holds none of them."""
         return self.records.where(F.col("file_id").isin([file.file_id for file in files]))
 
     def feed_records(self, feeds: Sequence[Feed]) -> DataFrame:
         """The records of all files of some feeds, each with its ``feed`` and ``ingest_date``."""
         files = self.feed_files(feeds).select("file_id", "feed", "ingest_date")
-        return lookup_usually_small(self.records, files, "file_id", "inner")
+        return lookup_usually_small(self.records_of(*self.listing(feeds)), files, "file_id", "inner")
 
     @contextmanager
     def separated(self, files: Sequence[DeliveredFile]) -> Iterator[Deliveries]:

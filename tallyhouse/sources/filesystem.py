@@ -24,6 +24,16 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def absolute_path(self) -> str:
+        """The path with its file system and from its root, as a catalog needs it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def unique_child(self, label: str) -> Folder:
         """A subfolder whose name was never used before."""
         return self / f"{label}-{uuid.uuid4().hex}"
@@ -61,10 +71,14 @@ class Folder:
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime()
 
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match a glob pattern."""
+        system, matching = (self / pattern)._resolve()
+        return sorted(entry.getPath().getName() for entry in system.globStatus(matching))
+
     def partition_values(self, column: str) -> list[str]:
         """The sorted values of the ``column=value`` subfolders."""
-        system, pattern = (self / f"{column}=*")._resolve()
-        return sorted(entry.getPath().getName().partition("=")[2] for entry in system.globStatus(pattern))
+        return [name.partition("=")[2] for name in self.children(f"{column}=*")]
 
     def write_note(self, name: str, note: dict[str, Any]) -> None:
         """Store a few facts about the folder's contents."""

@@ -1,4 +1,4 @@
-"""Staged tables read through other systems."""
+"""Staged tables handed to other systems and read back from there."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schema import ORDERS
+from tallyhouse.defaults import LOAD_DATE
+from tallyhouse.ingest.records import typed_rows
+from tallyhouse.schema import ORDERS, REVIEWS
+from tallyhouse.scratch import scratch_folder
+from tallyhouse.sources.csv_folder import read_csv_folder, write_csv_feed
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.staging import Staging
 
@@ -21,3 +25,10 @@ def database_orders_scan(
     database = database or Database.in_process(spark, f"staging_{uuid.uuid4().hex}")
     database.write(Staging(spark, data_dir).table(ORDERS), table)
     return database.read(table, split_by="order_estimated_delivery_date")
+
+
+def reviews_csv_export(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
+    """Export one batch of reviews, line breaks and all, as CSV files and return the rows that those hold."""
+    folder = scratch_folder(spark, "export")
+    write_csv_feed(Staging(spark, data_dir).batch(REVIEWS, load_date), REVIEWS, folder)
+    return typed_rows(read_csv_folder(folder, load_date).feed_records([REVIEWS]), REVIEWS)

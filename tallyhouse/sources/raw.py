@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame, union_all
-from tallyhouse.operators.ordering import place_in_partition
 from tallyhouse.schema import FEEDS, Feed
+from tallyhouse.sources.csv_folder import under_header
 from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.stored_table import SWAP_IN
@@ -64,12 +64,12 @@ class RawLayer:
             F.max(F.array_max(endings)).alias("longest_ending"),
         )
         record_end = _CRLF
-        self._write(file, _under_header(watched, file, record_end), record_end)
+        self._write(file, under_header(watched, file.header_text + record_end), record_end)
         if not seen.get["records_cnt"]:
             self._write(file, self._repeated(file.header_text, 1), record_end)
         elif seen.get["longest_ending"]:
             record_end = seen.get["longest_ending"] + "\n"
-            self._write(file, _under_header(watched, file, record_end), record_end)
+            self._write(file, under_header(watched, file.header_text + record_end), record_end)
 
         batch = RawBatch(file, record_end, seen.get["header_repeats"])
         manifest = {
@@ -148,9 +148,3 @@ def _relative_path(feed: Feed, ingest_date: date) -> str:
 def _header_as_read(file: DeliveredFile) -> str:
     """Spark drops a byte order mark at the start of a file."""
     return file.header_text.removeprefix("\ufeff")
-
-
-def _under_header(records: DataFrame, file: DeliveredFile, record_end: str) -> DataFrame:
-    """Put the header in front of the first record of each task, and so of each part file."""
-    opening = F.when(place_in_partition() == 0, file.header_text + record_end).otherwise("")
-    return records.select(F.concat(opening, "record_text").alias("value"))

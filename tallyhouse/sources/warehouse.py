@@ -16,6 +16,7 @@ from tallyhouse.sources.stored_table import BY_LOAD_DATE, BY_PURCHASE_MONTH, WHO
 
 # Corrections touch recent purchases, and reports ask for periods, so the facts are kept by month.
 _CORE_PARTITIONING = {FACT_ORDERS: BY_PURCHASE_MONTH, FACT_ORDER_ITEMS: BY_PURCHASE_MONTH}
+_COLUMNS_NOTE = "_columns.json"
 
 
 class Warehouse:
@@ -56,6 +57,19 @@ class Warehouse:
         """A stored report."""
         return StoredTable(self.root / "marts" / spec.name, spec).create()
 
+    def publish(self, spec: TableSpec, rows: DataFrame) -> StoredTable:
+        """Replace a mart by ``rows``. Its columns are noted beside it, so that a reader needs no declaration."""
+        table = self.mart_table(spec)
+        table.replace(rows)
+        table.folder.write_note(_COLUMNS_NOTE, dict(spec.columns))
+        return table
+
+    def published(self) -> list[StoredTable]:
+        """The marts that have been published, by name."""
+        marts = self.root / "marts"
+        notes = {name: (marts / name).read_note(_COLUMNS_NOTE) for name in marts.children()}
+        return [self.mart_table(TableSpec(name, columns)) for name, columns in notes.items() if columns]
+
     def import_staging(self, source: Staging, feeds: Sequence[Feed] = STAGED_FEEDS) -> None:
         """Take over the batches that were staged elsewhere."""
         concurrently(self.spark, lambda feed: self.staged_table(feed).replace(source.table(feed)), feeds)

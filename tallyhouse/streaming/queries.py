@@ -1,6 +1,7 @@
-"""The streaming jobs, run over a folder's tables until they have caught up.
+"""The streaming jobs, run over a folder's tables until they have caught up. Each returns its stored table.
 
-Each starts from nothing in the session's shared folder and returns its stored table.
+A job keeps its tables and its progress in ``state_dir``. Called again with the same folder, after a
+stop or when more files have come, it resumes. Without one it starts afresh in the shared folder.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import ORDER_ITEMS, ORDERS, Feed
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import given_or_scratch
 from tallyhouse.sources.deliveries import RECORDS_DDL, RECORDS_TABLE, Deliveries
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.staging import Staging
@@ -18,27 +19,29 @@ from tallyhouse.streaming.orders import count_daily_orders, track_current_orders
 from tallyhouse.streaming.orphans import track_orphan_items
 
 
-def stream_item_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The typed rows of all delivered item records that are not quarantined."""
     records = stream_table(Folder(spark, data_dir) / RECORDS_TABLE, RECORDS_DDL)
     files = Deliveries.from_tables(spark, data_dir).files
-    return ingest_items(records, files, scratch_folder(spark, "item-ingest")).items.read()
+    return ingest_items(records, files, given_or_scratch(spark, state_dir, "item-ingest")).items.read()
 
 
-def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The last known state of every order ever seen."""
-    return track_current_orders(_staged_stream(spark, data_dir, ORDERS), scratch_folder(spark, "current-orders")).read()
+    orders = _staged_stream(spark, data_dir, ORDERS)
+    return track_current_orders(orders, given_or_scratch(spark, state_dir, "current-orders")).read()
 
 
-def stream_daily_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_new_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct orders per purchase day, however many snapshots repeat them."""
-    return count_daily_orders(_staged_stream(spark, data_dir, ORDERS), scratch_folder(spark, "daily-orders")).read()
+    orders = _staged_stream(spark, data_dir, ORDERS)
+    return count_daily_orders(orders, given_or_scratch(spark, state_dir, "daily-orders")).read()
 
 
-def stream_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orphan_items(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Items whose order header is missing or comes only in a later batch."""
     items, orders = _staged_stream(spark, data_dir, ORDER_ITEMS), _staged_stream(spark, data_dir, ORDERS)
-    return track_orphan_items(items, orders, scratch_folder(spark, "orphan-items")).read()
+    return track_orphan_items(items, orders, given_or_scratch(spark, state_dir, "orphan-items")).read()
 
 
 def _staged_stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

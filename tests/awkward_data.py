@@ -48,6 +48,8 @@ _IDS = {
     "review_comment_title": _FREE_TEXTS,
     "review_comment_message": [*_FREE_TEXTS, '"long"\n' * 3000],
     "city": _FREE_TEXTS,
+    "lat": ["-23.5", " -23.50 ", "+48.1", "90", "NaN"],
+    "lng": ["-46.6", "11.6", "-180", "180.5", "0"],
 }
 _BAD_VALUES = {
     schema.INT: ["1.0", "2147483648", '""', " ", "1e3", "\u0661", "\t1", "1 2"],

@@ -11,16 +11,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse import schema
-from tallyhouse.core import dimensions, facts
+from tallyhouse.core import dimensions, facts, locations
 from tallyhouse.core.rebuild import rebuild_core
 from tallyhouse.history import products
 from tallyhouse.history.fact_merge import merge_order_fact
 from tallyhouse.history.versioned import PRODUCT_HISTORY
+from tallyhouse.ingest.landing import land_deliveries
 from tallyhouse.operators.constraints import KeyViolation
+from tallyhouse.quality.consistency import control_totals
 from tallyhouse.quality.integrity import staged_key_report
 from tallyhouse.sources.staging import Staging
 from tests.comparison import sorted_tuples
-from tests.tables import DAY_1, DAY_2, DAY_3, DAY_4, batch, rows, write_tables
+from tests.tables import DAY_1, DAY_2, DAY_3, DAY_4, File, batch, deliveries_of, rows, write_tables
 
 ITEM = "order_id order_item_id price freight_value"
 PAYMENT = "order_id payment_sequential payment_type payment_installments payment_value"
@@ -46,6 +48,30 @@ def test_items_and_payments_do_not_multiply_each_other(spark):
     ]
 
 
+def test_control_totals_expose_a_fact_that_counts_twice(spark):
+    orders = batch(spark, schema.ORDERS, "order_id", ["a"])
+    items = batch(spark, schema.ORDER_ITEMS, ITEM, ("a", 1, 10, None), ("orphan", 1, 99, 9))
+    payments = batch(spark, schema.PAYMENTS, PAYMENT)
+    fact = facts.order_fact(orders, items, payments)
+    assert sorted_tuples(control_totals(fact.union(fact), orders, items, payments)) == [
+        ("freight_sum", 9, 9, 0, True),
+        ("items_cnt", 2, 1, 2, False),
+        ("items_gross", 109, 99, 20, False),
+        ("orders_cnt", 1, 0, 2, False),
+        ("payments_sum", 0, 0, 0, True),
+    ]
+
+
+def test_locations_shrug_off_stray_points_and_come_from_the_last_usable_batch(spark, warehouse, tmp_path):
+    # Made-up records: a repeat, a point on another continent, two invalid points and a cut-off export.
+    points = ["01,1,10,town,ST", "01,1,10,town,ST", "01,2,11,town,ST", "01,80,-170,Town,ST", "01,91,0,x,x", "02,,5,y,y"]
+    contents = {DAY_1: ["09,0,0,,"], DAY_2: points, DAY_3: ["01,1"], DAY_4: []}
+    files = [File("geolocation.csv", day, records) for day, records in contents.items()]
+    land_deliveries(deliveries_of(spark, tmp_path, *files), warehouse.raw, contents)
+    assert sorted_tuples(locations.rebuild_locations(warehouse).read()) == [("01", "town", "ST", 3, 2, 10)]
+    assert sorted_tuples(locations.rebuild_locations(warehouse, DAY_1).read()) == [("09", None, None, 1, 0, 0)]
+
+
 def test_a_sum_that_does_not_fit_fails_and_keeps_the_stored_fact(spark, warehouse, tmp_path, caplog):
     huge = Decimal("9999999999.99")
     tables = write_tables(

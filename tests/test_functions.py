@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import csv_fields, money, times
+from tallyhouse.functions import csv_fields, money, places, times
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.schema import DATE, INT, MONEY, WALL_CLOCK
 from tests.comparison import tuples
@@ -87,3 +87,19 @@ def test_a_ratio_is_rounded_once_and_away_from_zero(spark):
     ratio = money.rounded_ratio(F.col("a"), F.col("b"))
     ratios = small_frame(spark, operands, "a decimal(22,2), b bigint").select(ratio)
     assert tuples(ratios) == [(Decimal(expected),) for *_, expected in cases] + [(None,)]
+
+
+def test_periods_start_on_their_first_day(spark):
+    sunday = small_frame(spark, [(datetime(2025, 11, 2, 23, 59, 59),)], "at timestamp_ntz")
+    starts = sunday.select(*[times.period_of("at", period).cast("string").alias(period) for period in times.PERIODS])
+    assert tuples(starts) == [("2025-11-02", "2025-10-27", "2025-11-01", "2025-10-01", "2025-01-01")]
+    with pytest.raises(ValueError, match="fortnight"):
+        times.period_of("at", "fortnight")
+
+
+def test_distances_follow_the_globe_and_need_both_ends(spark):
+    ends = [((0, 0), (90, 0)), ((0, 179.5), (0, -179.5)), ((12, 34), (-12, -146)), ((5, 5), (5, 5)), ((5, 5), None)]
+    points = [[end and {"lat": end[0], "lng": end[1]} for end in pair] for pair in ends]
+    trips = small_frame(spark, points, "a struct<lat: double, lng: double>, b struct<lat: double, lng: double>")
+    found = [km for (km,) in tuples(trips.select(places.distance_km(F.col("a"), F.col("b"))))]
+    assert found == pytest.approx([10007.5, 111.2, 20015.1, 0, None], abs=0.1)

@@ -18,7 +18,7 @@ from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.raw import RawLayer
 from tests.comparison import sorted_tuples
-from tests.tables import DAY_1, DAY_2, File, deliveries_of
+from tests.tables import DAY_1, DAY_2, DAY_3, File, deliveries_of
 
 HEADER = "\ufeffid,text"
 
@@ -107,6 +107,27 @@ def test_csv_files_are_cut_into_records_across_splits(tiny_splits, tmp_path, lin
     assert found == {REVIEWS: ("id,text", sorted(reviews)), SELLERS: ("header", sellers), ORDERS: ("", [])}
 
 
+def test_a_feed_may_come_in_parts_and_only_their_first_lines_are_headers(spark, tmp_path):
+    packing = spark.newSession()
+    packing.conf.set("spark.sql.files.openCostInBytes", "0")
+    packing.conf.set("spark.sql.files.minPartitionNum", "2")
+    parts = [[f"{no},plain", "header", f'{no},"first\nheader\nlast"'] for no in range(6)]
+    (tmp_path / "reviews.csv").mkdir()
+    for no, records in enumerate(parts):
+        (tmp_path / "reviews.csv" / f"part-{no}").write_text("\n".join(["header", *records]))
+    deliveries = csv_folder.read_csv_folder(Folder(packing, str(tmp_path)), DAY_1)
+    assert texts(deliveries.records) == sorted(text for records in parts for text in records)
+
+
+def test_batches_read_together_keep_their_own_headers_and_endings(spark, warehouse, tmp_path):
+    contents = {DAY_1: ("one", ["two", "one", "one"]), DAY_2: ("two", ["one"]), DAY_3: ("one", ["a\r\nb"])}
+    files = [File("reviews.csv", day, records, header) for day, (header, records) in contents.items()]
+    batches = land_deliveries(deliveries_of(spark, tmp_path, *files), warehouse.raw, contents)
+    assert sorted_tuples(warehouse.raw.records(*batches)) == sorted(
+        ("reviews", file.ingest_date, text) for file in files for text in file.records
+    )
+
+
 def test_a_stray_quote_does_not_swallow_the_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folder, "_MAX_LINES_PER_RECORD", 3)
     lines = ['1,"stray', "2,b", "3,c", "4,d", '5,stray"', '6,"never closed', "7,e"]

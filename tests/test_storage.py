@@ -88,6 +88,23 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert Path(scratch.scratch_folder(session, "rows").path).parent == tmp_path
 
 
+def test_a_tidy_run_removes_its_own_scratch_unless_it_fails(spark):
+    session = spark.newSession()
+    earlier = scratch.materialize(session.range(3))
+    with scratch.tidy_run(session):
+        removed = scratch.scratch_folder(session, "rows")
+        removed.create()
+    with pytest.raises(OSError, match="stopped"), scratch.tidy_run(session):
+        kept = scratch.materialize(session.range(2))
+        raise OSError("stopped")
+    assert (earlier.count(), removed.exists(), kept.count()) == (3, False, 2)
+
+
+def test_a_cluster_cannot_use_an_in_process_database():
+    with pytest.raises(RuntimeError, match="executors cannot see"):
+        Database.in_process(SimpleNamespace(sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]")), "orders")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

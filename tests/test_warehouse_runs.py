@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -10,12 +11,14 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.marts.orders import MONTHLY_ORDERS
-from tallyhouse.plans import bootstrap, end_to_end
+from tallyhouse.plans import bootstrap, end_to_end, publishing
 from tallyhouse.plans.queries import warehouse_bootstrap
 from tallyhouse.registry import named_queries
-from tallyhouse.schema import FACT_ORDERS
+from tallyhouse.schema import FACT_ORDERS, STAGED_FEEDS
+from tallyhouse.sources.staging import Staging
+from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import sorted_tuples
-from tests.tables import DAY_1, DAY_2
+from tests.tables import DAY_1, DAY_2, DAY_3
 
 JANUARY = date(2025, 1, 1)
 
@@ -84,6 +87,44 @@ def test_two_days_of_loading_merging_querying_and_rolling_back(warehouse, tmp_pa
     assert warehouse.core_table(FACT_ORDERS).read().first().order_status == "shipped"
 
 
+def test_marts_models_and_streams_are_kept_in_a_warehouse_given_by_a_relative_path(warehouse, tmp_path, capsys):
+    root = os.path.relpath(warehouse.root.path)
+    commands = [
+        ["run", root, export(tmp_path / "first", "shipped"), "--date", str(DAY_1)],
+        ["stream", root, "stream_current_orders"],
+        ["publish", root],
+        ["load", root, export(tmp_path / "second", "delivered"), "--date", str(DAY_2)],
+        ["stream", root, "stream_current_orders"],
+        ["publish", root, "order_trend", "--set", "period=day"],
+        ["publish", root, "delivery_by_distance"],
+        ["train", root, "buyer_segments"],
+        ["rebuild-core", root, "--with-items"],
+        ["check", root, "--date", str(DAY_2), "--tolerance", "50"],
+    ]
+    assert [cli.main(command) for command in commands] == [0] * len(commands)
+    assert cli.main(["check", root, "--date", str(DAY_2)]) == cli.EXIT_REJECTED
+
+    marts = {table.spec.name: sorted_tuples(table.read()) for table in warehouse.published()}
+    assert marts.keys() == {*publishing.DAILY_REPORTS, "monthly_orders", "delivery_by_distance", "buyer_segments"}
+    assert marts["order_trend"] == [(date(2025, 1, 5), "delivered", 1)]
+    assert len(list(Path(root).glob("models/buyer_segments/*/metrics.json"))) == 1
+    assert len(list(Path(root).glob("streams/stream_current_orders/progress/commits/[0-9]"))) == 2
+
+    capsys.readouterr()
+    joined = "SELECT order_item_id, items_cnt FROM rel_core.fact_order_items NATURAL JOIN rel_marts.top_products"
+    cli.main(["sql", root, joined, "--prefix", "rel_"])
+    assert "|2|3|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_an_export_loads_into_another_warehouse_unchanged(spark, warehouse, awkward_dir, tmp_path):
+    source, copy, files = Staging(spark, awkward_dir), Warehouse(spark, tmp_path / "copy"), str(tmp_path / "files")
+    warehouse.import_staging(source)
+    assert cli.main(["export", warehouse.root.path, files, "--date", str(DAY_3)]) == 0
+    assert cli.main(["load", copy.root.path, files, "--date", str(DAY_3)]) == 0
+    for feed in STAGED_FEEDS:
+        assert sorted_tuples(copy.staged_table(feed).read()) == sorted_tuples(source.batch(feed, DAY_3))
+
+
 def test_a_rejected_feed_sets_the_exit_status_and_can_be_looked_into(warehouse, tmp_path, capsys):
     (tmp_path / "merchants.csv").write_text("header\nonly,two\n")
     delivery = [warehouse.root.path, str(tmp_path), "--date", str(DAY_1), "--file", "sellers=merchants.csv"]
@@ -98,6 +139,14 @@ def test_bad_options_are_refused_before_anything_runs(option):
         cli.main(["land", "warehouse", "source", *option])
 
 
+@pytest.mark.parametrize(
+    "arguments", [["nonsense"], ["raw_land"], ["top_products", "--set", "count=many"], ["--set", "period=day"]]
+)
+def test_only_reports_and_options_that_exist_can_be_published(arguments):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["publish", "warehouse", *arguments])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
