@@ -51,7 +51,7 @@ def bought_together(items: DataFrame) -> DataFrame:
     popularity = baskets.items.select("item", "baskets_cnt")
     counted = lookup(pairs, popularity.toDF("product_a", "orders_a"), "product_a")
     counted = lookup(counted, popularity.toDF("product_b", "orders_b"), "product_b", skew_of=pairs)
-    all_orders = baskets.members.agg(F.count_distinct("basket").cast("double")).scalar()
+    all_orders = baskets.sizes.agg(F.count("*").cast("double")).scalar()
     lift = F.col("orders_both") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counted.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_of
 from tallyhouse.marts.building_blocks import buyer_orders
 from tallyhouse.models.training import Scored, reported
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import for_each_number, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_rows_per_group, with_position
 from tallyhouse.schema import INT, STRING, TableSpec
@@ -98,8 +98,9 @@ def _candidates(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     by_popularity = depths.withColumns({"first_slot": F.lit(1), "last_slot": catalogue_size})
     by_link = lookup(sources, extents, "source", "inner", skew_of=owned.selectExpr("product_id AS source"))
     applicable = materialize(by_link.drop("source").unionByName(by_popularity))
-    head = F.sequence("first_slot", F.least("last_slot", F.col("first_slot") + F.col("depth") - 1))
-    offered = lookup(applicable.select(_BUYER, F.explode(head).alias("slot")), lists, "slot", "inner")
+    last_of_head = F.least("last_slot", F.col("first_slot") + F.col("depth") - 1)
+    heads = for_each_number(applicable, F.col("first_slot"), last_of_head, "slot").select(_BUYER, "slot")
+    offered = lookup(materialize(heads), lists, "slot", "inner")
     return offered.join(owned, [_BUYER, "product_id"], "left_anti").select(
         _BUYER, "product_id", "score", F.isnull("source").alias("by_popularity")
     )

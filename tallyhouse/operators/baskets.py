@@ -8,6 +8,7 @@ Joins in Data Cleaning" (2006).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.scratch import cached, materialize
+from tallyhouse.session import shuffle_tasks
 
 _PAIRS_PER_TASK = 1_000_000
 _WIDE_BASKET = 64
@@ -25,9 +27,10 @@ _STEPS_PER_PLAN = 4
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` has ``basket``, ``item`` and the basket's ``size``; ``items`` has one summary row per item."""
+    """``members`` has ``basket``, ``item`` and the basket's ``size``; the others have a row per basket and per item."""
 
     members: DataFrame
+    sizes: DataFrame
     items: DataFrame
 
     @classmethod
@@ -46,7 +49,7 @@ class Baskets:
             F.max(F.struct("size", "basket")).alias("largest"),
             F.array(*fingerprint).alias("twins"),
         )
-        return cls(members, materialize(items))
+        return cls(members, sizes, materialize(items))
 
     def repeated_pairs(self) -> DataFrame:
         """``item_a`` < ``item_b`` and ``baskets_both`` for the pairs that share at least two baskets.
@@ -54,7 +57,7 @@ class Baskets:
         Of two shared baskets, the smaller is the largest of neither item, so such a pair is always
         met. The only shared basket that can be missed is the smaller of their two largest.
         """
-        lesser = self._lesser_memberships().select("basket", "size", "item", "largest")
+        lesser = materialize(self._lesser_memberships().select("basket", "size", "item", "largest"))
         met = (
             _combined(lesser, lesser.toDF("basket", "size", "other", "other_largest"))
             .where(F.col("item") < F.col("other"))
@@ -81,10 +84,10 @@ class Baskets:
         An item's largest basket counts by its size. What further wide baskets add is worked out once
         for all twins, and only narrow baskets are expanded item by item.
         """
-        lesser = self._lesser_memberships()
+        lesser = materialize(self._lesser_memberships())
         wide = F.col("size") > _WIDE_BASKET
-        met_by_twins = self._met(lesser.where(wide).drop("item").distinct(), ["twins"])
-        met_by_item = self._met(lesser.where(~wide), ["twins", "item"])
+        met_by_twins = _met(_combined(lesser.where(wide).drop("item").distinct(), self._others.where(wide)), ["twins"])
+        met_by_item = _met(lesser.where(~wide).join(self._others.where(~wide), ["basket", "size"]), ["twins", "item"])
         shared = lookup(met_by_twins, self._others, ["basket", "other"], "left_anti")
         own = lookup(met_by_item, self._others, ["basket", "other"], "left_anti")
         own = lookup(own, shared, ["twins", "other"], "left_anti", skew_of=met_by_item)
@@ -129,10 +132,10 @@ class Baskets:
     def _others(self) -> DataFrame:
         return self.members.withColumnRenamed("item", "other")
 
-    def _met(self, memberships: DataFrame, owner: Sequence[str]) -> DataFrame:
-        """Per owner, the ``other`` items in these baskets, next to the owner's largest ``basket``."""
-        met = _combined(memberships, self._others).select(*owner, "other", F.col("largest.basket").alias("basket"))
-        return materialize(met.distinct())
+
+def _met(encounters: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Per owner, the distinct ``other`` items, next to the owner's largest ``basket``."""
+    return materialize(encounters.select(*owner, "other", F.col("largest.basket").alias("basket")).distinct())
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -141,11 +144,27 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _combined(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join memberships by basket, cutting a basket into as many tasks as its size calls for."""
-    pieces = F.least(F.ceil(F.pow("size", 2) / _PAIRS_PER_TASK), "size")
-    cut = left.withColumn("piece", F.pmod(F.xxhash64(*left.columns), pieces))
-    copied = right.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.join(copied, ["basket", "size", "piece"])
+    """Join memberships by basket. Both sides are cut into blocks, and each two blocks meet in one tile.
+
+    The blocks are counted from the rows given here, so a basket that one side lacks is never copied.
+    """
+
+    def blocks(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy("basket").agg(F.ceil(F.count("*") / math.isqrt(_PAIRS_PER_TASK)).alias(axis))
+
+    grids = materialize(blocks(left, "down").join(blocks(right, "across"), "basket"))
+    tile = ["basket", "size", "down", "across"]
+
+    def tiled(rows: DataFrame, cut: str, copied: str) -> DataFrame:
+        return (
+            lookup(rows, grids, "basket", "inner")
+            .withColumn(cut, F.pmod(F.xxhash64(*rows.columns), F.col(cut)))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+            .repartition(shuffle_tasks(rows.sparkSession), *tile)
+        )
+
+    # Spark sizes a join by its inputs. Left to itself, it would broadcast a side or merge the tiles.
+    return tiled(left, "down", "across").join(tiled(right, "across", "down").hint("merge"), tile)
 
 
 @dataclass(frozen=True)
@@ -161,7 +180,6 @@ class _Partitioned:
 def _kept_partitioned(rows: DataFrame, keys: Sequence[str]) -> Iterator[_Partitioned]:
     """Salt, shuffle and sort ``rows`` once, so that repeated joins move only their other side."""
     salting = Salting.detect(rows, keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = salting.spread(rows).repartition(tasks, *keys, *salting.columns)
+    shuffled = salting.spread(rows).repartition(shuffle_tasks(rows.sparkSession), *keys, *salting.columns)
     with cached(shuffled.sortWithinPartitions(*keys, *salting.columns)) as kept:
         yield _Partitioned(kept, salting)

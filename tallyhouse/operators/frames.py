@@ -6,16 +6,38 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import shuffle_tasks
+
+_NUMBERS_PER_STRETCH = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def for_each_number(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for the numbers from ``first`` to ``last``, which must not lie before it.
+
+    A long range is first cut into stretches that go to different tasks. Other rows are not shuffled.
+    """
+    bounded = rows.withColumns({"_first": first, "_last": last})
+    is_long = F.col("_last") - F.col("_first") >= _NUMBERS_PER_STRETCH
+    stretches = (
+        bounded.where(is_long)
+        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_NUMBERS_PER_STRETCH))))
+        .withColumn("_last", F.least("_last", F.col("_first") + _NUMBERS_PER_STRETCH - 1))
+        .repartition(shuffle_tasks(rows.sparkSession), *bounded.columns)
+    )
+    numbers = F.explode(F.sequence("_first", "_last")).alias(name)
+    return bounded.where(~is_long).union(stretches).select(*rows.columns, numbers)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of metadata, such as one row per load date.
 

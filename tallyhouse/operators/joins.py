@@ -10,6 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_tasks
+
 # At most 1 / _MIN_HOT_SHARE keys can be hot. Milder skew is left to adaptive execution.
 _MIN_HOT_SHARE = 0.005
 _MIN_HOT_ROWS = 200
@@ -52,7 +54,7 @@ class Salting:
     @classmethod
     def detect(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the hot keys. One pass over the key columns fills a sketch of fixed size; no rows are shuffled."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows.sparkSession)
         rows_cnt, frequent = (
             rows.select(F.xxhash64(*keys).alias("key_hash"))
             .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {round(1 / _MIN_HOT_SHARE)})"))

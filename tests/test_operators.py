@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import baskets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import KeyViolation, require_key
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.frames import for_each_number, small_frame
 from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.operators.ordering import exact_quantiles, with_position
 from tallyhouse.operators.snapshots import compare_contents
@@ -66,6 +66,14 @@ def test_quantiles_are_exact_for_groups_of_any_size(sharded_spark):
     ]
 
 
+def test_a_long_range_of_numbers_is_listed_whole_by_several_tasks(sharded_spark):
+    ranges = small_frame(sharded_spark, [(7, 7), (0, 9_999), (1, 10_001), (5, 400_000)], "a bigint, b bigint")
+    numbers = for_each_number(ranges, F.col("a"), F.col("b"), "n")
+    found = numbers.groupBy("a", "b").agg(F.min("n"), F.max("n"), F.count("*"), F.count_distinct("n"))
+    assert sorted_tuples(found) == [(a, b, a, b, b - a + 1, b - a + 1) for a, b in sorted_tuples(ranges)]
+    assert max(size for _, size in tuples(numbers.groupBy(F.spark_partition_id()).count())) < 200_000
+
+
 @pytest.mark.parametrize("keys", [[("a", 1), ("a", 1)], [("a", 1), ("b", None)]])
 def test_a_repeated_or_null_key_is_refused(spark, keys):
     with pytest.raises(KeyViolation, match="things"):
@@ -132,3 +140,12 @@ def test_a_giant_basket_is_never_expanded(spark):
     indexed = baskets.Baskets.of(giant.union(small), "b", "i")
     assert indexed.repeated_pairs().count() == 50_000
     assert tuples(indexed.neighbour_counts().groupBy("neighbours_cnt").count()) == [(99_999, 100_000)]
+
+
+def test_a_giant_basket_is_not_copied_for_the_wide_ones_that_overlap_it(sharded_spark):
+    giant = sharded_spark.range(200_000).selectExpr("'giant' AS b", "id AS i")
+    wide = sharded_spark.range(199_950, 200_050).selectExpr("'wide' AS b", "id AS i")
+    indexed = baskets.Baskets.of(giant.union(wide), "b", "i")
+    assert indexed.repeated_pairs().count() == math.comb(50, 2)
+    found = indexed.neighbour_counts().groupBy("neighbours_cnt").count()
+    assert sorted_tuples(found) == [(99, 50), (199_999, 199_950), (200_049, 50)]

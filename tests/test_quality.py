@@ -30,6 +30,8 @@ def staging(spark, tmp_path) -> Staging:
 
 def test_keys_that_are_left_out_and_come_back_mark_their_batch(staging):
     assert sorted_tuples(snapshot_churn(staging)) == [
+        ("stg_order_items", DAY_2, DAY_1, 0, 0, 0, 0, False),
+        ("stg_order_items", DAY_3, DAY_2, 0, 0, 0, 0, False),
         ("stg_order_payments", DAY_3, DAY_1, 0, 0, 0, 0, False),
         ("stg_orders", DAY_2, DAY_1, 0, 0, 10, 9, True),
         ("stg_orders", DAY_3, DAY_2, 9, 1, 0, 0, False),
