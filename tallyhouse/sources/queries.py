@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import LOAD_DATE
 from tallyhouse.ingest.records import typed_rows
 from tallyhouse.schema import ORDERS, REVIEWS
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources.csv_folder import read_csv_folder, write_csv_feed
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.staging import Staging
@@ -20,9 +20,12 @@ def database_orders_scan(
 ) -> DataFrame:
     """Put the staged orders in a new database table and read them back over JDBC, in parallel.
 
-    The default is an in-process database. On a cluster, pass one that all executors can reach.
+    The default is an in-process database, which is dropped once its rows are read. On a cluster, pass
+    one that all executors can reach.
     """
-    database = database or Database.in_process(spark, f"staging_{uuid.uuid4().hex}")
+    if database is None:
+        with Database.in_process(spark) as own_database:
+            return materialize(database_orders_scan(spark, data_dir, own_database, table))
     database.write(Staging(spark, data_dir).table(ORDERS), table)
     return database.read(table, split_by="order_estimated_delivery_date")
 

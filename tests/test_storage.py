@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.schema import ORDERS, SELLERS
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.queries import database_orders_scan
 from tallyhouse.sources.stored_table import WHOLE, StoredTable, by_key_hash
 from tests.comparison import sorted_tuples
-from tests.tables import DAY_1, DAY_2, DAY_3, batch
+from tests.tables import DAY_1, DAY_2, DAY_3, batch, rows, write_tables
 
 
 def sellers(spark, *ids_and_dates):
@@ -101,8 +102,9 @@ def test_a_tidy_run_removes_its_own_scratch_unless_it_fails(spark):
 
 
 def test_a_cluster_cannot_use_an_in_process_database():
-    with pytest.raises(RuntimeError, match="executors cannot see"):
-        Database.in_process(SimpleNamespace(sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]")), "orders")
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]"))
+    with pytest.raises(RuntimeError, match="executors cannot see"), Database.in_process(cluster):
+        pass
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -122,9 +124,28 @@ def test_a_database_round_trip_is_exact_however_the_read_is_split(spark, split_b
         ("\U0001f600", "x" * 40_000, None, None),
         ("", None, datetime(2025, 11, 2, 1, 30), DAY_2),
     )
-    database = Database.in_process(spark, f"round_trip_{split_by}")
-    database.write(orders, "orders")
-    read_back = database.read("orders", split_by)
-    assert read_back.dtypes == orders.dtypes
-    assert sorted_tuples(read_back) == sorted_tuples(orders)
-    assert read_back.where("order_id = 'a'").count() == 1
+    with Database.in_process(spark) as database:
+        database.write(orders, "orders")
+        read_back = database.read("orders", split_by)
+        assert read_back.dtypes == orders.dtypes
+        assert sorted_tuples(read_back) == sorted_tuples(orders)
+        assert read_back.where("order_id = 'a'").count() == 1
+    with pytest.raises(Exception, match="does not exist"):
+        database.read("orders")
+
+
+@pytest.fixture
+def jvm_with_daylight_saving(spark):
+    zones = spark._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield zones
+    zones.setDefault(own_zone)
+
+
+def test_every_hour_of_a_clock_change_survives_the_database(spark, tmp_path, jvm_with_daylight_saving):
+    times = [datetime(2025, *day, hour, 30) for day in ((3, 9), (11, 2)) for hour in range(24)]
+    orders = rows("order_id order_purchase_ts", *[(str(time), time) for time in times], ingest_date=DAY_1)
+    read_back = database_orders_scan(spark, write_tables(tmp_path, orders=orders))
+    assert sorted_tuples(read_back.select("order_purchase_ts")) == [(time,) for time in times]
+    assert jvm_with_daylight_saving.getDefault().getID() == "America/New_York"
