@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +22,17 @@ from tallyhouse.ingest import landing, reports
 from tallyhouse.plans import bootstrap, publishing
 from tallyhouse.plans.daily_load import run_daily_load
 from tallyhouse.plans.end_to_end import run_warehouse
+from tallyhouse.plans.migration import import_database
 from tallyhouse.plans.staging_rebuild import StagingRebuild
 from tallyhouse.quality.churn import TOLERATED_LOSS_PERCENT
 from tallyhouse.quality.gate import objections
+from tallyhouse.quality.volumes import batch_growth
 from tallyhouse.registry import PACKAGES, named_queries, options_of, parse_options
 from tallyhouse.schema import FEED_BY_NAME, STAGED_FEEDS
 from tallyhouse.scratch import tidy_run
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_folder import read_csv_folder, write_csv_feed
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.deliveries import FILES_TABLE, Deliveries
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -95,6 +100,14 @@ def _export(args: Namespace) -> None:
             print(feed.file_name)
 
 
+def _import_database(args: Namespace) -> None:
+    """Replace the staging layer by the tables of a JDBC database and show the batches that came."""
+    warehouse = _warehouse(args)
+    options = json.loads(args.login.read_text()) if args.login else {}
+    import_database(Database(warehouse.spark, args.url, options), warehouse, args.schema)
+    _show(batch_growth(warehouse.staging()), args)
+
+
 def _rebuild_staging(args: Namespace) -> None:
     """Load all RAW batches again. Give the same name to resume a rebuild that was stopped."""
     rebuild = StagingRebuild(_warehouse(args), args.name)
@@ -111,12 +124,13 @@ def _rebuild_core(args: Namespace) -> None:
 
 
 def _merge_core(args: Namespace) -> None:
-    """Merge new batches into the order fact and the stable-key product dimension, and renew the histories."""
+    """Merge new batches into the order fact, the stable-key product dimension and the histories."""
     warehouse = _warehouse(args)
     staging = warehouse.staging()
     merge_product_batches(staging, warehouse)
-    PRODUCT_HISTORY.rebuild(staging, warehouse)
-    SELLER_HISTORY.rebuild(staging, warehouse)
+    for history in (PRODUCT_HISTORY, SELLER_HISTORY):
+        renew = history.rebuild if args.rebuild_history else history.extend
+        renew(staging, warehouse)
     _show(merge_order_fact(staging, warehouse).groupBy("change_type").count(), args)
 
 
@@ -142,7 +156,8 @@ def _stream(args: Namespace) -> None:
     """Let a streaming job catch up with the files that came since its last run."""
     warehouse, (name,) = _warehouse(args), args.names
     data_dir = args.source or warehouse.staging().folder.path
-    _show(named_queries()[name](warehouse.spark, data_dir, state_dir=(warehouse.root / "streams" / name).path), args)
+    options = {"state_dir": (warehouse.root / "streams" / name).path} | args.options
+    _show(named_queries()[name](warehouse.spark, data_dir, **options), args)
 
 
 def _sql(args: Namespace) -> None:
@@ -246,11 +261,16 @@ def _parser() -> ArgumentParser:
         "--tolerance", type=float, default=TOLERATED_LOSS_PERCENT, metavar="PERCENT", help="of lost or orphaned rows"
     )
     add("export", _export, warehouse, dated).add_argument("target", help="folder for the files")
+    database = add("import-database", _import_database, warehouse, shown)
+    database.add_argument("url", help="JDBC URL")
+    database.add_argument("--schema", default="stg", help="where the tables lie; default stg")
+    database.add_argument("--login", type=Path, metavar="FILE", help="JSON with options such as user and password")
     add("rebuild-staging", _rebuild_staging, warehouse, shown).add_argument("name", help="name of this rebuild")
     rebuild = add("rebuild-core", _rebuild_core, warehouse)
     rebuild.add_argument("--as-of", type=landing.parse_load_date, metavar="DATE", help="ignore later batches")
     rebuild.add_argument("--with-items", action="store_true", help="also build the item fact")
-    add("merge-core", _merge_core, warehouse, shown)
+    merge = add("merge-core", _merge_core, warehouse, shown)
+    merge.add_argument("--rebuild-history", action="store_true", help="after a merged batch has been corrected")
     add("run", _run, warehouse, delivery, shown)
     add("publish", _publish, warehouse, _naming(publishing.REPORT_PACKAGES, publishing.DAILY_REPORTS))
     add("train", _train, warehouse, _naming(["models"]), shown)

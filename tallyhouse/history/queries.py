@@ -1,4 +1,4 @@
-"""Changes over time in a folder of staged tables."""
+"""Changes over time in a folder of staged tables. With ``since``, batches before that date are not read."""
 
 from __future__ import annotations
 
@@ -16,15 +16,15 @@ from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_change_feed(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The order snapshots as inserts, updates and deletes."""
-    staging = Staging(spark, data_dir)
+    staging = Staging(spark, data_dir, since=since)
     return orders.change_feed(staging.table(ORDERS), staging.batch_dates(ORDERS))
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_transitions(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """How orders move between statuses from one batch to the next."""
-    staging = Staging(spark, data_dir)
+    staging = Staging(spark, data_dir, since=since)
     return orders.status_transitions(staging.table(ORDERS), staging.batch_dates(ORDERS))
 
 

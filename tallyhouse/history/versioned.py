@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from tallyhouse.operators.snapshots import versions
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.snapshots import continued_versions, versions
 from tallyhouse.schema import BOOLEAN, DATE, INT, PRODUCTS, SELLERS, Feed, TableSpec
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.stored_table import StoredTable
@@ -31,6 +33,16 @@ class VersionedDimension:
         table.replace(versions(staging.table(self.feed), staging.batch_dates(self.feed), self.feed.key))
         return table
 
+    def extend(self, staging: Staging, warehouse: Warehouse) -> StoredTable:
+        """Carry the stored versions on through the batches after their last change, reading no earlier one."""
+        table = warehouse.core_table(self.spec)
+        table.recover()
+        last_change = table.read().agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0]
+        recent = staging.after(last_change) if last_change else staging
+        if dates := recent.batch_dates(self.feed):
+            table.merge(lambda history: continued_versions(history, recent.table(self.feed), dates, self.feed.key))
+        return table
+
 
 PRODUCT_HISTORY = VersionedDimension("dim_product_history", PRODUCTS)
 SELLER_HISTORY = VersionedDimension("dim_seller_history", SELLERS)

@@ -160,11 +160,11 @@ def approx_buyers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.buyer_estimates(table.read())
 
 
-def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """Approximate delivery-time percentiles for every batch and purchase month."""
-    return sketches.delivery_percentiles(Staging(spark, data_dir).table(ORDERS))
+    return sketches.delivery_percentiles(Staging(spark, data_dir, since=since).table(ORDERS))
 
 
-def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_sellers(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The sellers that dominate each item batch, with approximate counts."""
-    return sketches.heavy_sellers(Staging(spark, data_dir).table(ORDER_ITEMS))
+    return sketches.heavy_sellers(Staging(spark, data_dir, since=since).table(ORDER_ITEMS))

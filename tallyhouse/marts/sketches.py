@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SECONDS_PER_HOUR, delivery_seconds, month_of
 from tallyhouse.marts.building_blocks import buyer_orders, with_category
+from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import BIGINT, DATE, STRING, TableSpec
 
@@ -18,8 +19,8 @@ BUYER_SKETCHES = TableSpec(
 
 # 2^14 HyperLogLog registers: at most 16 KB per summary, with a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile is off by at most one 10,000th of its group's rows.
-_QUANTILE_ACCURACY = 10_000
+# A quantile is off by at most a thousandth of its group's rows. Every task ships a summary of about this size.
+_QUANTILE_ACCURACY = 1000
 _PERCENTILES = (50, 90, 99)
 
 
@@ -66,11 +67,10 @@ def heavy_sellers(item_batches: DataFrame, share: float = 0.01) -> DataFrame:
     The frequent-items sketch errs by less than a 20th of ``share``, and the cut lies halfway between
     the two limits.
     """
-    frequent = F.expr(f"approx_top_k(seller_id, {round(2 / share)}, {round(100 / share)})")
+    sold = item_batches.dropna(subset="seller_id").select("ingest_date", "seller_id")
     return (
-        item_batches.dropna(subset="seller_id")
-        .groupBy("ingest_date")
-        .agg(frequent.alias("frequent"), F.count("*").alias("batch_items"))
-        .select("ingest_date", F.inline("frequent").alias("seller_id", "approx_items"), "batch_items")
+        frequent_values(sold, "seller_id", round(2 / share), round(100 / share), by=["ingest_date"])
+        .select("ingest_date", F.inline("frequent"), "rows_cnt")
+        .toDF("ingest_date", "seller_id", "approx_items", "batch_items")
         .where(F.col("approx_items") >= F.col("batch_items") * share * 0.75)
     )

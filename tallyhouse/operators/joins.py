@@ -10,11 +10,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.session import shuffle_tasks
 
 # At most 1 / _MIN_HOT_SHARE keys can be hot. Milder skew is left to adaptive execution.
 _MIN_HOT_SHARE = 0.005
 _MIN_HOT_ROWS = 200
+_TRACKED_KEYS = 3000
 _PIECES_PER_TASK = 8
 _MAX_BROADCAST_ROWS = 200_000
 
@@ -55,11 +57,9 @@ class Salting:
     def detect(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the hot keys. One pass over the key columns fills a sketch of fixed size; no rows are shuffled."""
         tasks = shuffle_tasks(rows.sparkSession)
-        rows_cnt, frequent = (
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {round(1 / _MIN_HOT_SHARE)})"))
-            .first()
-        )
+        hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+        found = frequent_values(hashes, "key_hash", round(1 / _MIN_HOT_SHARE), _TRACKED_KEYS).collect()
+        rows_cnt, frequent = found[0] if found else (0, [])
         limit = max(_MIN_HOT_ROWS, rows_cnt * _MIN_HOT_SHARE, rows_cnt / tasks / 2)
         pieces = {key: math.ceil(_PIECES_PER_TASK * tasks * cnt / rows_cnt) for key, cnt in frequent if cnt >= limit}
         return cls(keys, pieces)

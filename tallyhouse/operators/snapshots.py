@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +63,25 @@ def versions(batches: DataFrame, dates: Sequence[date], key: Sequence[str]) -> D
     )
 
 
+def continued_versions(history: DataFrame, batches: DataFrame, dates: Sequence[date], key: Sequence[str]) -> DataFrame:
+    """A result of ``versions`` carried on through later ``batches``, whose load dates are ``dates``.
+
+    Its current versions stand in for all the batches that it came from.
+    """
+    eve = dates[0] - timedelta(days=1)
+    carried = history.where("is_current").withColumn("ingest_date", F.lit(eve)).select(*batches.columns)
+    so_far = history.groupBy(*key).agg(
+        F.count_if(~F.col("is_current")).alias("_closed"), F.max("valid_from").alias("_last_from")
+    )
+    continued = (
+        versions(carried.union(batches), [eve, *dates], key)
+        .join(so_far, list(key), "left")
+        .withColumn("version_no", (F.col("version_no") + F.coalesce("_closed", F.lit(0))).cast("int"))
+        .withColumn("valid_from", F.coalesce(F.nullif("valid_from", F.lit(eve)), "_last_from"))
+    )
+    return history.where(~F.col("is_current")).union(continued.select(*history.columns))
+
+
 def changed_rows(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key that differs between two snapshots: ``change_type`` and the structs ``old`` and ``new``."""
 

@@ -44,8 +44,8 @@ def publish_reports(warehouse: Warehouse, names: Sequence[str] = DAILY_REPORTS,
 def train_and_publish(warehouse: Warehouse, name: str, **options) -> StoredTable:
     """Train a model, keep it with its metrics as a new version in ``models/<name>``, and publish its output."""
     version = (warehouse.root / "models" / name).unique_child(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    train = named_queries(["models"])[name]
-    predictions = train(warehouse.spark, warehouse.staging().folder.path, model_dir=version.path, **options)
+    train = partial(named_queries(["models"])[name], model_dir=version.path)
+    predictions = train(warehouse.spark, warehouse.staging().folder.path, **options)
     return warehouse.publish(TableSpec(name, dict(predictions.dtypes)), predictions)
 
 

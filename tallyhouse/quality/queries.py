@@ -1,4 +1,4 @@
-"""Checks on a folder of staged tables, and quick looks at them."""
+"""Checks on a folder of staged tables, and quick looks at them. With ``since``, earlier batches are not read."""
 
 from __future__ import annotations
 
@@ -28,19 +28,19 @@ def batch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.freshness(Staging(spark, data_dir))
 
 
-def batch_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_churn(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The keys that each batch of each table inserts, updates and deletes, and whether it looks cut short."""
-    return churn.snapshot_churn(Staging(spark, data_dir))
+    return churn.snapshot_churn(Staging(spark, data_dir, since=since))
 
 
-def staging_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_key_check(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """Whether the key of every batch of every table is filled and unique."""
-    return integrity.staged_key_report(Staging(spark, data_dir))
+    return integrity.staged_key_report(Staging(spark, data_dir, since=since))
 
 
-def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_null_profile(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The nulls of every column in every batch, and how their share moves."""
-    return volumes.null_shares(Staging(spark, data_dir))
+    return volumes.null_shares(Staging(spark, data_dir, since=since))
 
 
 def orphan_items(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
@@ -49,15 +49,15 @@ def orphan_items(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE
     return integrity.count_orphan_items(staging.batch(ORDER_ITEMS, load_date), staging.batch(ORDERS, load_date))
 
 
-def items_with_order_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_order_header(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The items of all batches, each with the order header of its own batch."""
-    staging = Staging(spark, data_dir)
+    staging = Staging(spark, data_dir, since=since)
     return integrity.attach_order_headers(staging.table(ORDER_ITEMS), staging.table(ORDERS))
 
 
-def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def referential_integrity_report(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """Broken references for every link between the tables, batch by batch."""
-    return integrity.link_report(Staging(spark, data_dir))
+    return integrity.link_report(Staging(spark, data_dir, since=since))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,14 @@ Query = Callable[..., DataFrame]
 
 PACKAGES = ("sources", "ingest", "plans", "quality", "core", "history", "marts", "streaming", "models")
 
-# How the text for a query's option is read, by the type of its default. Tuples hold dates.
+# How the text for a query's option is read, by the option's declared type.
 _READERS = {
-    date: date.fromisoformat,
     int: int,
     str: str,
-    tuple: lambda text: tuple(map(date.fromisoformat, text.split(","))),
+    str | None: str,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
 }
 
 
@@ -33,15 +36,16 @@ def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
     }
 
 
-def options_of(query: Query) -> dict[str, object]:
-    """The query's parameters that can be given as text, with their defaults."""
-    parameters = inspect.signature(query).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _READERS}
+def options_of(query: Query) -> dict[str, Callable[[str], object]]:
+    """The query's optional parameters that can be given as text, each with its reader."""
+    kinds = get_type_hints(query)
+    _, _, *optional = inspect.signature(query).parameters
+    return {name: _READERS[kinds[name]] for name in optional if kinds[name] in _READERS}
 
 
 def parse_options(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
     """Keyword arguments for a query from their text."""
-    defaults = options_of(query)
-    if unknown := sorted(texts.keys() - defaults.keys()):
-        raise ValueError(f"{query.__name__} has no option {unknown[0]}; it has {', '.join(defaults) or 'none'}")
-    return {name: _READERS[type(defaults[name])](text) for name, text in texts.items()}
+    readers = options_of(query)
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise ValueError(f"{query.__name__} has no option {unknown[0]}; it has {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in texts.items()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,24 @@ from tallyhouse.sources.filesystem import Folder
 class Staging:
     """The staged tables in a folder, each a Parquet file or folder named like ``stg_orders.parquet``.
 
-    With a ``cutoff``, the tables look as if nothing had been loaded after that date. A table's newest
+    The tables look as if nothing had been loaded after ``cutoff`` or before ``since``. A table's newest
     date is looked up once, so that all steps of a job work on the same batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cutoff: date | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, cutoff: date | None = None, since: date | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, str(path))
         self.cutoff = cutoff
+        self.since = since
         self._newest_dates: dict[Feed, date | None] = {}
 
     def as_of(self, cutoff: date) -> Staging:
         """The same tables without the batches loaded after ``cutoff``."""
-        return Staging(self.spark, self.folder.path, cutoff)
+        return Staging(self.spark, self.folder.path, cutoff, self.since)
+
+    def after(self, day: date) -> Staging:
+        """The same tables with only the batches loaded after ``day``."""
+        return Staging(self.spark, self.folder.path, self.cutoff, day + timedelta(days=1))
 
     def location(self, feed: Feed) -> Folder:
         """Where the feed's table lies."""
@@ -36,6 +41,8 @@ class Staging:
     def table(self, feed: Feed) -> DataFrame:
         """All batches side by side. Most rows appear once in each."""
         rows = self.spark.read.schema(feed.staged.ddl).parquet(self.location(feed).path)
+        if self.since is not None:
+            rows = rows.where(F.col("ingest_date") >= self.since)
         return rows if self.cutoff is None else rows.where(F.col("ingest_date") <= self.cutoff)
 
     def batch(self, feed: Feed, ingest_date: date | None) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhouse.operators.constraints import KeyViolation
 from tallyhouse.quality.consistency import control_totals
 from tallyhouse.quality.integrity import staged_key_report
 from tallyhouse.sources.staging import Staging
-from tests.comparison import sorted_tuples
+from tests.comparison import assert_matches_definition, sorted_tuples
 from tests.tables import DAY_1, DAY_2, DAY_3, DAY_4, File, batch, deliveries_of, rows, write_tables
 
 ITEM = "order_id order_item_id price freight_value"
@@ -187,3 +187,11 @@ def test_an_absence_or_a_change_ends_a_version(catalogue, warehouse):
         ("z", 2, "books", DAY_3, DAY_4),
         ("z", 3, None, DAY_4, None),
     ]
+
+
+def test_a_history_that_is_extended_step_by_step_equals_a_rebuilt_one(spark, awkward_dir, warehouse):
+    staging = Staging(spark, awkward_dir)
+    first, second, *_, last = staging.batch_dates(schema.PRODUCTS)
+    for day in (first, second, last, last):
+        table = PRODUCT_HISTORY.extend(staging.as_of(day), warehouse)
+    assert_matches_definition(table.read(), awkward_dir, "dim_product_history")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.definitions import definition
 from tallyhouse.marts import sketches
 from tallyhouse.marts.orders import export_newest_first
-from tallyhouse.registry import named_queries
+from tallyhouse.registry import named_queries, parse_options
 from tallyhouse.schema import ORDERS
 from tallyhouse.sources.staging import Staging
 from tests.comparison import assert_matches_definition, run_sql, sorted_tuples, tuples
@@ -57,6 +57,13 @@ def test_export_files_in_name_order_give_the_rows_in_order(sharded_spark, sample
         export_newest_first(orders, folder.path)
 
 
+def test_a_change_feed_since_a_date_is_the_end_of_the_whole_feed(spark, sample_dir):
+    query = QUERIES["order_change_feed"]
+    recent = query(spark, sample_dir, **parse_options(query, {"since": str(DAY_1)}))
+    expected = run_sql(sample_dir, f"FROM ({definition('order_change_feed')}) WHERE previous_ingest_date >= '{DAY_1}'")
+    assert sorted_tuples(recent) == sorted_tuples(expected) != []
+
+
 def test_the_preview_shows_five_rows_of_the_newest_batch(spark, awkward_dir):
     newest = tuples(run_sql(awkward_dir, f"SELECT *, ingest_date FROM ({definition('newest_products')})"))
     preview = set(tuples(QUERIES["newest_products_preview"](spark, awkward_dir)))

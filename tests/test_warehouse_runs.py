@@ -15,6 +15,7 @@ from tallyhouse.plans import bootstrap, end_to_end, publishing
 from tallyhouse.plans.queries import warehouse_bootstrap
 from tallyhouse.registry import named_queries
 from tallyhouse.schema import FACT_ORDERS, STAGED_FEEDS
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import sorted_tuples
@@ -125,6 +126,16 @@ def test_an_export_loads_into_another_warehouse_unchanged(spark, warehouse, awkw
         assert sorted_tuples(copy.staged_table(feed).read()) == sorted_tuples(source.batch(feed, DAY_3))
 
 
+def test_a_staging_layer_is_taken_over_from_a_database(spark, warehouse, awkward_dir):
+    source = Staging(spark, awkward_dir)
+    with Database.in_process(spark) as database:
+        for name, feed in bootstrap.STAGED_TABLES.items():
+            database.write(source.table(feed), f"stg.{name}")
+        assert cli.main(["import-database", warehouse.root.path, database.url]) == 0
+    for feed in STAGED_FEEDS:
+        assert sorted_tuples(warehouse.staged_table(feed).read()) == sorted_tuples(source.table(feed))
+
+
 def test_a_rejected_feed_sets_the_exit_status_and_can_be_looked_into(warehouse, tmp_path, capsys):
     (tmp_path / "merchants.csv").write_text("header\nonly,two\n")
     delivery = [warehouse.root.path, str(tmp_path), "--date", str(DAY_1), "--file", "sellers=merchants.csv"]
