@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marts.building_blocks import sales_by
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_rows, top_rows_per_group, with_position
 from tallyhouse.schema import MONEY_TOTAL
-from tallyhouse.scratch import materialize
 
 # The shares of all revenue up to which products are in class A and in class B.
 CLASS_A_SHARE = Decimal("0.80")
@@ -47,20 +45,17 @@ def abc_classes(items: DataFrame) -> DataFrame:
 def bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that share at least two orders. A lift above 1 means more often than by chance."""
     baskets = Baskets.of(items, "order_id", "product_id")
-    pairs = materialize(baskets.repeated_pairs().toDF("product_a", "product_b", "orders_both"))
-    popularity = baskets.items.select("item", "baskets_cnt")
-    counted = lookup(pairs, popularity.toDF("product_a", "orders_a"), "product_a")
-    counted = lookup(counted, popularity.toDF("product_b", "orders_b"), "product_b", skew_of=pairs)
+    pairs = baskets.repeated_pairs().toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
     all_orders = baskets.sizes.agg(F.count("*").cast("double")).scalar()
     lift = F.col("orders_both") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return counted.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+    return pairs.withColumn("lift", lift)
 
 
 def copurchase_centrality(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product that was bought with another: its number of such neighbours and its weighted PageRank."""
     baskets = Baskets.of(items, "order_id", "product_id")
-    ranked = baskets.neighbour_counts().join(baskets.page_rank(iterations, damping), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    ranked = baskets.neighbour_counts().join(baskets.page_rank(iterations, damping), "name")
+    return ranked.withColumnRenamed("name", "product_id")
 
 
 def _product_sales(items: DataFrame) -> DataFrame:

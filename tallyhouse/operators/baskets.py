@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Salting, lookup
@@ -23,114 +23,126 @@ from tallyhouse.session import shuffle_tasks
 _PAIRS_PER_TASK = 1_000_000
 _WIDE_BASKET = 64
 _STEPS_PER_PLAN = 4
+# Twins are items that lie in exactly the same wide baskets, as told by a 128-bit fingerprint.
+_TWINS = ["twins_1", "twins_2"]
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` has ``basket``, ``item`` and the basket's ``size``; the others have a row per basket and per item."""
+    """An index of baskets and their distinct items. Both go by numbers, so that little is shuffled.
+
+    ``sizes`` has a row per basket. ``items`` has each ``item`` with its ``name`` and a summary of its
+    baskets. ``members`` has a row per ``basket`` and ``item``, with the basket's ``size`` and that summary.
+    """
 
-    members: DataFrame
     sizes: DataFrame
     items: DataFrame
+    members: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
-        """Index the distinct, non-null items of each basket. Baskets are renumbered, so that less is shuffled."""
-        listed = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
+        """Index the rows by two of their columns, leaving out nulls and repeats."""
+        listed = rows.select(F.col(basket).alias("label"), F.col(item).alias("name")).dropna()
         distinct = listed.distinct()
-        sizes = _numbered(distinct.groupBy("basket").agg(F.count("*").alias("size")))
-        sized = lookup(distinct, sizes, "basket", "inner", skew_of=listed)
-        members = materialize(sized.select(F.col("number").alias("basket"), "item", "size"))
-        # Twins are items that lie in exactly the same wide baskets, as told by a 128-bit fingerprint.
-        wide = F.col("size") > _WIDE_BASKET
-        fingerprint = [F.bit_xor(F.when(wide, F.xxhash64(F.lit(seed), "basket")).otherwise(0)) for seed in (1, 2)]
-        items = members.groupBy("item").agg(
+        sizes = _numbered(distinct.groupBy("label").agg(F.count("*").alias("size")), "basket")
+        sized = materialize(lookup(distinct, sizes, "label", "inner", skew_of=listed).drop("label"))
+        fingerprint = [
+            F.bit_xor(F.when(_is_wide(), F.xxhash64(F.lit(half), "basket")).otherwise(0)).alias(half) for half in _TWINS
+        ]
+        summaries = sized.groupBy("name").agg(
             F.count("*").alias("baskets_cnt"),
+            F.count_if(F.col("size") > 1).alias("shared_baskets_cnt"),
+            F.sum(F.col("size") - 1).alias("weight"),
             F.max(F.struct("size", "basket")).alias("largest"),
-            F.array(*fingerprint).alias("twins"),
+            *fingerprint,
         )
-        return cls(members, sizes, materialize(items))
+        items = _numbered(summaries, "item")
+        return cls(sizes, items, materialize(lookup(sized, items, "name", "inner").drop("name")))
 
     def repeated_pairs(self) -> DataFrame:
-        """``item_a`` < ``item_b`` and ``baskets_both`` for the pairs that share at least two baskets.
+        """The names ``item_a`` < ``item_b`` that share at least two baskets, and the baskets with both and with each.
 
         Of two shared baskets, the smaller is the largest of neither item, so such a pair is always
         met. The only shared basket that can be missed is the smaller of their two largest.
         """
-        lesser = materialize(self._lesser_memberships().select("basket", "size", "item", "largest"))
+        lesser = self._lesser_memberships().select("basket", "size", "item", "largest")
         met = (
             _combined(lesser, lesser.toDF("basket", "size", "other", "other_largest"))
             .where(F.col("item") < F.col("other"))
             .groupBy("item", "other", "largest", "other_largest")
             .count()
         )
-        unchecked = met.select(
-            F.col("item").alias("item_a"),
-            F.col("other").alias("item_b"),
-            "count",
-            F.least("largest", "other_largest")["basket"].alias("basket"),
-            F.when(F.col("largest") < F.col("other_largest"), F.col("other")).otherwise(F.col("item")).alias("item"),
+        to_look_for = F.when(F.col("largest") < F.col("other_largest"), F.col("other")).otherwise(F.col("item"))
+        unchecked = materialize(
+            met.select(
+                F.col("item").alias("a"),
+                F.col("other").alias("b"),
+                "count",
+                F.least("largest", "other_largest")["basket"].alias("basket"),
+                to_look_for.alias("item"),
+            )
         )
-        baskets_both = F.col("count") + F.col("size").isNotNull().cast("int")
-        return (
-            lookup(materialize(unchecked), self.members, ["basket", "item"])
-            .select("item_a", "item_b", baskets_both.alias("baskets_both"))
+        pairs = (
+            lookup(unchecked, self.members.select("basket", "item", "size"), ["basket", "item"])
+            .select("a", "b", (F.col("count") + F.col("size").isNotNull().cast("int")).alias("baskets_both"))
             .where(F.col("baskets_both") >= 2)
         )
+        for end in ("a", "b"):
+            described = self.items.select(F.col("item").alias(end), F.struct("name", "baskets_cnt").alias(f"end_{end}"))
+            pairs = lookup(pairs, described, end, "inner", skew_of=unchecked)
+        first, second = F.least("end_a", "end_b"), F.greatest("end_a", "end_b")
+        ordered = pairs.select(first["name"], second["name"], "baskets_both", first.baskets_cnt, second.baskets_cnt)
+        return ordered.toDF("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
 
     def neighbour_counts(self) -> DataFrame:
-        """``item`` and ``neighbours_cnt``, the number of other items with which it shares a basket.
+        """Each item's ``name`` and ``neighbours_cnt``, the number of other items with which it shares a basket.
 
         An item's largest basket counts by its size. What further wide baskets add is worked out once
         for all twins, and only narrow baskets are expanded item by item.
         """
-        lesser = materialize(self._lesser_memberships())
-        wide = F.col("size") > _WIDE_BASKET
-        met_by_twins = _met(_combined(lesser.where(wide).drop("item").distinct(), self._others.where(wide)), ["twins"])
-        met_by_item = _met(lesser.where(~wide).join(self._others.where(~wide), ["basket", "size"]), ["twins", "item"])
-        shared = lookup(met_by_twins, self._others, ["basket", "other"], "left_anti")
-        own = lookup(met_by_item, self._others, ["basket", "other"], "left_anti")
-        own = lookup(own, shared, ["twins", "other"], "left_anti", skew_of=met_by_item)
+        lesser, wide = self._lesser_memberships().select("basket", "size", "item", "largest", *_TWINS), _is_wide()
+        others = self.members.select("basket", "size", F.col("item").alias("other"))
+        met_by_twins = _met(_combined(lesser.where(wide).drop("item").distinct(), others.where(wide)), _TWINS)
+        met_by_item = _met(lesser.where(~wide).join(others.where(~wide), ["basket", "size"]), [*_TWINS, "item"])
+        shared = lookup(met_by_twins, others, ["basket", "other"], "left_anti")
+        own = lookup(met_by_item, others, ["basket", "other"], "left_anti")
+        own = lookup(own, shared, [*_TWINS, "other"], "left_anti", skew_of=met_by_item)
         counted = self.items.join(own.groupBy("item").agg(F.count("*").alias("own_cnt")), "item", "left")
-        shared_counts = shared.groupBy("twins").agg(F.count("*").alias("shared_cnt"))
-        counted = lookup(counted, shared_counts, "twins", skew_of=self.items).fillna(0, ["own_cnt", "shared_cnt"])
+        shared_counts = shared.groupBy(*_TWINS).agg(F.count("*").alias("shared_cnt"))
+        counted = lookup(counted, shared_counts, _TWINS, skew_of=self.items).fillna(0, ["own_cnt", "shared_cnt"])
         neighbours_cnt = F.col("largest.size") - 1 + F.col("own_cnt") + F.col("shared_cnt")
-        return counted.select("item", neighbours_cnt.alias("neighbours_cnt"))
+        return counted.select("name", neighbours_cnt.alias("neighbours_cnt"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
-        """``item`` and ``score``: PageRank among items with a neighbour, each link weighted by its shared baskets.
+        """``name`` and ``score``: PageRank among items with a neighbour, each link weighted by its shared baskets.
 
         The links are never built. Items pay into their baskets and each basket pays its total back to
         all its members. A private basket per item takes off again what the item paid in itself.
         """
-        members = self.members.where(F.col("size") > 1)
-        link_weight = F.sum(F.col("size") - 1).alias("weight")
-        linked = _numbered(members.groupBy("item").agg(F.count("*").alias("cnt"), link_weight))
+        linked = self.items.where(F.col("weight") > 0)
         items_cnt = max(linked.count(), 1)
-        weighted = lookup(members, linked, "item", "inner")
-        shared = weighted.selectExpr("number", "weight", "basket", "1 AS payout")
-        private = linked.selectExpr("number", "weight", "-1 - number AS basket", "-cnt AS payout")
-        flows = materialize(shared.unionByName(private))
+        shared = self.members.where(F.col("size") > 1).selectExpr("item", "weight", "basket", "1 AS payout")
+        private = linked.selectExpr("item", "weight", "-1 - item AS basket", "-shared_baskets_cnt AS payout")
+        flows = shared.unionByName(private)
 
-        scores = linked.select("number", F.lit(1 / items_cnt).alias("score"))
+        scores = linked.select("item", F.lit(1 / items_cnt).alias("score"))
         paid_in = F.sum(F.col("score") / F.col("weight")).alias("pot")
         paid_out = ((1 - damping) / items_cnt + damping * F.sum(F.col("pot") * F.col("payout"))).alias("score")
-        with _kept_partitioned(flows, ["number"]) as by_item, _kept_partitioned(flows, ["basket"]) as by_basket:
+        with _kept_partitioned(flows, ["item"]) as by_item, _kept_partitioned(flows, ["basket"]) as by_basket:
             for step in range(1, iterations + 1):
                 pots = by_item.join(scores).groupBy("basket").agg(paid_in)
-                scores = by_basket.join(pots).groupBy("number").agg(paid_out)
+                scores = by_basket.join(pots).groupBy("item").agg(paid_out)
                 if step % _STEPS_PER_PLAN == 0 or step == iterations:
                     scores = materialize(scores)
-        return linked.join(scores, "number").select("item", "score")
+        return linked.join(scores, "item").select("name", "score")
 
     def _lesser_memberships(self) -> DataFrame:
         """Each item's memberships apart from that of its largest basket."""
-        described = lookup(self.members, self.items.drop("baskets_cnt"), "item", "inner")
-        return described.where((F.col("size") > 1) & (F.col("basket") != F.col("largest.basket")))
+        return self.members.where((F.col("size") > 1) & (F.col("basket") != F.col("largest.basket")))
+
 
-    @property
-    def _others(self) -> DataFrame:
-        return self.members.withColumnRenamed("item", "other")
+def _is_wide() -> Column:
+    return F.col("size") > _WIDE_BASKET
 
 
 def _met(encounters: DataFrame, owner: Sequence[str]) -> DataFrame:
@@ -138,9 +150,9 @@ def _met(encounters: DataFrame, owner: Sequence[str]) -> DataFrame:
     return materialize(encounters.select(*owner, "other", F.col("largest.basket").alias("basket")).distinct())
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add a distinct ``number``. It is written down at once, so that no retry can change it."""
-    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own. It is written down at once, so that no retry can change it."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _combined(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def test_repeated_pairs_equal_those_of_full_expansion(shopping, monkeypatch):
     monkeypatch.setattr(baskets, "_PAIRS_PER_TASK", 1000)
     indexed, weights = shopping
     expected = sorted((a, b, shared) for (a, b), shared in weights.items() if a < b and shared > 1)
-    assert sorted_tuples(indexed.repeated_pairs()) == expected
+    assert sorted_tuples(indexed.repeated_pairs().select("item_a", "item_b", "baskets_both")) == expected
 
 
 def test_neighbour_counts_equal_those_of_full_expansion(shopping):
