@@ -18,7 +18,7 @@ from tallyhouse.core.rebuild import rebuild_core
 from tallyhouse.history.fact_merge import merge_order_fact
 from tallyhouse.history.products import merge_product_batches
 from tallyhouse.history.versioned import PRODUCT_HISTORY, SELLER_HISTORY
-from tallyhouse.ingest import landing, reports
+from tallyhouse.ingest import landing, loading, reports
 from tallyhouse.plans import bootstrap, publishing
 from tallyhouse.plans.daily_load import run_daily_load
 from tallyhouse.plans.end_to_end import run_warehouse
@@ -76,6 +76,11 @@ def _load(args: Namespace) -> int:
     return 0 if report.where(F.col("outcome") == "rejected").isEmpty() else EXIT_REJECTED
 
 
+def _journal(args: Namespace) -> None:
+    """Show which files were loaded or rejected, the most recent first."""
+    _show(loading.load_journal(_warehouse(args)).orderBy(F.desc("finished_at")), args)
+
+
 def _quarantine(args: Namespace) -> None:
     """Store and show the records that make a date's files unsound."""
     warehouse = _warehouse(args)
@@ -256,6 +261,7 @@ def _parser() -> ArgumentParser:
     add("land", _land, warehouse, delivery)
     add("inventory", _inventory, warehouse, shown)
     add("load", _load, warehouse, delivery, shown)
+    add("journal", _journal, warehouse, shown)
     add("quarantine", _quarantine, warehouse, delivery, shown)
     add("check", _check, warehouse, dated).add_argument(
         "--tolerance", type=float, default=TOLERATED_LOSS_PERCENT, metavar="PERCENT", help="of lost or orphaned rows"

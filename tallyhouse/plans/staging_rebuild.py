@@ -65,9 +65,9 @@ class StagingRebuild:
         batches = [batch for batch in todo if batch.file.feed is feed]
         for start in range(0, len(batches), _BATCHES_PER_STEP):
             for verdict in load_batches(self.warehouse, feed, batches[start : start + _BATCHES_PER_STEP]):
-                outcome = "loaded" if verdict.sound else "rejected"
-                entry = {"file_id": verdict.file.file_id, "outcome": outcome, "records_cnt": verdict.records_cnt}
-                self._ledger.write_note(_entry_name(verdict.file), entry)
+                file = verdict.file
+                entry = {"file_id": file.file_id, "outcome": verdict.outcome, "records_cnt": verdict.records_cnt}
+                self._ledger.write_note(_entry_name(file), entry)
 
     def _entry(self, batch: RawBatch) -> dict | None:
         entry = self._ledger.read_note(_entry_name(batch.file))

@@ -49,6 +49,7 @@ def read_csv_folder(folder: Folder, load_date: date, file_names: Mapping[str, st
     return Deliveries(
         small_frame(spark, [listed for listed, _ in found], FILES_DDL),
         union_all([small_frame(spark, [], RECORDS_DDL), *[records for _, records in found]]),
+        mingled=False,
     )
 
 
@@ -94,7 +95,7 @@ def _lines(file: Folder) -> DataFrame:
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """Lines with an odd number of quotes take turns in opening and closing a multi-line record."""
-    toggles = F.regexp_count("value", F.lit('"')) % 2 == 1
+    toggles = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
     if lines.where(toggles).isEmpty():
         return lines
     numbered = with_position(lines, _LINE_ORDER, "line_no")

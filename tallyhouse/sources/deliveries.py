@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_usually_small
 from tallyhouse.schema import FEED_BY_NAME, FEEDS, Feed
 from tallyhouse.scratch import shared_folder
+from tallyhouse.sources.filesystem import Folder
 
 FILES_TABLE = "feed_files.parquet"
 FILES_DDL = "file_id bigint, file_name string, ingest_date date, received_at timestamp_ntz, header_text string"
@@ -32,10 +33,14 @@ class DeliveredFile:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """``files`` has a row per delivered file and ``records`` a row per CSV record after its header."""
+    """``files`` has a row per delivered file and ``records`` a row per CSV record after its header.
+
+    ``mingled`` is false if one file's records can be read without passing over those of the others.
+    """
 
     files: DataFrame
     records: DataFrame
+    mingled: bool = True
 
     @classmethod
     def from_tables(cls, spark: SparkSession, path: str) -> Deliveries:
@@ -43,6 +48,7 @@ class Deliveries:
         return cls(
             spark.read.schema(FILES_DDL).parquet(f"{path}/{FILES_TABLE}"),
             spark.read.schema(RECORDS_DDL).parquet(f"{path}/{RECORDS_TABLE}"),
+            mingled=not Folder(spark, f"{path}/{RECORDS_TABLE}").partition_values("file_id"),
         )
 
     @property
@@ -52,12 +58,12 @@ class Deliveries:
 
     def for_dates(self, load_dates: Collection[date]) -> Deliveries:
         """Only the files that are meant for some load dates."""
-        return Deliveries(self.files.where(F.col("ingest_date").isin(list(load_dates))), self.records)
+        return replace(self, files=self.files.where(F.col("ingest_date").isin(list(load_dates))))
 
     def among(self, others: DataFrame) -> Deliveries:
         """Only the files whose ``file_id`` occurs in ``others``."""
         file_ids = [row.file_id for row in others.select("file_id").distinct().collect()]
-        return Deliveries(self.files.where(F.col("file_id").isin(file_ids)), self.records)
+        return replace(self, files=self.files.where(F.col("file_id").isin(file_ids)))
 
     def load_dates(self) -> list[date]:
         """Every date for which some file came, even a stray one, ascending."""
@@ -86,11 +92,11 @@ class Deliveries:
     def separated(self, files: Sequence[DeliveredFile]) -> Iterator[Deliveries]:
         """These deliveries with the records of ``files`` sorted out into a folder each.
 
-        Records come in no order, so without this one pass every file would cost a scan of them all.
+        Where records are mingled, every file would otherwise cost a scan of them all.
         """
-        if len(files) <= 2:
+        if not self.mingled or len(files) <= 2:
             yield self
             return
         with shared_folder(self.spark).temporary_child("records") as folder:
             self.records_of(*files).write.partitionBy("file_id").mode("append").parquet(folder.path)
-            yield Deliveries(self.files, self.spark.read.schema(RECORDS_DDL).parquet(folder.path))
+            yield Deliveries(self.files, self.spark.read.schema(RECORDS_DDL).parquet(folder.path), mingled=False)

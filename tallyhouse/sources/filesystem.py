@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -80,6 +80,17 @@ class Folder:
         """The sorted values of the ``column=value`` subfolders."""
         return [name.partition("=")[2] for name in self.children(f"{column}=*")]
 
+    def read_parquet(self, ddl: str, column: str, wanted: Callable[[str], bool]) -> DataFrame:
+        """The table at this path. If it is partitioned by ``column``, only the ``wanted`` subfolders are read.
+
+        A filter would skip the others too, but only after Spark had listed every file in them.
+        """
+        reader, values = self.spark.read.schema(ddl), self.partition_values(column)
+        if all(map(wanted, values)):
+            return reader.parquet(self.path)
+        paths = [(self / f"{column}={value}").path for value in values if wanted(value)]
+        return reader.option("basePath", self.path).parquet(*paths)
+
     def write_note(self, name: str, note: dict[str, Any]) -> None:
         """Store a few facts about the folder's contents."""
         system, path = (self / name)._resolve()

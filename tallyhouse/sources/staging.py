@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +40,12 @@ class Staging:
 
     def table(self, feed: Feed) -> DataFrame:
         """All batches side by side. Most rows appear once in each."""
-        rows = self.spark.read.schema(feed.staged.ddl).parquet(self.location(feed).path)
-        if self.since is not None:
-            rows = rows.where(F.col("ingest_date") >= self.since)
-        return rows if self.cutoff is None else rows.where(F.col("ingest_date") <= self.cutoff)
+        return self._read(feed, self._is_visible)
 
     def batch(self, feed: Feed, ingest_date: date | None) -> DataFrame:
         """The rows of one load date; none if the table lacks it."""
-        return self.table(feed).where(F.col("ingest_date") == F.lit(ingest_date).cast(DATE))
+        rows = self._read(feed, lambda day: day == ingest_date)
+        return rows.where(F.col("ingest_date") == F.lit(ingest_date).cast(DATE))
 
     def newest(self, feed: Feed) -> DataFrame:
         """The table's own last batch."""
@@ -72,4 +70,16 @@ class Staging:
         folders = self.location(feed).partition_values("ingest_date")
         if not folders:
             return reversed(self.batch_dates(feed))
-        return (day for day in map(date.fromisoformat, reversed(folders)) if not self.batch(feed, day).isEmpty())
+        visible = filter(self._is_visible, map(date.fromisoformat, reversed(folders)))
+        return (day for day in visible if not self.batch(feed, day).isEmpty())
+
+    def _is_visible(self, day: date) -> bool:
+        return (self.since or day) <= day <= (self.cutoff or day)
+
+    def _read(self, feed: Feed, wanted: Callable[[date], bool]) -> DataFrame:
+        rows = self.location(feed).read_parquet(
+            feed.staged.ddl, "ingest_date", lambda value: wanted(date.fromisoformat(value))
+        )
+        if self.since is not None:
+            rows = rows.where(F.col("ingest_date") >= self.since)
+        return rows if self.cutoff is None else rows.where(F.col("ingest_date") <= self.cutoff)

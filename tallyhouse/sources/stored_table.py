@@ -69,9 +69,10 @@ class StoredTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows of all partitions or of the given ones."""
-        rows = self.folder.spark.read.schema(self._on_disk.ddl).parquet(self.folder.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).cast(STRING).isin([str(value) for value in partitions]))
+        chosen = None if partitions is None else set(map(str, partitions))
+        rows = self.folder.read_parquet(
+            self._on_disk.ddl, self.partitioning.column, lambda value: chosen is None or value in chosen
+        )
         return rows.select(*self.spec.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -47,6 +47,13 @@ def test_a_batch_ends_as_its_last_sound_file(spark, warehouse, tmp_path, caplog)
             ("a", 1, "", None, Decimal("1.01"), DAY_1),
             ("a", 2, None, 3, None, DAY_1),
         ]
+    journal = loading.load_journal(warehouse).select("file_id", "outcome", "records_cnt", "faults.malformed")
+    assert sorted_tuples(journal.where("finished_at <= now()")) == [
+        (1, "loaded", 1, None),
+        (2, "loaded", 2, None),
+        (3, "rejected", 8, 2),
+        (4, "rejected", 1, 1),
+    ]
     assert "{'malformed': 2, 'bad_value': 2, 'null_key': 1, 'duplicate_key': 2}" in caplog.text
 
 

@@ -40,6 +40,15 @@ def test_replacing_a_batch_leaves_the_others_and_an_empty_one_clears_it(spark, w
     assert warehouse.staging().batch_dates(SELLERS) == [DAY_1, DAY_2]
 
 
+def test_the_files_of_other_batches_are_not_even_listed(spark, warehouse):
+    table, staging = warehouse.staged_table(SELLERS), warehouse.staging()
+    table.replace(sellers(spark, ("a", DAY_1), ("b", DAY_2), ("c", DAY_3)))
+    between = staging.after(DAY_1).as_of(DAY_2)
+    for second in (table.read([DAY_2]), staging.batch(SELLERS, DAY_2), between.table(SELLERS)):
+        assert [Path(file).parent.name for file in second.inputFiles()] == [f"ingest_date={DAY_2}"]
+    assert staging.as_of(DAY_1).batch(SELLERS, DAY_2).isEmpty()
+
+
 @pytest.mark.parametrize("partitioning", [WHOLE, by_key_hash("seller_id", 4)])
 def test_a_full_replacement_leaves_nothing_old_but_a_failed_one_changes_nothing(spark, folder, partitioning):
     table = StoredTable(folder, SELLERS.staged, partitioning).create()
