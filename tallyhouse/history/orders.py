@@ -11,34 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.constants import constant_array
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.snapshots import with_adjacent_batches
-from tallyhouse.schema import DATE, ORDERS, STRING
-
-
-def change_feed(orders: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The inserts, updates and deletes that lead from each batch to the next.
-
-    A row can give two changes: how it came to be in its batch, and its removal from the next.
-    """
-    previous = F.col("previous")
-    differing = F.concat_ws(",", *[F.when(~previous[name].eqNullSafe(F.col(name)), name) for name in ORDERS.attributes])
-    arrival = F.struct(
-        "ingest_date",
-        "previous_ingest_date",
-        F.when(previous.isNull(), "insert").when(F.col("changed_columns") != "", "update").alias("change_type"),
-        "changed_columns",
-    )
-    removal = F.struct(
-        F.col("next_ingest_date").alias("ingest_date"),
-        F.col("ingest_date").alias("previous_ingest_date"),
-        F.when(~F.col("in_next"), "delete").alias("change_type"),
-        F.lit(None).cast(STRING).alias("changed_columns"),
-    )
-    return (
-        with_adjacent_batches(orders, dates, ORDERS.key)
-        .withColumn("changed_columns", F.when(previous.isNotNull(), differing))
-        .select(F.inline(F.array(arrival, removal)), *ORDERS.columns)
-        .dropna(subset=["ingest_date", "previous_ingest_date", "change_type"])
-    )
+from tallyhouse.schema import DATE, ORDERS
 
 
 def status_transitions(orders: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.defaults import RESTATEMENT_DATE
 from tallyhouse.history import orders, products, versioned
 from tallyhouse.history.fact_merge import merge_order_fact
 from tallyhouse.marts.revenue import monthly_revenue, restated
+from tallyhouse.operators.snapshots import change_feed
 from tallyhouse.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
@@ -19,7 +20,13 @@ from tallyhouse.sources.warehouse import Warehouse
 def order_change_feed(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The order snapshots as inserts, updates and deletes."""
     staging = Staging(spark, data_dir, since=since)
-    return orders.change_feed(staging.table(ORDERS), staging.batch_dates(ORDERS))
+    return change_feed(staging.table(ORDERS), staging.batch_dates(ORDERS), ORDERS.key)
+
+
+def item_change_feed(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The item snapshots as inserts, updates and deletes, which shows the corrections behind restated revenue."""
+    staging = Staging(spark, data_dir, since=since)
+    return change_feed(staging.table(ORDER_ITEMS), staging.batch_dates(ORDER_ITEMS), ORDER_ITEMS.key)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:

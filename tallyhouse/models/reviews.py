@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
@@ -55,7 +57,7 @@ def predict_dissatisfaction(reviews: DataFrame, scoring_start: date, folder: Fol
 
 
 def complaint_topics(reviews: DataFrame, folder: Folder, topics: int = 5) -> Scored:
-    """Give each low-scoring review with text its main ``topic``, that topic's share of it and its leading words.
+    """Give each low-scoring review with text its main ``topic``, that topic's share of it and its telling words.
 
     Topics are found by latent Dirichlet allocation over the words that set complaints apart from
     other reviews, which takes the place of a stop list. A review without such words gets nulls.
@@ -69,8 +71,7 @@ def complaint_topics(reviews: DataFrame, folder: Folder, topics: int = 5) -> Sco
             k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False, seed=1
         )
         model = fit_and_store([counter, allocation], complaints, folder)
-        described = sorted(model.stages[-1].describeTopics(_WORDS_PER_TOPIC).collect())
-        labels = [" ".join(vocabulary[i] for i in topic.termIndices) for topic in described]
+        labels = _topic_labels(model.stages[-1].topicsMatrix().toArray(), vocabulary)
         complaints, shares = model.transform(complaints), vector_to_array("topicDistribution")
     topic = (F.array_position("shares", F.col("topic_weight")) - 1).cast("int")
     rows = checkpoint(
@@ -88,6 +89,13 @@ def complaint_topics(reviews: DataFrame, folder: Folder, topics: int = 5) -> Sco
     return reported(rows, coverage.first().asDict(), folder)
 
 
+def _topic_labels(word_counts: np.ndarray, vocabulary: Sequence[str]) -> list[str]:
+    """Name each topic by words that are common in it and rare in the others, from a matrix of words by topics."""
+    shares = word_counts / word_counts.sum(axis=0)
+    scores = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
+    return [" ".join(vocabulary[i] for i in np.argsort(-topic)[:_WORDS_PER_TOPIC]) for topic in scores.T]
+
+
 def _complaint_words(texts: DataFrame) -> list[str]:
     """The commonest words that recur in complaints, and do so clearly more often than in other reviews."""
     counts = [F.count_if("is_negative").alias("complaints"), F.count_if(~F.col("is_negative")).alias("others")]

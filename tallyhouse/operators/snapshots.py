@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import count_total
 from tallyhouse.operators.frames import small_frame
-from tallyhouse.schema import TableSpec
+from tallyhouse.schema import STRING, TableSpec
 
 
 def with_adjacent_batches(batches: DataFrame, dates: Sequence[date], key: Sequence[str]) -> DataFrame:
@@ -34,6 +34,7 @@ def with_adjacent_batches(batches: DataFrame, dates: Sequence[date], key: Sequen
             "previous": F.lag(F.struct(*_attributes(batches, key))).over(by_date),
         }
     )
+    # The calendar has one row per load date.
     return (
         neighbours.join(F.broadcast(calendar), "ingest_date")
         .withColumns(
@@ -46,6 +47,33 @@ def with_adjacent_batches(batches: DataFrame, dates: Sequence[date], key: Sequen
     )
 
 
+def change_feed(batches: DataFrame, dates: Sequence[date], key: Sequence[str]) -> DataFrame:
+    """The inserts, updates and deletes that lead from each batch to the next.
+
+    A row can give two changes: how it came to be in its batch, and its removal from the next.
+    """
+    attributes, previous = _attributes(batches, key), F.col("previous")
+    differing = F.concat_ws(",", *[F.when(~previous[name].eqNullSafe(F.col(name)), name) for name in attributes])
+    arrival = F.struct(
+        "ingest_date",
+        "previous_ingest_date",
+        F.when(previous.isNull(), "insert").when(F.col("changed_columns") != "", "update").alias("change_type"),
+        "changed_columns",
+    )
+    removal = F.struct(
+        F.col("next_ingest_date").alias("ingest_date"),
+        F.col("ingest_date").alias("previous_ingest_date"),
+        F.when(~F.col("in_next"), "delete").alias("change_type"),
+        F.lit(None).cast(STRING).alias("changed_columns"),
+    )
+    return (
+        with_adjacent_batches(batches, dates, key)
+        .withColumn("changed_columns", F.when(previous.isNotNull(), differing))
+        .select(F.inline(F.array(arrival, removal)), *key, *attributes)
+        .dropna(subset=["ingest_date", "previous_ingest_date", "change_type"])
+    )
+
+
 def versions(batches: DataFrame, dates: Sequence[date], key: Sequence[str]) -> DataFrame:
     """One row per run of consecutive batches in which a key is present with the same values.
 

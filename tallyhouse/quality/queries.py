@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import LOAD_DATE
-from tallyhouse.quality import churn, consistency, integrity, volumes
+from tallyhouse.quality import churn, consistency, integrity, values, volumes
 from tallyhouse.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tallyhouse.sources.staging import Staging
 
@@ -70,6 +70,16 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.timeline_violations(Staging(spark, data_dir).newest(ORDERS))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, payment types, places and categories that are spelled in more than one way."""
+    return values.variant_spellings(Staging(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """The newest items whose price is far from their product's usual one and would distort revenue."""
+    return values.implausible_prices(Staging(spark, data_dir).newest(ORDER_ITEMS), factor)
+
+
 def newest_products_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A few rows of the batch that the product dimension would be rebuilt from."""
     return Staging(spark, data_dir).newest(PRODUCTS).withColumn("max_ingest_date", F.col("ingest_date")).limit(count)

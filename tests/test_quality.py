@@ -1,4 +1,4 @@
-"""Telling a snapshot that was cut short from one that merely changed."""
+"""Checks for what a load lets through: snapshots that were cut short, and misleading values."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import pytest
 
 from tallyhouse.quality.churn import snapshot_churn
 from tallyhouse.quality.gate import objections
+from tallyhouse.quality.values import implausible_prices, variant_spellings
+from tallyhouse.schema import ORDER_ITEMS
 from tallyhouse.sources.staging import Staging
 from tests.comparison import sorted_tuples
-from tests.tables import DAY_1, DAY_2, DAY_3, rows, write_tables
+from tests.tables import DAY_1, DAY_2, DAY_3, batch, rows, write_tables
 
 
 @pytest.fixture
@@ -50,3 +52,18 @@ def test_the_gate_names_every_objection_to_a_date(staging):
 def test_the_gate_lets_a_tolerated_share_of_orphans_pass(staging):
     assert objections(staging, DAY_3) == []
     assert objections(staging, DAY_3, tolerated_percent=0) == [("stg_order_items", "1 of 20 items have no order")]
+
+
+def test_spellings_are_traced_to_the_commonest_of_their_own_column(spark, tmp_path):
+    cities = ["s\u00e3o", "s\u00e3o", "SAO ", "sa\u0303o", "sal", None]
+    sellers = rows("seller_id seller_city", *zip("abcdef", cities, strict=True), seller_state="SAO", ingest_date=DAY_1)
+    assert sorted_tuples(variant_spellings(Staging(spark, write_tables(tmp_path, sellers=sellers)))) == [
+        ("seller_city", "SAO ", 1, "s\u00e3o", 2),
+        ("seller_city", "sa\u0303o", 1, "s\u00e3o", 2),
+    ]
+
+
+def test_only_prices_beyond_the_factor_are_implausible(spark):
+    sold = [("o", no, "p", price) for no, price in enumerate([0, 2, 20, 20, 20, 200, 201, None])]
+    items = batch(spark, ORDER_ITEMS, "order_id order_item_id product_id price", *sold)
+    assert sorted_tuples(implausible_prices(items, 10).select("price", "median_price")) == [(0, 20), (201, 20)]
