@@ -9,15 +9,14 @@ Joins in Data Cleaning" (2006).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Salting, lookup
-from tallyhouse.scratch import cached, materialize
+from tallyhouse.operators.joins import lookup, repeated_lookup
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_tasks
 
 _PAIRS_PER_TASK = 1_000_000
@@ -128,10 +127,10 @@ class Baskets:
         scores = linked.select("item", F.lit(1 / items_cnt).alias("score"))
         paid_in = F.sum(F.col("score") / F.col("weight")).alias("pot")
         paid_out = ((1 - damping) / items_cnt + damping * F.sum(F.col("pot") * F.col("payout"))).alias("score")
-        with _kept_partitioned(flows, ["item"]) as by_item, _kept_partitioned(flows, ["basket"]) as by_basket:
+        with repeated_lookup(flows, "item") as by_item, repeated_lookup(flows, "basket") as by_basket:
             for step in range(1, iterations + 1):
-                pots = by_item.join(scores).groupBy("basket").agg(paid_in)
-                scores = by_basket.join(pots).groupBy("item").agg(paid_out)
+                pots = by_item(scores).groupBy("basket").agg(paid_in)
+                scores = by_basket(pots).groupBy("item").agg(paid_out)
                 if step % _STEPS_PER_PLAN == 0 or step == iterations:
                     scores = materialize(scores)
         return linked.join(scores, "item").select("name", "score")
@@ -177,21 +176,3 @@ def _combined(left: DataFrame, right: DataFrame) -> DataFrame:
 
     # Spark sizes a join by its inputs. Left to itself, it would broadcast a side or merge the tiles.
     return tiled(left, "down", "across").join(tiled(right, "across", "down").hint("merge"), tile)
-
-
-@dataclass(frozen=True)
-class _Partitioned:
-    rows: DataFrame
-    salting: Salting
-
-    def join(self, table: DataFrame) -> DataFrame:
-        return self.salting.join(self.rows.hint("merge"), table, self.salting.keys, "inner")
-
-
-@contextmanager
-def _kept_partitioned(rows: DataFrame, keys: Sequence[str]) -> Iterator[_Partitioned]:
-    """Salt, shuffle and sort ``rows`` once, so that repeated joins move only their other side."""
-    salting = Salting.detect(rows, keys)
-    shuffled = salting.spread(rows).repartition(shuffle_tasks(rows.sparkSession), *keys, *salting.columns)
-    with cached(shuffled.sortWithinPartitions(*keys, *salting.columns)) as kept:
-        yield _Partitioned(kept, salting)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.scratch import cached
 from tallyhouse.session import shuffle_tasks
 
 # At most 1 / _MIN_HOT_SHARE keys can be hot. Milder skew is left to adaptive execution.
@@ -46,6 +48,21 @@ def lookup_usually_small(rows: DataFrame, table: DataFrame, on: str | Sequence[s
     return rows.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same ``rows`` in one table after another, as an iteration needs it.
+
+    Rows above the broadcast threshold are salted, shuffled and sorted once, so that only the tables move.
+    """
+    if _fits_broadcast(rows):
+        yield lambda table: F.broadcast(rows).join(table, key)
+        return
+    salting = Salting.detect(rows, [key])
+    shuffled = salting.spread(rows).repartition(shuffle_tasks(rows.sparkSession), key, *salting.columns)
+    with cached(shuffled.sortWithinPartitions(key, *salting.columns)) as kept:
+        yield lambda table: salting.join(kept.hint("merge"), table, [key], "inner")
+
+
 @dataclass(frozen=True)
 class Salting:
     """The keys that would overload a task, by their hash, each with the number of pieces to cut it into."""
