@@ -139,11 +139,12 @@ def _merge_core(args: Namespace) -> None:
     _show(merge_order_fact(staging, warehouse).groupBy("change_type").count(), args)
 
 
-def _run(args: Namespace) -> None:
-    """Take a date's files through RAW, STG and CORE to the monthly order mart."""
+def _run(args: Namespace) -> int:
+    """Take a date's files through RAW, STG and CORE to the monthly order mart. Exits with 3 as load does."""
     warehouse = _warehouse(args)
-    mart = run_warehouse(_deliveries(warehouse.spark, args), warehouse, args.date)
-    _show(mart.read().orderBy(*mart.spec.key), args)
+    run = run_warehouse(_deliveries(warehouse.spark, args), warehouse, args.date)
+    _show(run.mart.read().orderBy(*run.mart.spec.key), args)
+    return 0 if run.all_loaded else EXIT_REJECTED
 
 
 def _publish(args: Namespace) -> None:

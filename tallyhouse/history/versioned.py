@@ -30,6 +30,7 @@ class VersionedDimension:
     def rebuild(self, staging: Staging, warehouse: Warehouse) -> StoredTable:
         """Derive the versions from all staged batches, so that a correction of an old batch takes effect too."""
         table = warehouse.core_table(self.spec)
+        table.recover()
         table.replace(versions(staging.table(self.feed), staging.batch_dates(self.feed), self.feed.key))
         return table
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.operators.sizes import fits_broadcast
 from tallyhouse.scratch import cached
 from tallyhouse.session import shuffle_tasks
 
@@ -35,7 +36,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = rows if skew_of is None else skew_of
-    if _fits_broadcast(table) or _fits_broadcast(probe):
+    if fits_broadcast(table) or fits_broadcast(probe):
         return rows.join(table, keys, how)
     salting = Salting.detect(probe, [key for key in keys if key in probe.columns])
     return salting.join(salting.spread(rows), table, keys, how)
@@ -54,7 +55,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 
     Rows above the broadcast threshold are salted, shuffled and sorted once, so that only the tables move.
     """
-    if _fits_broadcast(rows):
+    if fits_broadcast(rows):
         yield lambda table: F.broadcast(rows).join(table, key)
         return
     salting = Salting.detect(rows, [key])
@@ -105,9 +106,3 @@ class Salting:
     def _pieces(self) -> Column:
         entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in self.pieces_by_hash.items())
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.keys)), F.lit(1))
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from tallyhouse import schema
 from tallyhouse.history.products import DIM_PRODUCT_STABLE
 from tallyhouse.history.versioned import PRODUCT_HISTORY, SELLER_HISTORY
 from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("raw", "stg", "core")
 
 # The names of the staging tables in SQL.
@@ -47,8 +52,7 @@ def set_up(warehouse: Warehouse, prefix: str = "") -> None:
     """
     spark, marts = warehouse.spark, warehouse.published()
     for layer in (*LAYERS, "marts") if marts else LAYERS:
-        location = _sql_text((warehouse.root / layer).absolute_path())
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
+        _create_database(f"`{prefix}{layer}`", warehouse.root / layer)
     for name, feed in STAGED_TABLES.items():
         _register(spark, f"`{prefix}stg`.{name}", warehouse.staged_table(feed))
     for spec in (*CORE_TABLES, *filter(warehouse.has_core_table, ON_DEMAND_TABLES)):
@@ -77,6 +81,15 @@ def describe(spark: SparkSession, prefix: str = "", layers: Sequence[str] = LAYE
     return columns.join(sizes, ["layer", "table_name"])
 
 
+def _create_database(name: str, folder: Folder) -> None:
+    """A database of this name that lies elsewhere belongs to another warehouse, whose tables must not pass for ours."""
+    location = folder.absolute_path()
+    folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(location)}")
+    found = unquote(folder.spark.catalog.getDatabase(name).locationUri)
+    if Folder(folder.spark, found).absolute_path() != location:
+        raise ValueError(f"the database {name} already lies at {found}; choose a prefix for this warehouse")
+
+
 def _register(spark: SparkSession, name: str, table: StoredTable) -> None:
     """Only a partition column that belongs to the rows is shown to SQL; other folders are just read through."""
     column = table.partitioning.column
@@ -85,6 +98,8 @@ def _register(spark: SparkSession, name: str, table: StoredTable) -> None:
     location = _sql_text(table.folder.absolute_path())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.spec.ddl}) USING parquet {layout} LOCATION {location}")
     spark.sql(f"REPAIR TABLE {name} ADD PARTITIONS" if partitioned else f"REFRESH TABLE {name}")
+    if spark.table(name).columns != list(table.spec.columns):
+        log.warning("%s is registered with other columns than it has now; drop it and set up again", name)
 
 
 def _sql_text(text: str) -> str:

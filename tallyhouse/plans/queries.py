@@ -59,7 +59,7 @@ def reload_idempotence_check(spark: SparkSession, data_dir: str, load_date: date
 def files_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an empty warehouse from all delivered files to the monthly order mart."""
     deliveries = Deliveries.from_tables(spark, data_dir)
-    return run_warehouse(deliveries, Warehouse.scratch(spark), deliveries.load_dates()).read()
+    return run_warehouse(deliveries, Warehouse.scratch(spark), deliveries.load_dates()).mart.read()
 
 
 def load_stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ def read_csv_folder(folder: Folder, load_date: date, file_names: Mapping[str, st
 
     A feed is looked for as ``<feed>.csv`` unless ``file_names`` gives it another name.
     """
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no delivery folder {folder.path}")
     spark = folder.spark
     paths = {feed: folder / (file_names or {}).get(feed.name, feed.file_name) for feed in FEEDS}
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_usually_small
+from tallyhouse.operators.sizes import evened_out
 from tallyhouse.schema import FEED_BY_NAME, FEEDS, Feed
 from tallyhouse.scratch import shared_folder
 from tallyhouse.sources.filesystem import Folder
@@ -86,7 +87,7 @@ class Deliveries:
     def feed_records(self, feeds: Sequence[Feed]) -> DataFrame:
         """The records of all files of some feeds, each with its ``feed`` and ``ingest_date``."""
         files = self.feed_files(feeds).select("file_id", "feed", "ingest_date")
-        return lookup_usually_small(self.records_of(*self.listing(feeds)), files, "file_id", "inner")
+        return lookup_usually_small(evened_out(self.records_of(*self.listing(feeds))), files, "file_id", "inner")
 
     @contextmanager
     def separated(self, files: Sequence[DeliveredFile]) -> Iterator[Deliveries]:

@@ -40,9 +40,10 @@ def ingest_items(records: DataFrame, files: DataFrame, folder: Folder) -> Ingest
     def store(increment: DataFrame, number: int) -> None:
         inspected = inspect_records(Deliveries(files, increment).feed_records([ORDER_ITEMS]), [ORDER_ITEMS])
         rows = inspected.select(*QUARANTINE.columns, *typed_columns(ORDER_ITEMS), F.lit(number).alias("increment"))
-        with cached(rows):
-            items.replace(rows.where(F.col("fault").isNull()), [number])
-            quarantine.replace(rows.where(F.col("fault").isNotNull()), [number])
+        faulty = F.col("fault").isNotNull()
+        with cached(rows.withColumn("record_text", F.when(faulty, F.col("record_text")))) as parsed:
+            items.replace(parsed.where(~faulty), [number])
+            quarantine.replace(parsed.where(faulty), [number])
 
     drain(records, folder / "progress", store)
     return IngestedItems(items, quarantine)

@@ -9,6 +9,7 @@ from itertools import accumulate, pairwise, permutations
 from random import Random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets
@@ -17,6 +18,7 @@ from tallyhouse.operators.constraints import KeyViolation, require_key
 from tallyhouse.operators.frames import for_each_number, small_frame
 from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.operators.ordering import exact_quantiles, with_position
+from tallyhouse.operators.sizes import evened_out
 from tallyhouse.operators.snapshots import compare_contents
 from tests.comparison import sorted_tuples, tuples
 
@@ -66,6 +68,16 @@ def test_quantiles_are_exact_for_groups_of_any_size(sharded_spark):
     ]
 
 
+def test_rows_are_shuffled_only_if_one_task_would_hold_up_the_others(sharded_spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    even = sharded_spark.range(600_000, numPartitions=8)
+    assert evened_out(even) is even
+    lopsided = even.union(sharded_spark.range(300_000, numPartitions=1).select(F.lit(7)))
+    sizes = [size for _, size in tuples(evened_out(lopsided).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 900_000
+    assert max(sizes) < 120_000
+
+
 def test_a_long_range_of_numbers_is_listed_whole_by_several_tasks(sharded_spark):
     ranges = small_frame(sharded_spark, [(7, 7), (0, 9_999), (1, 10_001), (5, 400_000)], "a bigint, b bigint")
     numbers = for_each_number(ranges, F.col("a"), F.col("b"), "n")

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from tallyhouse.definitions import is_defined
-from tallyhouse.registry import named_queries
+from tallyhouse.registry import named_queries, options_of
 from tests.comparison import assert_matches_definition
 
 QUERIES = named_queries()
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 SESSIONS = {"sample_dir": "spark", "awkward_dir": "sharded_spark", "empty_dir": "spark"}
 
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
     """Run the selected cases several at a time, since on tables this small each mostly waits for Spark."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((params["name"], params["tables"]) for params in selected)
     fixture = request.getfixturevalue
     inputs = {tables: (fixture(session), fixture(tables)) for tables, session in SESSIONS.items()}
 
@@ -27,7 +30,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
         return QUERIES[name](*inputs[tables]).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -53,3 +56,11 @@ def test_dimension_is_the_numbered_newest_batch_with_one_load_time(request, resu
 )
 def test_estimate_or_model_gives_no_rows_for_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_is_documented_with_its_columns_and_options(results, name, tables):
+    (row,) = [line for line in CATALOGUE.read_text().splitlines() if line.startswith(f"| `{name}` |")]
+    columns, options = results[name, tables].result().column_names, options_of(QUERIES[name])
+    assert row.endswith(f"| {', '.join(columns)} | {', '.join(options)} |")

@@ -14,7 +14,7 @@ from tallyhouse.marts.orders import MONTHLY_ORDERS
 from tallyhouse.plans import bootstrap, end_to_end, publishing
 from tallyhouse.plans.queries import warehouse_bootstrap
 from tallyhouse.registry import named_queries
-from tallyhouse.schema import FACT_ORDERS, STAGED_FEEDS
+from tallyhouse.schema import BIGINT, FACT_ORDERS, STAGED_FEEDS, TableSpec
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
@@ -50,6 +50,21 @@ def test_a_second_setup_keeps_the_tables_and_describes_them_as_declared(spark, s
     )
 
 
+def test_setup_notices_another_warehouse_and_changed_columns_in_the_catalog(spark, warehouse, tmp_path, caplog):
+    first = Warehouse(spark, tmp_path / "it's the first")
+    for column in ("before", "after"):
+        first.publish(TableSpec("report", {column: BIGINT}), spark.range(1).toDF(column))
+        bootstrap.set_up(first, "taken_")
+    assert caplog.text.count("registered with other columns") == 1
+    with pytest.raises(ValueError, match="already lies at"):
+        bootstrap.set_up(warehouse, "taken_")
+
+
+def test_a_mistyped_delivery_folder_is_an_error_and_not_an_empty_day(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="inbx"):
+        cli.main(["load", warehouse.root.path, str(tmp_path / "inbx")])
+
+
 def test_a_run_that_stopped_before_core_can_be_started_again(warehouse, tmp_path, monkeypatch, caplog):
     def stop(*_):
         raise OSError("stopped")
@@ -140,6 +155,7 @@ def test_a_rejected_feed_sets_the_exit_status_and_can_be_looked_into(warehouse,
     (tmp_path / "merchants.csv").write_text("header\nonly,two\n")
     delivery = [warehouse.root.path, str(tmp_path), "--date", str(DAY_1), "--file", "sellers=merchants.csv"]
     assert cli.main(["load", *delivery]) == cli.EXIT_REJECTED
+    assert cli.main(["run", *delivery]) == cli.EXIT_REJECTED
     cli.main(["quarantine", *delivery])
     assert "only,two|malformed" in capsys.readouterr().out
 
