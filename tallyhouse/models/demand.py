@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
@@ -52,7 +52,7 @@ def forecast_demand(
             "product_category_name",
             F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
             F.coalesce("units", F.lit(0)).alias("actual_units"),
-            (F.col("share") * F.col("overall")).alias("forecast_units"),
+            _likely_count(F.col("share") * F.col("overall")).alias("forecast_units"),
             "baseline_units",
         )
     )
@@ -74,6 +74,11 @@ def _weekly_units(orders: DataFrame, items: DataFrame, products: DataFrame, star
     )
 
 
+def _likely_count(expected: Column) -> Column:
+    """About the median of a Poisson count, which is nearer than the mean to what a rare category sells."""
+    return F.floor(expected + 1 / 3).cast("double")
+
+
 def _projected(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
     """Continue the overall weekly units along a line that is fitted mostly to the recent weeks."""
     past = np.arange(min(units_by_week, default=-1), 0)
