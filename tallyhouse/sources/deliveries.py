@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_usually_small
-from tallyhouse.operators.sizes import evened_out
+from tallyhouse.operators.sizes import evened_out, fits_broadcast
 from tallyhouse.schema import FEED_BY_NAME, FEEDS, Feed
 from tallyhouse.scratch import shared_folder
 from tallyhouse.sources.filesystem import Folder
@@ -93,9 +93,9 @@ class Deliveries:
     def separated(self, files: Sequence[DeliveredFile]) -> Iterator[Deliveries]:
         """These deliveries with the records of ``files`` sorted out into a folder each.
 
-        Where records are mingled, every file would otherwise cost a scan of them all.
+        Where many records are mingled, every file would otherwise cost a scan of them all.
         """
-        if not self.mingled or len(files) <= 2:
+        if not self.mingled or len(files) <= 2 or fits_broadcast(self.records):
             yield self
             return
         with shared_folder(self.spark).temporary_child("records") as folder:
