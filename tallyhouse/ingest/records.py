@@ -20,7 +20,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.counts import count_total
 from tallyhouse.functions.csv_fields import is_invalid, split_record, typed, unquote
 from tallyhouse.schema import STAGED_FEEDS, STRING, Feed
 
@@ -57,11 +56,10 @@ def fault_counts(inspected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Only keys are shuffled, and copies of a key are counted before that.
     """
-    copies = F.col("count")
-    fault = F.coalesce("fault", F.when(copies > 1, "duplicate_key"))
-    faulty = [count_total(F.when(fault == name, copies)).alias(f"{name}_cnt") for name in FAULTS]
-    per_key = inspected.groupBy(*by, "fault", *KEY_COLUMNS).count()
-    return per_key.groupBy(*by).agg(count_total(copies).alias("records_cnt"), *faulty)
+    fault = "coalesce(fault, if(count > 1, 'duplicate_key', NULL))"
+    counted = {"records": "true"} | {name: f"{fault} = '{name}'" for name in FAULTS}
+    totals = [F.expr(f"coalesce(sum(if({test}, count, 0)), 0) AS {name}_cnt") for name, test in counted.items()]
+    return inspected.groupBy(*by, "fault", *KEY_COLUMNS).count().groupBy(*by).agg(*totals)
 
 
 def row_digests(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from tallyhouse.sources.stored_table import SWAP_IN
 
 _MANIFEST = "_manifest.json"
 _CRLF = "\r\n"
+_ENDINGS_INSIDE = r"if(contains(record_text, '\r\n'), regexp_extract_all(record_text, '\r\n+', 0), NULL)"
 _RECORDS_DDL = "feed string, ingest_date date, record_text string"
 
 
@@ -54,14 +54,12 @@ class RawLayer:
 
         The manifest is written last: a batch that lacks it was interrupted and does not count as landed.
         """
-        record = F.col("record_text")
-        endings = F.when(record.contains(_CRLF), F.regexp_extract_all(record, F.lit(r"\r\n+"), 0))
         seen = Observation()
         watched = records.observe(
             seen,
-            F.count("*").alias("records_cnt"),
-            F.count_if(record == _header_as_read(file)).alias("header_repeats"),
-            F.max(F.array_max(endings)).alias("longest_ending"),
+            F.expr("count(*) AS records_cnt"),
+            F.count_if(F.col("record_text") == _header_as_read(file)).alias("header_repeats"),
+            F.expr(f"max(array_max({_ENDINGS_INSIDE})) AS longest_ending"),
         )
         record_end = _CRLF
         self._write(file, under_header(watched, file.header_text + record_end), record_end)
@@ -102,22 +100,19 @@ class RawLayer:
         """
         alike = defaultdict(list)
         for batch in batches:
-            alike[batch.file.feed, batch.record_end].append(batch)
-        parts = [self._scan(feed, record_end, group) for (feed, record_end), group in alike.items()]
+            alike[batch.file.feed, _header_as_read(batch.file), batch.record_end].append(batch.relative_path)
+        parts = [self._scan(*layout, paths) for layout, paths in alike.items()]
         parts += [self._header_repeats(batch) for batch in batches if batch.header_repeats]
         return union_all(parts) if parts else small_frame(self.root.spark, [], _RECORDS_DDL)
 
-    def _scan(self, feed: Feed, record_end: str, batches: Sequence[RawBatch]) -> DataFrame:
-        """One scan over the folders of these batches and no others."""
-        headers = {batch.file.ingest_date: _header_as_read(batch.file) for batch in batches}
-        own_header = F.create_map(*map(F.lit, chain(*headers.items())))[F.col("ingest_date")]
-        line = F.col("value")
+    def _scan(self, feed: Feed, header: str, record_end: str, relative_paths: Sequence[str]) -> DataFrame:
+        """One scan over the folders of some batches that are laid out alike, and no others."""
         return (
             self.root.spark.read.schema("value string, ingest_date date")
             .option("basePath", (self.root / feed.name).path)
-            .text([(self.root / batch.relative_path).path for batch in batches], lineSep=record_end)
-            .where(~line.isin(*headers.values()) | (line != own_header))
-            .select(F.lit(feed.name).alias("feed"), "ingest_date", line.alias("record_text"))
+            .text([(self.root / path).path for path in relative_paths], lineSep=record_end)
+            .where(F.col("value") != header)
+            .selectExpr(f"'{feed.name}' AS feed", "ingest_date", "value AS record_text")
         )
 
     def _header_repeats(self, batch: RawBatch) -> DataFrame:
