@@ -38,9 +38,11 @@ def batch_sizes(staging: Staging) -> DataFrame:
 
 
 def stored_batch_sizes(staging: Staging, load_dates: Collection[date]) -> Counter[tuple[Feed, date]]:
-    """The sizes of the batches of some dates, for a run's report."""
+    """The sizes of the batches from the first to the last of some dates, for a run's report."""
+    if not load_dates:
+        return Counter()
     feeds = {feed.staged_as: feed for feed in STAGED_FEEDS}
-    sizes = batch_sizes(staging).where(F.col("ingest_date").isin(list(load_dates)))
+    sizes = batch_sizes(staging.between(min(load_dates), max(load_dates)))
     return Counter({(feeds[row.table_name], row.ingest_date): row.rows_cnt for row in sizes.collect()})
 
 
@@ -80,7 +82,7 @@ def load_summary(staging: Staging, load_date: date) -> DataFrame:
     labels = [(feed.staged_as, label) for feed, label in SUMMARY_LABELS.items()]
     return (
         small_frame(staging.spark, labels, "table_name string, tbl string")
-        .join(batch_sizes(staging).where(F.col("ingest_date") == load_date), "table_name", "left")
+        .join(batch_sizes(staging.between(load_date, load_date)), "table_name", "left")
         .select("tbl", count_or_zero("rows_cnt"))
     )
 

@@ -34,6 +34,10 @@ class Staging:
         """The same tables with only the batches loaded after ``day``."""
         return Staging(self.spark, self.folder.path, self.cutoff, day + timedelta(days=1))
 
+    def between(self, first: date, last: date) -> Staging:
+        """The same tables narrowed to the batches from ``first`` to ``last``."""
+        return Staging(self.spark, self.folder.path, min(last, self.cutoff or last), max(first, self.since or first))
+
     def location(self, feed: Feed) -> Folder:
         """Where the feed's table lies."""
         return self.folder / f"{feed.staged.name}.parquet"
