@@ -91,15 +91,19 @@ class Folder:
         paths = [(self / f"{column}={value}").path for value in values if wanted(value)]
         return reader.option("basePath", self.path).parquet(*paths)
 
-    def write_note(self, name: str, note: dict[str, Any]) -> None:
-        """Store a few facts about the folder's contents."""
+    def write_file(self, name: str, content: bytes) -> None:
+        """Store a small file, replacing any of that name."""
         system, path = (self / name)._resolve()
         stream = system.create(path, True)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, note: dict[str, Any]) -> None:
+        """Store a few facts about the folder's contents."""
+        self.write_file(name, json.dumps(note).encode())
+
     def read_note(self, name: str) -> dict[str, Any] | None:
         """A stored note, or None if there is none or its writer stopped halfway."""
         system, path = (self / name)._resolve()
