@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -16,13 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.buffers import as_list, binaries, offsets_of
+from tallyhouse.llm.buffers import as_list
 from tallyhouse.llm.words import WordMemo, Words
 
 ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_WORDS_PER_CALL = 500
+_PLAIN_SCRIPTS_END = 0x530
+_CLOSING_MARKS = ("", ".", ",", ";", ":", "!", "?")
 _PROBE = " It's 12  of\tthe,\n\nbest \r\n- -\x0b3\x0c4 'll "
 
 
@@ -51,6 +54,37 @@ def works_word_by_word(definition: str) -> bool:
     )
 
 
+class WordSplitter:
+    """Normalises and pre-tokenises single words into the pieces that a tokenizer's model sees.
+
+    That takes the library several times as long as the model does. So it is asked once what becomes of each
+    Latin, Greek and Cyrillic letter and each closing mark, and plain words are spelled from its answers.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        inside = {letter: self.pieces(f"a{letter}a") for letter in map(chr, range(_PLAIN_SCRIPTS_END))}
+        spelling = {letter: found[0][1:-1] for letter, found in inside.items() if letter.isalpha() and len(found) == 1}
+        self._spelling = str.maketrans(spelling)
+        self._closings = {mark: found[1:] for mark in _CLOSING_MARKS if (found := self.pieces(f"a{mark}"))[0] == "a"}
+        self._plain = re.compile(f"([{''.join(spelling) or ' '}]+)(.?)")
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        is_letter_by_letter = self.pieces("".join(spelling)) == ["".join(spelling.values())]
+        if not is_letter_by_letter or any(set(token) <= {*spelling, *_CLOSING_MARKS} for token in added):
+            self._closings = {}
+
+    def pieces(self, text: str) -> list[str]:
+        """The pieces of any text without added tokens."""
+        normalised = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normalised)]
+
+    def plain_pieces(self, word: str) -> list[str] | None:
+        """The same for a word of letters and at most a closing mark; None for any other."""
+        if (plain := self._plain.fullmatch(word)) and plain[2] in self._closings:
+            return [plain[1].translate(self._spelling), *self._closings[plain[2]]]
+        return None
+
+
 class DocumentEncoder:
     """Turns texts into their ids, without special tokens, each followed by ``end_id``.
 
@@ -80,11 +114,16 @@ class DocumentEncoder:
     def _tokenizer(self) -> Tokenizer:
         return load_tokenizer(self._definition)
 
+    @cached_property
+    def _splitter(self) -> WordSplitter:
+        return WordSplitter(self._tokenizer)
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            encoded += as_list(binaries(np.array(encoding.ids, ID), offsets_of(sizes)))
-        return encoded
+        plain_pieces, tokenize = self._splitter.plain_pieces, self._tokenizer.model.tokenize
+
+        def ids(word: str) -> list[int]:
+            if pieces := plain_pieces(word):
+                return [token.id for piece in pieces for token in tokenize(piece)]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        return [array("I", ids(word)).tobytes() for word in words]

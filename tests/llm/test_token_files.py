@@ -23,6 +23,8 @@ from tests.comparison import tuples
 from tests.llm.corpora import corpus, odd_rows, sample_rows, with_clashing_columns
 from tests.llm.plainly import id_bytes, token_ids
 
+LETTERS = st.text(st.characters(categories=["L"], max_codepoint=0x600, include_characters=" .,!"))
+
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def path_and_encoder(request):
@@ -37,7 +39,7 @@ def packed_file(documents, width, block_ids):
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.text(" \t\ń a'sΣ1."), min_size=1))
+@given(texts=st.lists(st.text() | LETTERS | st.text(" \t\ń a'sΣ1."), min_size=1))
 def test_the_encoder_equals_the_library(path_and_encoder, texts):
     path, encoder = path_and_encoder
     assert encoder(pa.array(texts)).to_pylist() == [id_bytes([*token_ids(text, path), 7]) for text in texts]
