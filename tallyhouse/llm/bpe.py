@@ -24,7 +24,7 @@ from tallyhouse.llm.buffers import as_list, flat_bytes
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.merges import Merges
 from tallyhouse.llm.tasks import Batches, column_function, map_batches, text_slices
-from tallyhouse.llm.tokens import ID, load_tokenizer, read_tokenizer, works_word_by_word
+from tallyhouse.llm.tokens import ID, WordSplitter, load_tokenizer, read_tokenizer, works_word_by_word
 from tallyhouse.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
 from tallyhouse.llm.words import WordMemo, Words
 from tallyhouse.scratch import shared_folder
@@ -83,14 +83,13 @@ class _WordMerger:
 
     def __init__(self, definition: str) -> None:
         settings, tokenizer = json.loads(definition), load_tokenizer(definition)
-        self._merges = Merges(settings["model"])
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._merges, self._splitter = Merges(settings["model"]), WordSplitter(tokenizer)
         self._added = {token["content"]: np.array(token["id"], ID).tobytes() for token in settings["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        split = [list(self._pieces(word)) for word in words]
+        split = [self._splitter.plain_pieces(word) or list(self._pieces(word)) for word in words]
         distinct = list({piece: None for pieces in split for piece in pieces if isinstance(piece, str)})
         ids = dict(zip(distinct, self._merges.apply(distinct)))
         return [b"".join([ids.get(piece, piece) for piece in pieces]) for pieces in split]
@@ -104,8 +103,7 @@ class _WordMerger:
             if no % 2:
                 yield self._added[part]
             else:
-                normalised = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-                yield from (piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normalised))
+                yield from self._splitter.pieces(part)
 
 
 class _Encoder:
