@@ -6,25 +6,27 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.marts.delivery import HIGHEST_LOW_SCORE, HIGHEST_SCORE, LOWEST_SCORE
-from tallyhouse.models.training import Scored, classify, fit_and_store, reported
+from tallyhouse.models.training import Scored, classify_with, fit_and_store, reported
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import REVIEWS
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, materialize
 from tallyhouse.sources.filesystem import Folder
 
 # A word is a run of letters, marks and digits, or one symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 _NO_WORDS = "<none>"
-_COMPLAINT_VOCABULARY = 5000
-_MIN_COMPLAINT_LIFT = 1.5
+# The word that every text is taken to have. Its weight is the odds of a low score before any word is read.
+_ANY_TEXT = ""
+_TOPIC_BUCKETS = 1 << 16
+_LEAST_WORD_WEIGHT = 0.01
 _WORDS_PER_TOPIC = 6
 
 
@@ -45,33 +47,41 @@ def review_words(reviews: DataFrame) -> DataFrame:
 def predict_dissatisfaction(reviews: DataFrame, scoring_start: date, folder: Folder) -> Scored:
     """Learn from reviews created before ``scoring_start`` which words go with a low score, and rate the later ones.
 
-    Naive Bayes needs only word counts, so training is two passes however many reviews there are.
+    The model is naive Bayes, stored as a table with a weight for every word and applied by a join.
     """
     words = F.when(F.array_size("words") > 0, F.col("words")).otherwise(F.lit([_NO_WORDS]))
     texts = checkpoint(review_words(reviews)).withColumn("words", words)
     is_past = F.col("creation_date") < scoring_start
-    stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes()]
     past, current = texts.where(is_past), texts.where(~is_past)
-    scored = classify(stages, past, current, "is_negative", "negative_probability", folder)
+
+    def learn(labelled: DataFrame) -> DataFrame:
+        _word_weights(labelled).write.parquet((folder / "model").path)
+        return _rated(current, reviews.sparkSession.read.parquet((folder / "model").path))
+
+    scored = classify_with(learn, past, current, "is_negative", "negative_probability", folder)
     return scored._replace(rows=scored.rows.select(*REVIEWS.key, "is_negative", "negative_probability"))
 
 
 def complaint_topics(reviews: DataFrame, folder: Folder, topics: int = 5) -> Scored:
     """Give each low-scoring review with text its main ``topic``, that topic's share of it and its telling words.
 
-    Topics are found by latent Dirichlet allocation over the words that set complaints apart from
-    other reviews, which takes the place of a stop list. A review without such words gets nulls.
+    Topics are found by latent Dirichlet allocation over all words, hashed into a fixed number of buckets.
+    A word weighs by how well it sets complaints apart from other reviews, which takes the place of a
+    stop list. Only a text without any word gets nulls.
     """
     texts = checkpoint(review_words(reviews))
     complaints = texts.where("is_negative")
     shares, labels = F.lit(None).cast("array<double>"), []
-    if vocabulary := _complaint_words(texts):
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    if buckets := _complaint_buckets(texts):
+        names, weights, commonest_words = map(list, zip(*buckets, strict=True))
+        complaints = complaints.withColumn("buckets", F.transform("words", _bucket))
+        counter = CountVectorizerModel.from_vocabulary(names, inputCol="buckets", outputCol="counts")
+        weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
         allocation = LDA(
             k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False, seed=1
         )
-        model = fit_and_store([counter, allocation], complaints, folder)
-        labels = _topic_labels(model.stages[-1].topicsMatrix().toArray(), vocabulary)
+        model = fit_and_store([counter, weighting, allocation], complaints, folder)
+        labels = _topic_labels(model.stages[-1].topicsMatrix().toArray(), commonest_words)
         complaints, shares = model.transform(complaints), vector_to_array("topicDistribution")
     topic = (F.array_position("shares", F.col("topic_weight")) - 1).cast("int")
     rows = checkpoint(
@@ -89,6 +99,28 @@ def complaint_topics(reviews: DataFrame, folder: Folder, topics: int = 5) -> Sco
     return reported(rows, coverage.first().asDict(), folder)
 
 
+def _word_weights(labelled: DataFrame) -> DataFrame:
+    """Each word's log-odds of a low score, with add-one smoothing. Decimals add up alike in any order."""
+    counts = materialize(_word_counts(labelled))
+    n_words, complaints, others = counts.agg(F.count("*"), F.sum("complaints"), F.sum("others")).first()
+    odds = (F.col("complaints") + 1) / (F.col("others") + 1) * ((others + n_words) / (complaints + n_words))
+    prior = labelled.select(F.lit(_ANY_TEXT), F.count_if("is_negative") / F.count_if(~F.col("is_negative")))
+    all_odds = counts.select("word", odds.alias("odds")).union(prior)
+    return all_odds.select("word", F.log("odds").cast("decimal(18,12)").alias("weight"))
+
+
+def _rated(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    words = texts.select(*REVIEWS.key, "is_negative", F.explode(F.array_append("words", _ANY_TEXT)).alias("word"))
+    probability = (1 / (1 + F.exp(-F.sum("weight")))).alias("negative_probability")
+    return lookup(words, weights, "word", "inner").groupBy(*REVIEWS.key, "is_negative").agg(probability)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Per word, the number of ``complaints`` and of ``others`` that have it."""
+    words = texts.select("is_negative", F.explode("words").alias("word")).groupBy("word")
+    return words.agg(F.count_if("is_negative").alias("complaints"), F.count_if(~F.col("is_negative")).alias("others"))
+
+
 def _topic_labels(word_counts: np.ndarray, vocabulary: Sequence[str]) -> list[str]:
     """Name each topic by words that are common in it and rare in the others, from a matrix of words by topics."""
     shares = word_counts / word_counts.sum(axis=0)
@@ -96,18 +128,18 @@ def _topic_labels(word_counts: np.ndarray, vocabulary: Sequence[str]) -> list[st
     return [" ".join(vocabulary[i] for i in np.argsort(-topic)[:_WORDS_PER_TOPIC]) for topic in scores.T]
 
 
-def _complaint_words(texts: DataFrame) -> list[str]:
-    """The commonest words that recur in complaints, and do so clearly more often than in other reviews."""
-    counts = [F.count_if("is_negative").alias("complaints"), F.count_if(~F.col("is_negative")).alias("others")]
-    totals = texts.agg(*counts).first()
-    in_complaints = F.col("complaints") / max(totals.complaints, 1)
-    in_others = F.col("others") / max(totals.others, 1)
-    telling = (
-        texts.select("is_negative", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(*counts)
-        .where((F.col("complaints") > 1) & (in_complaints >= in_others * _MIN_COMPLAINT_LIFT))
-        .orderBy(F.desc("complaints"), "word")
-        .limit(_COMPLAINT_VOCABULARY)
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_TOPIC_BUCKETS)).cast("string")
+
+
+def _complaint_buckets(texts: DataFrame) -> list[Row]:
+    """Every bucket that a complaint's word falls into, with its weight and its commonest such word."""
+    n_complaints, n_others = texts.agg(F.count_if("is_negative"), F.count_if(~F.col("is_negative"))).first()
+    recurrences, expected = F.sum("complaints") - 1, F.sum("others") * (n_complaints / max(n_others, 1))
+    surplus = F.greatest(F.try_divide(recurrences - expected, recurrences), F.lit(0.0))
+    buckets = _word_counts(texts).groupBy(_bucket(F.col("word")).alias("bucket"))
+    described = buckets.agg(
+        F.greatest(surplus**2, F.lit(_LEAST_WORD_WEIGHT)).alias("weight"),
+        F.max(F.struct("complaints", "word")).alias("commonest"),
     )
-    return [row.word for row in telling.collect()]
+    return sorted(described.where("commonest.complaints > 0").select("bucket", "weight", "commonest.word").collect())

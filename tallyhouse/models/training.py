@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -17,6 +17,8 @@ from tallyhouse.sources.filesystem import Folder
 log = logging.getLogger(__name__)
 
 Stages = Sequence[Estimator | Transformer]
+# Takes the rows whose outcome is known, and returns the rows to be scored with their scores.
+Learner = Callable[[DataFrame], DataFrame]
 
 
 class Scored(NamedTuple):
@@ -45,19 +47,28 @@ def reported(rows: DataFrame, metrics: Mapping[str, float | None], folder: Folde
 
 
 def classify(stages: Stages, past: DataFrame, current: DataFrame, outcome: str, chance: str, folder: Folder) -> Scored:
+    """``classify_with`` an MLlib pipeline, which is stored in ``folder``."""
+
+    def learn(labelled: DataFrame) -> DataFrame:
+        model = fit_and_store(stages, labelled.withColumn("label", F.col(outcome).cast("double")), folder)
+        return model.transform(current).select(*current.columns, vector_to_array("probability")[1].alias(chance))
+
+    return classify_with(learn, past, current, outcome, chance, folder)
+
+
+def classify_with(
+    learn: Learner, past: DataFrame, current: DataFrame, outcome: str, chance: str, folder: Folder
+) -> Scored:
     """Learn the boolean ``outcome`` from ``past`` and add its probability to ``current`` as column ``chance``.
 
     The probability is null unless ``past`` shows both outcomes. The metric is the area under the ROC
     curve over the current rows whose outcome is known.
     """
-    label = F.col(outcome).cast("double")
     if not _has_both(past, outcome):
         return reported(current.withColumn(chance, F.lit(None).cast("double")), {"area_under_roc": None}, folder)
-    model = fit_and_store(stages, past.dropna(subset=outcome).withColumn("label", label), folder)
-    scored = model.transform(current).select(*current.columns, vector_to_array("probability")[1].alias(chance))
-    area = None
+    scored, area = learn(past.dropna(subset=outcome)), None
     if _has_both(current, outcome):
-        judged = scored.dropna(subset=outcome).select(chance, label.alias("label"))
+        judged = scored.dropna(subset=outcome).select(chance, F.col(outcome).cast("double").alias("label"))
         area = BinaryClassificationEvaluator(rawPredictionCol=chance).evaluate(judged)
     return reported(scored, {"area_under_roc": area}, folder)
 
