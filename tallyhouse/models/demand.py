@@ -19,7 +19,8 @@ from tallyhouse.sources.filesystem import Folder
 # The weeks after which an observation counts half, for the overall trend and for a category's share.
 _TREND_HALF_LIFE = 8
 _SHARE_HALF_LIFE = 26
-_MIN_WEEKS_FOR_TREND = 8
+# Draws the slope towards zero: most of it goes with two weeks of history, a few percent with ten.
+_SLOPE_SHRINKAGE = 2
 
 
 def forecast_demand(
@@ -82,7 +83,7 @@ def _likely_count(expected: Column) -> Column:
 def _projected(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
     """Continue the overall weekly units along a line that is fitted mostly to the recent weeks."""
     past = np.arange(min(units_by_week, default=-1), 0)
-    degree = 1 if len(past) >= _MIN_WEEKS_FOR_TREND else 0
-    weights = np.sqrt(0.5 ** (-past / _TREND_HALF_LIFE))
-    line = np.polyfit(past, [units_by_week.get(week, 0) for week in past], degree, w=weights)
-    return np.polyval(line, np.arange(weeks)).clip(min=0).tolist()
+    units, weights = np.array([units_by_week.get(week, 0) for week in past]), 0.5 ** (-past / _TREND_HALF_LIFE)
+    middle, level = np.average(past, weights=weights), np.average(units, weights=weights)
+    slope = (weights * (past - middle)) @ units / (weights @ (past - middle) ** 2 + _SLOPE_SHRINKAGE)
+    return (level + slope * (np.arange(weeks) - middle)).clip(min=0).tolist()
