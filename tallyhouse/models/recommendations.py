@@ -50,12 +50,13 @@ def recommend(all_purchases: DataFrame, scoring_start: date, folder: Folder, cou
     is_past = day_of("order_purchase_ts") < scoring_start
     owned = all_purchases.where(is_past).groupBy(_BUYER, "product_id").agg(F.min("order_purchase_ts").alias("since"))
     owned = with_position(owned, [_BUYER, "since", "product_id"], "step")
-    candidates = materialize(_candidates(owned, _ranked_lists(owned), count))
+    lists = _ranked_lists(owned)
+    popular = _most_popular(owned, lists, count)
 
     table = StoredTable(folder / RECOMMENDATIONS.name, RECOMMENDATIONS).create()
-    table.replace(_best(candidates, count))
+    table.replace(_improved_by_links(popular, owned, lists, count))
 
-    offers = {"hits": table.read(), "baseline_hits": _best(candidates.where("by_popularity"), count)}
+    offers = {"hits": table.read(), "baseline_hits": popular.drop("score")}
     taken = union_all(rows.withColumn("metric", F.lit(name)) for name, rows in offers.items()).join(
         all_purchases.where(~is_past).select(_BUYER, "product_id").distinct(), [_BUYER, "product_id"], "left_semi"
     )
@@ -84,29 +85,44 @@ def _ranked_lists(owned: DataFrame) -> DataFrame:
     return with_position(lists, ["source", F.desc("score"), "product_id"], "slot")
 
 
-def _candidates(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
-    """The unowned products at the head of each list that applies to a buyer.
-
-    A buyer with n products can own at most n of a list's entries, so its first n + ``count`` always
-    hold the best ``count`` unowned ones: nothing further down could change the outcome.
-    """
-    extents = lists.groupBy("source").agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
-    depths = owned.groupBy(_BUYER).agg((F.count("*") + count).alias("depth"))
-    sources = lookup(owned.select(_BUYER, F.col("product_id").alias("source")), depths, _BUYER)
+def _most_popular(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """Each buyer's best by popularity. One with n products finds them among the first n + ``count`` of all."""
     # The null source sorts first, so the list of all products starts at slot 1.
-    catalogue_size = lists.agg(F.count_if(F.isnull("source"))).scalar()
-    by_popularity = depths.withColumns({"first_slot": F.lit(1), "last_slot": catalogue_size})
-    by_link = lookup(sources, extents, "source", "inner", skew_of=owned.selectExpr("product_id AS source"))
-    applicable = materialize(by_link.drop("source").unionByName(by_popularity))
-    last_of_head = F.least("last_slot", F.col("first_slot") + F.col("depth") - 1)
-    heads = for_each_number(applicable, F.col("first_slot"), last_of_head, "slot").select(_BUYER, "slot")
-    offered = lookup(materialize(heads), lists, "slot", "inner")
-    return offered.join(owned, [_BUYER, "product_id"], "left_anti").select(
-        _BUYER, "product_id", "score", F.isnull("source").alias("by_popularity")
-    )
+    catalogue_size = lists.where(F.isnull("source")).count()
+    last_slot = F.least(F.count("*") + count, F.lit(catalogue_size)).alias("last_slot")
+    heads = owned.groupBy(_BUYER).agg(F.lit(1).cast("bigint").alias("first_slot"), last_slot)
+    return _best(_offers(heads, owned, lists), count)
 
 
-def _best(candidates: DataFrame, count: int) -> DataFrame:
-    strongest = candidates.groupBy(_BUYER, "product_id").agg(F.max("score").alias("score"))
-    ranked = top_rows_per_group(strongest, [_BUYER], [F.desc("score"), "product_id"], count, "recommendation_rank")
-    return ranked.select(*RECOMMENDATIONS.columns)
+def _improved_by_links(best: DataFrame, owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """Read the lists of a buyer's products in growing stretches, each only while it can still change the outcome."""
+    extents = lists.groupBy("source").agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
+    unread, depth = lookup(owned.select(_BUYER, F.col("product_id").alias("source")), extents, "source", "inner"), count
+    while not (unread := _promising(unread, best, lists, count)).isEmpty():
+        beyond = F.col("first_slot") + depth
+        offers = _offers(unread.withColumn("last_slot", F.least("last_slot", beyond - 1)), owned, lists)
+        best = _best(offers.unionByName(best.drop("recommendation_rank")), count)
+        unread, depth = unread.where(beyond <= F.col("last_slot")).withColumn("first_slot", beyond), depth * 4
+    return best
+
+
+def _promising(unread: DataFrame, best: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The ranges of slots whose first entry would beat the last of their buyer's best."""
+    standing = F.struct((-F.col("score")).alias("score"), "product_id")
+    entries = lists.select(F.col("slot").alias("first_slot"), standing.alias("next"))
+    to_beat = best.where(F.col("recommendation_rank") == count).select(_BUYER, standing.alias("to_beat"))
+    compared = lookup(lookup(unread, entries, "first_slot"), to_beat, _BUYER, skew_of=unread)
+    return materialize(compared.where("coalesce(next < to_beat, true)").select(_BUYER, "first_slot", "last_slot"))
+
+
+def _offers(ranges: DataFrame, owned: DataFrame, lists: DataFrame) -> DataFrame:
+    """The products in each buyer's ranges of slots that the buyer does not own."""
+    slots = for_each_number(ranges, F.col("first_slot"), F.col("last_slot"), "slot").select(_BUYER, "slot")
+    offered = lookup(materialize(slots), lists, "slot", "inner").select(_BUYER, "product_id", "score")
+    return offered.join(owned, [_BUYER, "product_id"], "left_anti")
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    strongest = offers.groupBy(_BUYER, "product_id").agg(F.max("score").alias("score"))
+    order = [F.desc("score"), "product_id"]
+    return materialize(top_rows_per_group(strongest, [_BUYER], order, count, "recommendation_rank"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from types import ModuleType
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.scratch import materialize
 from tallyhouse.session import build_session
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -71,3 +73,21 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch: pytest.MonkeyPatch) -> Callable[[ModuleType], list[int]]:
+    """Follow a module's intermediate results: the returned list gets the number of rows of each."""
+
+    def follow(module: ModuleType) -> list[int]:
+        sizes = []
+
+        def counting(rows: DataFrame) -> DataFrame:
+            stored = materialize(rows)
+            sizes.append(stored.count())
+            return stored
+
+        monkeypatch.setattr(module, "materialize", counting)
+        return sizes
+
+    return follow

@@ -97,6 +97,21 @@ def test_a_text_is_read_to_its_end_whatever_its_case(spark, folder):
     )
 
 
+def test_a_rare_word_counts_however_many_commoner_ones_there_are(spark, folder):
+    fillers = [" ".join(f"w{no}x{at}" for at in range(2700)) for no in range(100)]
+    training = [(f"{no}-{score}", score, text, PAST) for no, text in enumerate(fillers) for score in (1, 5)]
+    others = [("a", 1, "awful", PAST), ("b", 5, "lovely", PAST), ("c", 1, "awful", LATER)]
+    scored = reviews.predict_dissatisfaction(batch(spark, REVIEWS, REVIEW, *training, *others), SCORING_START, folder)
+    assert scored.rows.first().negative_probability == pytest.approx(2 / 3)
+
+
+def test_every_complaint_with_a_word_gets_a_theme(spark, folder):
+    texts = [(str(no), 1, f"word{no % 6000}", PAST) for no in range(12_000)]
+    others = [("once", 1, "unheard", PAST), ("common", 2, "fine", PAST), ("praise", 5, "fine", PAST)]
+    found = reviews.complaint_topics(batch(spark, REVIEWS, REVIEW, *texts, *others), folder)
+    assert found.rows.dropna(subset=["topic", "topic_words"]).count() == 12_002
+
+
 def test_one_outcome_alone_trains_nothing(spark, folder):
     rows = batch(spark, REVIEWS, REVIEW, ("a", 5, "lovely", PAST), ("b", 1, "awful", LATER))
     assert sorted_tuples(reviews.predict_dissatisfaction(rows, SCORING_START, folder).rows) == [("b", None, True, None)]
@@ -108,8 +123,9 @@ def test_planted_complaint_themes_are_told_apart(spark, folder):
     found = reviews.complaint_topics(batch(spark, REVIEWS, REVIEW, *texts, ("vague", 1, "the", PAST)), folder, topics=2)
     words = defaultdict(set)
     for row in found.rows.collect():
-        words[row.review_id.partition("-")[0]].add(frozenset((row.topic_words or "").split()[:5]))
-    assert words == {"vague": {frozenset()}} | {str(score): {frozenset(themes[score].split()[1:])} for score in (1, 2)}
+        words[row.review_id.partition("-")[0]].add(frozenset(row.topic_words.split()[:5]))
+    assert words.pop("vague") < words["1"] | words["2"]
+    assert words == {str(score): {frozenset(themes[score].split()[1:])} for score in (1, 2)}
 
 
 def test_suggested_categories_beat_the_commonest(staging, folder):
@@ -209,6 +225,17 @@ def test_a_buyer_who_has_nearly_everything_gets_what_is_left(sharded_spark, fold
     assert offers == [("most", 1, "p28"), ("most", 2, "p29"), *[("one", no, f"p{no:02}") for no in range(1, 6)]]
 
 
+def test_long_histories_need_only_a_few_candidates_per_purchase(spark, folder, stored_sizes):
+    sizes = stored_sizes(recommendations)
+    purchases = spark.range(20_000).select(
+        F.expr("string(id div 200) AS customer_unique_id"),
+        F.expr("string(pmod(xxhash64(id), 800)) AS product_id"),
+        F.expr("timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS order_purchase_ts"),
+    )
+    assert recommendations.recommend(purchases, SCORING_START, folder).rows.count() == 500
+    assert max(sizes) <= 5 * 20_000
+
+
 @pytest.mark.parametrize(
     ("query", "requirement"),
     [
