@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema import DATE, INT, MONEY, STRING, WALL_CLOCK
 
-# One field and its comma. The possessive quantifiers keep matching linear on texts of any length.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
+# The possessive quantifiers keep matching linear on texts of any length.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'"{QUOTED_TEXT}"|[^",\r\n]*+'
 
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d(\.\d{1,6})?)?"
 _NOTATION = {INT: r"[+-]?\d+", MONEY: r"[+-]?\d+(\.\d+)?", WALL_CLOCK: _TIME, DATE: _TIME}
@@ -23,7 +24,7 @@ _NOTATION = {INT: r"[+-]?\d+", MONEY: r"[+-]?\d+(\.\d+)?", WALL_CLOCK: _TIME, DA
 def split_record(record: Column) -> Column:
     """The record's fields, still in their quotes; null if its quoting or its UTF-8 is broken."""
     plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
     return (
         F.when(~F.is_valid_utf8(record), None)
         .when(plain, F.split(record, ","))

@@ -1,8 +1,6 @@
 """Deliveries as ordinary CSV files in a folder: reading them, and writing a batch out as such files.
 
-A feed is one file, or a folder of part files that each start with the header. Spark's multi-line CSV
-mode gives a whole file to one task. Here all tasks read physical lines, and the lines of a record are
-put together again by counting quotes.
+A feed is one file, or a folder of part files that each start with the header.
 """
 
 from __future__ import annotations
@@ -15,18 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import join_record
 from tallyhouse.operators.frames import small_frame, union_all
-from tallyhouse.operators.joins import lookup_usually_small
-from tallyhouse.operators.ordering import place_in_partition, with_position
+from tallyhouse.operators.ordering import place_in_partition
 from tallyhouse.schema import FEEDS, Feed
-from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_lines import read_csv_records
 from tallyhouse.sources.deliveries import FILES_DDL, RECORDS_DDL, Deliveries
 from tallyhouse.sources.filesystem import Folder
 
-# A quote that stays open for longer is a stray one. Its lines are kept as separate, malformed records.
-_MAX_LINES_PER_RECORD = 1_000_000
-_LINE_ORDER = ["part", "block", "place"]
-
 
 def read_csv_folder(folder: Folder, load_date: date, file_names: Mapping[str, str] | None = None) -> Deliveries:
     """The feeds found in ``folder``, as a delivery for ``load_date``. The files are only read.
@@ -42,7 +35,7 @@ def read_csv_folder(folder: Folder, load_date: date, file_names: Mapping[str, st
         feed = FEEDS[feed_no]
         modified_ms = paths[feed].modified_ms()
         file_id = modified_ms * len(FEEDS) + feed_no
-        header, records = _split_file(paths[feed])
+        header, records = read_csv_records(paths[feed])
         received_at = datetime.fromtimestamp(modified_ms / 1000, UTC).replace(tzinfo=None)
         listed = (file_id, feed.file_name, load_date, received_at, header)
         return listed, records.select(F.lit(file_id).cast("bigint").alias("file_id"), "record_text")
@@ -66,49 +59,3 @@ def under_header(records: DataFrame, header_line: str) -> DataFrame:
     """Put a line, with its ending, in front of the first ``record_text`` of each task, and so of each part file."""
     opening = F.when(place_in_partition() == 0, header_line).otherwise("")
     return records.select(F.concat(opening, "record_text").alias("value"))
-
-
-def _split_file(file: Folder) -> tuple[str, DataFrame]:
-    """A feed's header line and its records, without their LF or CRLF."""
-    lines = _lines(file)
-    header = lines.where("is_header").first()
-    text = F.col("value")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = _joined_lines(lines.where(~F.col("is_header"))).select(without_return.alias("record_text"))
-    return header.value.removesuffix("\r") if header else "", records
-
-
-def _lines(file: Folder) -> DataFrame:
-    """The physical lines, where they stand and whether they are a header."""
-    lines = file.spark.read.text(file.path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        place_in_partition().alias("place"),
-        "value",
-    )
-    if file.is_file():
-        return lines.withColumn("is_header", (F.col("block") == 0) & (F.col("place") == 0))
-    # A task may read several parts, and not the same ones in every job, so the places are written down.
-    lines = materialize(lines)
-    headers = lines.where(F.col("block") == 0).groupBy("part", "block").agg(F.min("place").alias("place"))
-    marked = lookup_usually_small(lines, materialize(headers.withColumn("is_header", F.lit(True))), _LINE_ORDER)
-    return marked.fillna(False, "is_header")
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Lines with an odd number of quotes take turns in opening and closing a multi-line record."""
-    toggles = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    if lines.where(toggles).isEmpty():
-        return lines
-    numbered = with_position(lines, _LINE_ORDER, "line_no")
-    spans = (
-        with_position(numbered.where(toggles).select("part", "line_no"), ["line_no"], "toggle_no")
-        .groupBy("part", F.ceil(F.col("toggle_no") / 2))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where(F.col("last") - F.col("first") < _MAX_LINES_PER_RECORD)
-    )
-    continued = materialize(spans.select("first", F.explode(F.sequence("first", "last")).alias("line_no")))
-    marked = lookup_usually_small(numbered.select("line_no", "value"), continued, "line_no")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    joined = marked.dropna().groupBy("first").agg(F.array_join(in_order["value"], "\n").alias("value"))
-    return marked.where(F.isnull("first")).select("value").union(joined.select("value"))

@@ -1,9 +1,9 @@
 """The RAW layer: delivered records, unchanged, under ``<feed>/ingest_date=YYYY-MM-DD``.
 
 A batch is a set of UTF-8 CSV part files that each start with the header, plus a manifest. Records
-end in CRLF. If a record itself holds a CRLF, the batch's records are followed by just enough blank
-lines to make their ending unique. Any CSV reader can read a batch, and Spark can cut it at any
-point and recover every record exactly, even one with line breaks or an unclosed quote.
+end in CRLF. Any CSV reader can read a batch, and Spark can cut it at any point and recover every
+record exactly. Only where CSV itself could not tell the records apart, because a batch has both
+broken quoting and a CRLF inside a record, are they followed by enough blank lines to mark their ends.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_fields import split_record
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.schema import FEEDS, Feed
 from tallyhouse.sources.csv_folder import under_header
+from tallyhouse.sources.csv_lines import read_csv_records
 from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.stored_table import SWAP_IN
@@ -31,11 +33,15 @@ _RECORDS_DDL = "feed string, ingest_date date, record_text string"
 
 @dataclass(frozen=True)
 class RawBatch:
-    """A landed file. ``header_repeats`` counts the records that read the same as its header."""
+    """A landed file. ``header_repeats`` counts the records that read the same as its header.
+
+    If ``has_quoted_ends``, ``record_end`` also occurs inside quoted fields.
+    """
 
     file: DeliveredFile
     record_end: str
     header_repeats: int
+    has_quoted_ends: bool = False
 
     @property
     def relative_path(self) -> str:
@@ -61,20 +67,23 @@ class RawLayer:
             F.count_if(F.col("record_text") == _header_as_read(file)).alias("header_repeats"),
             F.expr(f"max(array_max({_ENDINGS_INSIDE})) AS longest_ending"),
         )
-        record_end = _CRLF
+        record_end, has_quoted_ends = _CRLF, False
         self._write(file, under_header(watched, file.header_text + record_end), record_end)
         if not seen.get["records_cnt"]:
             self._write(file, self._repeated(file.header_text, 1), record_end)
+        elif seen.get["longest_ending"] and records.where(split_record(F.col("record_text")).isNull()).isEmpty():
+            has_quoted_ends = True
         elif seen.get["longest_ending"]:
             record_end = seen.get["longest_ending"] + "\n"
             self._write(file, under_header(watched, file.header_text + record_end), record_end)
 
-        batch = RawBatch(file, record_end, seen.get["header_repeats"])
+        batch = RawBatch(file, record_end, seen.get["header_repeats"], has_quoted_ends)
         manifest = {
             "file_id": file.file_id,
             "header_text": file.header_text,
             "record_end": batch.record_end,
             "header_repeats": batch.header_repeats,
+            "has_quoted_ends": batch.has_quoted_ends,
         }
         (self.root / batch.relative_path).write_note(_MANIFEST, manifest)
         return batch
@@ -84,8 +93,8 @@ class RawLayer:
         manifest = (self.root / _relative_path(feed, ingest_date)).read_note(_MANIFEST)
         if manifest is None:
             return None
-        file = DeliveredFile(manifest["file_id"], feed, ingest_date, manifest["header_text"])
-        return RawBatch(file, manifest["record_end"], manifest["header_repeats"])
+        file = DeliveredFile(manifest.pop("file_id"), feed, ingest_date, manifest.pop("header_text"))
+        return RawBatch(file, **manifest)
 
     def batches(self, feeds: Sequence[Feed] = FEEDS) -> list[RawBatch]:
         """The batches found in the folders, feed by feed and oldest first."""
@@ -96,13 +105,15 @@ class RawLayer:
         """The ``feed``, ``ingest_date`` and ``record_text`` of some batches, without their header lines.
 
         A task cannot tell whether a line opens its part file, so all lines like the header are
-        skipped and those that were delivered as records are put back.
+        skipped and those that were delivered as records are put back. Quotes are followed only
+        in batches that need it.
         """
-        alike = defaultdict(list)
-        for batch in batches:
+        alike, plain = defaultdict(list), [batch for batch in batches if not batch.has_quoted_ends]
+        for batch in plain:
             alike[batch.file.feed, _header_as_read(batch.file), batch.record_end].append(batch.relative_path)
         parts = [self._scan(*layout, paths) for layout, paths in alike.items()]
-        parts += [self._header_repeats(batch) for batch in batches if batch.header_repeats]
+        parts += [self._header_repeats(batch) for batch in plain if batch.header_repeats]
+        parts += [self._parsed(batch) for batch in batches if batch.has_quoted_ends]
         return union_all(parts) if parts else small_frame(self.root.spark, [], _RECORDS_DDL)
 
     def _scan(self, feed: Feed, header: str, record_end: str, relative_paths: Sequence[str]) -> DataFrame:
@@ -116,11 +127,11 @@ class RawLayer:
         )
 
     def _header_repeats(self, batch: RawBatch) -> DataFrame:
-        return self._repeated(_header_as_read(batch.file), batch.header_repeats).select(
-            F.lit(batch.file.feed.name).alias("feed"),
-            F.lit(batch.file.ingest_date).alias("ingest_date"),
-            F.col("value").alias("record_text"),
-        )
+        return _of_file(batch.file, self._repeated(_header_as_read(batch.file), batch.header_repeats))
+
+    def _parsed(self, batch: RawBatch) -> DataFrame:
+        _, records = read_csv_records(self.root / batch.relative_path)
+        return _of_file(batch.file, records)
 
     def _write(self, file: DeliveredFile, lines: DataFrame, record_end: str) -> None:
         (
@@ -136,6 +147,10 @@ class RawLayer:
         return lines.select(F.lit(line).alias("value"))
 
 
+def _of_file(file: DeliveredFile, texts: DataFrame) -> DataFrame:
+    return texts.select(F.lit(file.feed.name), F.lit(file.ingest_date), "*").toDF("feed", "ingest_date", "record_text")
+
+
 def _relative_path(feed: Feed, ingest_date: date) -> str:
     return f"{feed.name}/ingest_date={ingest_date.isoformat()}"
 

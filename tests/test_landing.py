@@ -51,8 +51,10 @@ def test_raw_part_files_are_plain_csv_with_a_header(spark, warehouse):
     found = {}
     for part in Path(warehouse.raw.root.path, landed.relative_path).glob("part-*"):
         with part.open(newline="", encoding="utf-8") as lines:
-            found |= {row["id"]: row["text"] for row in csv.DictReader(lines)}
-    assert found == {"1": "dos\r\nlines", "2": "plain", "3": 'a "b"'}
+            found |= dict(csv.reader(lines))
+    assert found == {"id": "text", "1": "dos\r\nlines", "2": "plain", "3": 'a "b"'}
+    as_delivery = csv_folder.read_csv_folder(warehouse.raw.root, DAY_1, {"reviews": landed.relative_path})
+    assert texts(as_delivery.records) == texts(warehouse.raw.records(landed)) == texts(records)
 
 
 def test_landing_replaces_only_its_own_batch_and_warns_about_missing_feeds(spark, warehouse, tmp_path, caplog):
@@ -128,8 +130,14 @@ def test_batches_read_together_keep_their_own_headers_and_endings(spark, warehou
     )
 
 
-def test_a_stray_quote_does_not_swallow_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_folder, "_MAX_LINES_PER_RECORD", 3)
-    lines = ['1,"stray', "2,b", "3,c", "4,d", '5,stray"', '6,"never closed', "7,e"]
-    (tmp_path / "reviews.csv").write_text("\n".join(["header", *lines]))
-    assert texts(csv_folder.read_csv_folder(Folder(spark, str(tmp_path)), DAY_1).records) == lines
+@pytest.mark.parametrize("split_bytes", [97, 1 << 20])
+def test_a_stray_quote_spoils_only_its_own_record_and_never_another_part(spark, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    sound = [f'{no},"two\n""lines""\n","and\nmore"' if no % 10 == 0 else f"{no},plain" for no in range(100)]
+    first = [*sound[:5], '100,a 32" tv', *sound[5:50], '101,"cut off', *sound[50:], '102,"never closed', "103,e"]
+    second = ['104,closes nothing"', '105,a 32" tv,"on\ntwo lines"', *sound[:21]]
+    (tmp_path / "reviews.csv").mkdir()
+    for no, records in enumerate([first, second]):
+        (tmp_path / "reviews.csv" / f"part-{no}").write_text("\n".join(["header", *records]))
+    assert texts(csv_folder.read_csv_folder(Folder(session, str(tmp_path)), DAY_1).records) == sorted(first + second)
