@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import count_or_zero
-from tallyhouse.ingest.records import inspect_records, typed_rows
+from tallyhouse.ingest.records import count_unreadable, typed_rows
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.schema import FEEDS, Feed
 from tallyhouse.session import concurrently
@@ -85,7 +85,7 @@ def scan_batch(raw: RawLayer, feed: Feed, ingest_date: date) -> DataFrame:
         log.warning("RAW has no %s batch for %s", feed.name, ingest_date)
         return nothing
     records = raw.records(batch)
-    if unreadable := inspect_records(records, [feed]).where(F.col("fault").isin("malformed", "bad_value")).count():
+    if unreadable := count_unreadable(records, feed):
         log.warning("%s has %d unreadable records", batch.relative_path, unreadable)
         return nothing
     return typed_rows(records, feed)

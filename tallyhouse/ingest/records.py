@@ -51,6 +51,11 @@ def inspect_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return with_fields.select("*", *_field_checks(feeds)).select("*", *_record_checks(feeds))
 
 
+def count_unreadable(records: DataFrame, feed: Feed) -> int:
+    """How many records ``typed_rows`` could not read faithfully."""
+    return inspect_records(records, [feed]).where(F.col("fault").isin("malformed", "bad_value")).count()
+
+
 def fault_counts(inspected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per file, as identified by the columns ``by``: ``records_cnt`` and ``<fault>_cnt`` for each fault.
 

@@ -57,6 +57,16 @@ def test_a_batch_ends_as_its_last_sound_file(spark, warehouse, tmp_path, caplog)
     assert "{'malformed': 2, 'bad_value': 2, 'null_key': 1, 'duplicate_key': 2}" in caplog.text
 
 
+def test_all_files_of_a_date_are_judged_but_only_the_last_sound_one_is_written(spark, warehouse, tmp_path, monkeypatch):
+    contents = [["first,1,x,y"], ["second,1,x,y"], ["broken"]]
+    deliveries = deliveries_of(spark, tmp_path, *[File("sellers.csv", DAY_1, records) for records in contents])
+    writes, typed_rows = [], loading.typed_rows
+    monkeypatch.setattr(loading, "typed_rows", lambda *args: writes.append(args) or typed_rows(*args))
+    assert [verdict.sound for verdict in land_and_load(deliveries, warehouse, DAY_1)] == [True, True, False]
+    assert sorted_tuples(warehouse.staged_table(SELLERS).read()) == [("second", "1", "x", "y", DAY_1)]
+    assert (len(writes), warehouse.raw.batch(SELLERS, DAY_1).file.file_id) == (1, 3)
+
+
 def test_a_failed_load_keeps_its_batch_and_does_not_stop_other_feeds(spark, warehouse, tmp_path, monkeypatch, caplog):
     first = deliveries_of(spark, tmp_path / "first", File("sellers.csv", DAY_1, ["kept,01,x,y"]))
     land_and_load(first, warehouse, DAY_1)
