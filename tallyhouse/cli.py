@@ -129,7 +129,7 @@ def _rebuild_core(args: Namespace) -> None:
 
 
 def _merge_core(args: Namespace) -> None:
-    """Merge new batches into the order fact, the stable-key product dimension and the histories."""
+    """Merge new and corrected batches into the order fact, the stable-key product dimension and the histories."""
     warehouse = _warehouse(args)
     staging = warehouse.staging()
     merge_product_batches(staging, warehouse)
@@ -277,7 +277,7 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--as-of", type=landing.parse_load_date, metavar="DATE", help="ignore later batches")
     rebuild.add_argument("--with-items", action="store_true", help="also build the item fact")
     merge = add("merge-core", _merge_core, warehouse, shown)
-    merge.add_argument("--rebuild-history", action="store_true", help="after a merged batch has been corrected")
+    merge.add_argument("--rebuild-history", action="store_true", help="derive the histories anew from all batches")
     add("run", _run, warehouse, delivery, shown)
     add("publish", _publish, warehouse, _naming(publishing.REPORT_PACKAGES, publishing.DAILY_REPORTS))
     add("train", _train, warehouse, _naming(["models"]), shown)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.constants import constant_array
 from tallyhouse.functions.times import day_of
+from tallyhouse.history.corrections import apply_corrections
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.schema import BIGINT, BOOLEAN, DATE, PRODUCTS, TableSpec
@@ -57,14 +58,42 @@ def upserted(dimension: DataFrame, batch: DataFrame, keys: DataFrame | None = No
     )
 
 
+def restated(dimension: DataFrame, batches: DataFrame, newest: date | None) -> DataFrame:
+    """The dimension that all ``batches`` give, with the keys that ``dimension`` has handed out.
+
+    A product that no batch holds any more stays, inactive, because facts may still carry its key.
+    """
+    known = ["first_ingest_date", "src_ingest_date", *PRODUCTS.attributes]
+    last_rows = batches.groupBy("product_id").agg(
+        F.min("ingest_date").alias("first_ingest_date"),
+        F.max("ingest_date").alias("src_ingest_date"),
+        F.max_by(F.struct(*PRODUCTS.attributes), "ingest_date").alias("last"),
+    )
+    staged = last_rows.select("*", "last.*").select("product_id", F.struct(*known).alias("staged"))
+    is_active = F.coalesce(F.col("staged.src_ingest_date") == F.lit(newest).cast(DATE), F.lit(False))
+    return (
+        dimension.unionByName(new_keys(dimension, batches), allowMissingColumns=True)
+        .join(staged, "product_id", "left")
+        .withColumns({"is_active": is_active, "state": F.coalesce("staged", F.struct(*known))})
+        .select("product_sk", "product_id", "is_active", "state.*")
+    )
+
+
 def merge_product_batches(staging: Staging, warehouse: Warehouse) -> StoredTable:
     """Merge into the stable-key dimension, one at a time, the batches after the last one that it holds.
 
-    Keys are reserved for the whole backlog in one sort. A restart reserves the same ones again.
+    Keys are reserved for the whole backlog in one sort. A restart reserves the same ones again. If a
+    batch that is already merged has been corrected, the dimension is restated from all batches.
     """
     table = warehouse.core_table(DIM_PRODUCT_STABLE)
     table.recover()
     merged_through = table.read().agg(F.max("src_ingest_date")).first()[0]
+
+    def restate() -> None:
+        table.merge(partial(restated, batches=staging.table(PRODUCTS), newest=staging.newest_date(PRODUCTS)))
+
+    if apply_corrections(table, staging, PRODUCTS, merged_through, restate):
+        return table
     if backlog := [day for day in staging.batch_dates(PRODUCTS) if merged_through is None or day > merged_through]:
         unmerged = staging.table(PRODUCTS).where(F.col("ingest_date") >= backlog[0])
         reserved = materialize(new_keys(table.read(), unmerged))

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import functions as F
 
+from tallyhouse.history.corrections import apply_corrections
 from tallyhouse.operators.snapshots import continued_versions, versions
 from tallyhouse.schema import BOOLEAN, DATE, INT, PRODUCTS, SELLERS, Feed, TableSpec
 from tallyhouse.sources.staging import Staging
@@ -35,10 +36,15 @@ class VersionedDimension:
         return table
 
     def extend(self, staging: Staging, warehouse: Warehouse) -> StoredTable:
-        """Carry the stored versions on through the batches after their last change, reading no earlier one."""
+        """Carry the stored versions on through the batches after their last change, reading no earlier one.
+
+        If one of those earlier batches has been corrected, the history is rebuilt instead.
+        """
         table = warehouse.core_table(self.spec)
         table.recover()
         last_change = table.read().agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0]
+        if apply_corrections(table, staging, self.feed, last_change, lambda: self.rebuild(staging, warehouse)):
+            return table
         recent = staging.after(last_change) if last_change else staging
         if dates := recent.batch_dates(self.feed):
             table.merge(lambda history: continued_versions(history, recent.table(self.feed), dates, self.feed.key))

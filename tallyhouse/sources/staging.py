@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class Staging:
 
     def table(self, feed: Feed) -> DataFrame:
         """All batches side by side. Most rows appear once in each."""
-        return self._read(feed, self._is_visible)
+        return self._read(feed, self.is_visible)
 
     def batch(self, feed: Feed, ingest_date: date | None) -> DataFrame:
         """The rows of one load date; none if the table lacks it."""
@@ -69,17 +70,28 @@ class Staging:
         """The table's load dates with rows, ascending."""
         return sorted(row.ingest_date for row in self.table(feed).select("ingest_date").distinct().collect())
 
+    def batch_versions(self, feed: Feed) -> dict[date, str]:
+        """Per load date, a text that changes when the batch does. A partitioned table tells it by its file names."""
+        location = self.location(feed)
+        if days := location.partition_values("ingest_date"):
+            visible = filter(self.is_visible, map(date.fromisoformat, days))
+            names = {day: " ".join((location / f"ingest_date={day}").children()) for day in visible}
+            return {day: sha256(listing.encode()).hexdigest() for day, listing in names.items()}
+        digest = F.bit_xor(F.xxhash64(*map(F.xxhash64, feed.columns)))
+        return dict(self.table(feed).groupBy("ingest_date").agg(F.hex(digest)).collect())
+
+    def is_visible(self, day: date) -> bool:
+        """Whether a load date lies between ``since`` and ``cutoff``."""
+        return (self.since or day) <= day <= (self.cutoff or day)
+
     def _dates_from_newest(self, feed: Feed) -> Iterator[date]:
         """Probe a partitioned table from its last folder backwards, so that old batches are never opened."""
         folders = self.location(feed).partition_values("ingest_date")
         if not folders:
             return reversed(self.batch_dates(feed))
-        visible = filter(self._is_visible, map(date.fromisoformat, reversed(folders)))
+        visible = filter(self.is_visible, map(date.fromisoformat, reversed(folders)))
         return (day for day in visible if not self.batch(feed, day).isEmpty())
 
-    def _is_visible(self, day: date) -> bool:
-        return (self.since or day) <= day <= (self.cutoff or day)
-
     def _read(self, feed: Feed, wanted: Callable[[date], bool]) -> DataFrame:
         rows = self.location(feed).read_parquet(
             feed.staged.ddl, "ingest_date", lambda value: wanted(date.fromisoformat(value))

@@ -195,3 +195,20 @@ def test_a_history_that_is_extended_step_by_step_equals_a_rebuilt_one(spark, awk
     for day in (first, second, last, last):
         table = PRODUCT_HISTORY.extend(staging.as_of(day), warehouse)
     assert_matches_definition(table.read(), awkward_dir, "dim_product_history")
+
+
+def test_a_corrected_batch_reaches_the_merged_tables_and_keys_stay(spark, warehouse):
+    staged, columns = warehouse.staged_table(schema.PRODUCTS), "product_id product_category_name ingest_date"
+    delivered = [("m", "typo", DAY_1), ("x", "mistake", DAY_1), ("z", "books", DAY_1), ("z", "books", DAY_2)]
+    corrected = [("a", "games", DAY_1), ("m", "toys", DAY_1), ("z", "books", DAY_1)]
+    for contents, dates in [(delivered, [DAY_1, DAY_2]), (corrected, [DAY_1])]:
+        staged.replace(batch(spark, schema.PRODUCTS, columns, *contents), dates)
+        dimension = products.merge_product_batches(warehouse.staging(), warehouse)
+        history = sorted_tuples(PRODUCT_HISTORY.extend(warehouse.staging(), warehouse).read())
+    assert sorted_tuples(dimension.read().select("product_sk", "product_id", "product_category_name", "is_active")) == [
+        (1, "m", "toys", False),
+        (2, "x", "mistake", False),
+        (3, "z", "books", True),
+        (4, "a", "games", False),
+    ]
+    assert history == sorted_tuples(PRODUCT_HISTORY.rebuild(warehouse.staging(), warehouse).read())
