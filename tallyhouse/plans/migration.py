@@ -11,6 +11,7 @@ def import_database(database: Database, warehouse: Warehouse, schema: str = "stg
     """Replace each staging table, with all its batches, by the database's table of the same SQL name.
 
     The tables go one after another, so that the database never has more than its allowed connections.
+    Each is divided by its key, so that even a single batch is read by all of them.
     """
     for name, feed in STAGED_TABLES.items():
-        warehouse.staged_table(feed).replace(database.read(f"{schema}.{name}", split_by="ingest_date"))
+        warehouse.staged_table(feed).replace(database.read(f"{schema}.{name}", split_by=feed.key[0]))

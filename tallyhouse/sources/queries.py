@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import LOAD_DATE
-from tallyhouse.ingest.records import typed_rows
+from tallyhouse.ingest.records import count_unreadable, typed_rows
 from tallyhouse.schema import ORDERS, REVIEWS
 from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources.csv_folder import read_csv_folder, write_csv_feed
@@ -18,7 +18,7 @@ from tallyhouse.sources.staging import Staging
 def database_orders_scan(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "stg_orders"
 ) -> DataFrame:
-    """Put the staged orders in a new database table and read them back over JDBC, in parallel.
+    """Read the orders of a database table over JDBC, in parallel. A missing table is first filled from staging.
 
     The default is an in-process database, which is dropped once its rows are read. On a cluster, pass
     one that all executors can reach.
@@ -26,7 +26,7 @@ def database_orders_scan(
     if database is None:
         with Database.in_process(spark) as own_database:
             return materialize(database_orders_scan(spark, data_dir, own_database, table))
-    database.write(Staging(spark, data_dir).table(ORDERS), table)
+    database.write(Staging(spark, data_dir).table(ORDERS), table, mode="ignore")
     return database.read(table, split_by="order_estimated_delivery_date")
 
 
@@ -34,4 +34,7 @@ def reviews_csv_export(spark: SparkSession, data_dir: str, load_date: date = LOA
     """Export one batch of reviews, line breaks and all, as CSV files and return the rows that those hold."""
     folder = scratch_folder(spark, "export")
     write_csv_feed(Staging(spark, data_dir).batch(REVIEWS, load_date), REVIEWS, folder)
-    return typed_rows(read_csv_folder(folder, load_date).feed_records([REVIEWS]), REVIEWS)
+    records = read_csv_folder(folder, load_date).feed_records([REVIEWS])
+    if unreadable := count_unreadable(records, REVIEWS):
+        raise ValueError(f"{unreadable} exported reviews cannot be read back")
+    return typed_rows(records, REVIEWS)

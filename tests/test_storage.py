@@ -14,7 +14,7 @@ from tallyhouse import scratch
 from tallyhouse.schema import ORDERS, SELLERS
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.queries import database_orders_scan
-from tallyhouse.sources.stored_table import WHOLE, StoredTable, by_key_hash
+from tallyhouse.sources.stored_table import WHOLE, Partitioning, StoredTable
 from tests.comparison import sorted_tuples
 from tests.tables import DAY_1, DAY_2, DAY_3, batch, rows, write_tables
 
@@ -49,7 +49,7 @@ def test_the_files_of_other_batches_are_not_even_listed(spark, warehouse):
     assert staging.as_of(DAY_1).batch(SELLERS, DAY_2).isEmpty()
 
 
-@pytest.mark.parametrize("partitioning", [WHOLE, by_key_hash("seller_id", 4)])
+@pytest.mark.parametrize("partitioning", [WHOLE, Partitioning("bucket", "int", "pmod(hash(seller_id), 4)", True)])
 def test_a_full_replacement_leaves_nothing_old_but_a_failed_one_changes_nothing(spark, folder, partitioning):
     table = StoredTable(folder, SELLERS.staged, partitioning).create()
     table.replace(sellers(spark, *[(name, DAY_1) for name in "abcdefgh"]))
@@ -122,7 +122,7 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
-@pytest.mark.parametrize("split_by", [None, "order_estimated_delivery_date", "ingest_date"])
+@pytest.mark.parametrize("split_by", [None, "order_id", "order_estimated_delivery_date", "ingest_date"])
 def test_a_database_round_trip_is_exact_however_the_read_is_split(spark, split_by):
     orders = batch(
         spark,
@@ -158,3 +158,15 @@ def test_every_hour_of_a_clock_change_survives_the_database(spark, tmp_path, jvm
     read_back = database_orders_scan(spark, write_tables(tmp_path, orders=orders))
     assert sorted_tuples(read_back.select("order_purchase_ts")) == [(time,) for time in times]
     assert jvm_with_daylight_saving.getDefault().getID() == "America/New_York"
+
+
+def test_an_existing_table_is_read_by_several_tasks_but_not_in_a_shifting_zone(spark, empty_dir, request):
+    orders = batch(spark, ORDERS, "order_id", *[(f"{no:02x}f",) for no in range(40)], ("'",), (None,))
+    with Database.in_process(spark) as database:
+        database.write(orders, "orders")
+        assert database_orders_scan(spark, empty_dir, database, "orders").count() == 42
+        per_task = database.read("orders", "order_id").groupBy(F.spark_partition_id()).count()
+        assert sorted(cnt for _, cnt in per_task.collect()) == [5] * 7 + [7]
+        request.getfixturevalue("jvm_with_daylight_saving")
+        with pytest.raises(RuntimeError, match="could shift timestamps in America/New_York"):
+            database.read("orders")
