@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import DATE, INT, STRING, TableSpec
+from tallyhouse.schema import DATE, STRING, TableSpec
 from tallyhouse.sources.filesystem import Folder
 
 # Write aside and swap in at the commit. The marker file would only land in the discarded side folder.
@@ -45,11 +45,6 @@ BY_PURCHASE_MONTH = Partitioning(
 )
 
 
-def by_key_hash(key: str, buckets: int) -> Partitioning:
-    """Equal-sized partitions, for tables that are updated by key."""
-    return Partitioning("bucket", INT, f"pmod(hash({key}), {buckets})", regroup=True)
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a declared schema.

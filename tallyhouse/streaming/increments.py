@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Folder
 
@@ -21,6 +22,11 @@ def stream_table(location: Folder, ddl: str, bytes_per_increment: int = BYTES_PE
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
+def delivered_ms() -> Column:
+    """When the file of a streamed row was written, which tells a corrected batch from the one that it replaces."""
+    return F.unix_millis("_metadata.file_modification_time").alias("delivered_ms")
+
+
 def drain(stream: DataFrame, progress: Folder, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass each increment that ``progress`` does not list as done to ``apply``, then stop.
 

@@ -2,33 +2,61 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
-from tallyhouse.schema import BIGINT, DATE, ORDERS, TableSpec
+from tallyhouse.schema import BIGINT, DATE, INT, ORDERS, TableSpec
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.stored_table import StoredTable, by_key_hash
-from tallyhouse.streaming.increments import drain
+from tallyhouse.sources.stored_table import Partitioning, StoredTable
+from tallyhouse.streaming.increments import delivered_ms, drain
+
+_ARRIVAL = {"increment_no": BIGINT, "delivered_ms": BIGINT}
 
-CURRENT_ORDERS = TableSpec("current_orders", {**ORDERS.staged.columns, "first_ingest_date": DATE}, ORDERS.key)
+ORDER_RUNS = TableSpec(
+    "order_runs", {**ORDERS.staged.columns, "first_ingest_date": DATE, **_ARRIVAL, "run": INT}, ("run", *ORDERS.key)
+)
 DAILY_ORDERS = TableSpec("daily_orders", {"purchase_date": DATE, "orders_cnt": BIGINT}, ("purchase_date",))
 
 
-def track_current_orders(orders: DataFrame, folder: Folder, buckets: int = 8) -> StoredTable:
-    """Keep in ``folder`` each order's row of its last load date, and the date on which it was first seen.
+@dataclass(frozen=True)
+class CurrentOrders:
+    """The last known state of each order, stored as a few runs that each hold an order at most once."""
 
-    An increment rewrites only the hash buckets that it touches; their number must not change between
-    runs. The merge takes a maximum and a minimum, so order and repeats cannot affect it.
-    """
-    table = StoredTable(folder / CURRENT_ORDERS.name, CURRENT_ORDERS, by_key_hash("order_id", buckets)).create()
+    runs: StoredTable
 
-    def upsert(increment: DataFrame, _: int) -> None:
-        arrived = increment.withColumn("first_ingest_date", F.col("ingest_date"))
-        table.merge(lambda stored: _last_known(stored.unionByName(arrived)), table.partitions_of(increment))
+    def read(self) -> DataFrame:
+        """One row per order."""
+        return _last_known(self.runs.read()).drop(*_ARRIVAL)
 
-    drain(orders, folder / "progress", upsert)
-    return table
+    def upsert(self, increment: DataFrame, number: int) -> None:
+        """Store an increment as a new run, which takes in the runs that are not much larger than itself.
+
+        So a small increment writes little, and the number of runs stays logarithmic. Nothing is emptied
+        before the new run is stored, and rows that a stop leaves in two runs do no harm.
+        """
+        sizes = dict(self.runs.read().groupBy("run").count().collect())
+        size, absorbed = increment.count(), []
+        for run in sorted(sizes, key=sizes.get):
+            if sizes[run] <= 2 * size:
+                size, absorbed = size + sizes[run], [*absorbed, run]
+        free = next(run for run in count() if run not in sizes)
+        arrived = increment.withColumns({"first_ingest_date": F.col("ingest_date"), "increment_no": F.lit(number)})
+        rows = _last_known(self.runs.read(absorbed).drop("run").unionByName(arrived))
+        self.runs.replace(rows.withColumn("run", F.lit(free)), [free, *absorbed])
+
+
+def track_current_orders(orders: DataFrame, folder: Folder) -> CurrentOrders:
+    """Keep in ``folder`` each order's row of its last load date, and the date on which it was first seen.
+
+    Of two rows of one load date, the one that was delivered later is a correction and wins.
+    """
+    current = CurrentOrders(StoredTable(folder / ORDER_RUNS.name, ORDER_RUNS, Partitioning("run", INT)).create())
+    drain(orders.select("*", delivered_ms()), folder / "progress", current.upsert)
+    return current
 
 
 def count_daily_orders(orders: DataFrame, folder: Folder) -> StoredTable:
@@ -50,10 +78,11 @@ def count_daily_orders(orders: DataFrame, folder: Folder) -> StoredTable:
 
 
 def _last_known(rows: DataFrame) -> DataFrame:
+    recency = ["ingest_date", *_ARRIVAL]
     return (
         rows.groupBy("order_id")
         .agg(
-            F.max_by(F.struct(*ORDERS.attributes, "ingest_date"), "ingest_date").alias("last"),
+            F.max_by(F.struct(*ORDERS.attributes, *recency), F.struct(*recency)).alias("last"),
             F.min("first_ingest_date").alias("first_ingest_date"),
         )
         .select("order_id", "last.*", "first_ingest_date")

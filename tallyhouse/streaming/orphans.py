@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import DATE, INT, MONEY, ORDER_ITEMS, ORDERS, STRING, TableSpec
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.stored_table import BY_LOAD_DATE, StoredTable
-from tallyhouse.streaming.increments import drain
+from tallyhouse.streaming.increments import delivered_ms, drain
 
 SEEN_HEADERS = TableSpec("seen_headers", {"order_id": STRING, "ingest_date": DATE}, ORDERS.staged.key)
 UNMATCHED_ITEMS = TableSpec(
@@ -23,7 +23,8 @@ def track_orphan_items(items: DataFrame, orders: DataFrame, folder: Folder) -> S
     """Keep in ``folder`` the items whose batch has shown no header yet, with the first later batch that has one.
 
     A stream-to-stream outer join would need a watermark and could not take back an orphan, so both
-    sides are kept as tables. An increment reads only headers from its own oldest load date on.
+    sides are kept as tables. An increment reads only headers from its own oldest load date on. An
+    item that is delivered again replaces its stored row.
     """
     headers = StoredTable(folder / SEEN_HEADERS.name, SEEN_HEADERS, BY_LOAD_DATE).create()
     unmatched = StoredTable(folder / UNMATCHED_ITEMS.name, UNMATCHED_ITEMS).create()
@@ -34,10 +35,10 @@ def track_orphan_items(items: DataFrame, orders: DataFrame, folder: Folder) -> S
         headers.append(increment.where(is_header))
         oldest = increment.agg(F.min("ingest_date")).first()[0]
         relevant = headers.read().where(F.col("ingest_date") >= F.lit(oldest))
-        arrived = increment.where(~is_header).withColumn("resolved_ingest_date", F.lit(None).cast(DATE))
-        unmatched.merge(lambda stored: _still_unmatched(stored.unionByName(arrived), relevant))
+        arrived = increment.where(~is_header)
+        unmatched.merge(lambda stored: _still_unmatched(stored.unionByName(arrived, allowMissingColumns=True), relevant))
 
-    events = items.select(*UNMATCHED_ITEMS.key, "price").unionByName(
+    events = items.select(*UNMATCHED_ITEMS.key, "price", delivered_ms()).unionByName(
         orders.select(*SEEN_HEADERS.columns), allowMissingColumns=True
     )
     drain(events, folder / "progress", match)
@@ -45,10 +46,11 @@ def track_orphan_items(items: DataFrame, orders: DataFrame, folder: Folder) -> S
 
 
 def _still_unmatched(items: DataFrame, headers: DataFrame) -> DataFrame:
+    last_price = F.max_by("price", F.coalesce("delivered_ms", F.lit(-1))).alias("price")
     orphans = (
         lookup(items, headers, SEEN_HEADERS.key, "left_anti")
-        .groupBy(*UNMATCHED_ITEMS.key, "price")
-        .agg(F.min("resolved_ingest_date").alias("resolved_ingest_date"))
+        .groupBy(*UNMATCHED_ITEMS.key)
+        .agg(last_price, F.min("resolved_ingest_date").alias("resolved_ingest_date"))
     )
     later_headers = (
         orphans.select(*SEEN_HEADERS.key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -101,3 +102,25 @@ def test_an_orphan_follows_the_headers_that_reach_a_warehouse(spark, warehouse,
         headers.append(batch(spark, ORDERS, "order_id ingest_date", ("o", header_date)))
         streams = [stream_table(table.folder, table.spec.ddl) for table in (items, headers)]
         assert sorted_tuples(track_orphan_items(*streams, folder).read().select("resolved_ingest_date")) == expected
+
+
+def test_a_corrected_batch_replaces_its_rows_in_both_tables(spark, warehouse, folder):
+    items, headers = warehouse.staged_table(ORDER_ITEMS), warehouse.staged_table(ORDERS)
+    for status, price in [("shipped", Decimal(99)), ("canceled", Decimal(10))]:
+        items.replace(batch(spark, ORDER_ITEMS, "order_id order_item_id price", ("orphan", 1, price)), [DAY_1])
+        headers.replace(batch(spark, ORDERS, "order_id order_status", ("o", status)), [DAY_1])
+        streams = [stream_table(table.folder, table.spec.ddl) for table in (items, headers)]
+        orphans, current = track_orphan_items(*streams, folder / "a"), track_current_orders(streams[1], folder / "b")
+        assert sorted_tuples(orphans.read().select("price")) == [(price,)]
+        assert sorted_tuples(current.read().select("order_status")) == [(status,)]
+
+
+def test_a_small_increment_writes_only_its_own_rows(spark, warehouse, folder):
+    headers = warehouse.staged_table(ORDERS)
+    for day, size in [(DAY_1, 500), (DAY_2, 20)]:
+        before = set(Path(folder.path).rglob("*.parquet"))
+        headers.append(batch(spark, ORDERS, "order_id ingest_date", *[(str(no), day) for no in range(size)]))
+        current = track_current_orders(stream_table(headers.folder, headers.spec.ddl), folder)
+        written = set(Path(folder.path).rglob("*.parquet")) - before
+        assert sum(pq.read_metadata(file).num_rows for file in written) == size
+    assert sorted_tuples(current.read().groupBy("ingest_date").count()) == [(DAY_1, 480), (DAY_2, 20)]
