@@ -1,21 +1,22 @@
 """Exact co-occurrence of items in baskets of any size, without listing every pair of a basket.
 
-An item is never paired inside its own largest basket; what that basket contributes follows from its
-size or from one membership test. So the largest basket of all, even with a third of the rows, is
-never expanded. This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity
-Joins in Data Cleaning" (2006).
+Narrow baskets are expanded into their pairs. Wide ones are paired only where two of them overlap, and
+are united as bitmaps. An item is never paired inside its own largest wide basket, so the largest of
+all, even with a third of the rows, is never expanded. That is the prefix filter of Chaudhuri et al.,
+"A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, repeated_lookup
+from tallyhouse.operators.joins import Salting, lookup, repeated_lookup
+from tallyhouse.operators.ordering import with_position
 from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_tasks
 
@@ -24,6 +25,8 @@ _WIDE_BASKET = 64
 _STEPS_PER_PLAN = 4
 # Twins are items that lie in exactly the same wide baskets, as told by a 128-bit fingerprint.
 _TWINS = ["twins_1", "twins_2"]
+# Two items, the one with fewer wide baskets first.
+_PAIR = ["rarer", "commoner"]
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,7 @@ class Baskets:
         summaries = sized.groupBy("name").agg(
             F.count("*").alias("baskets_cnt"),
             F.count_if(F.col("size") > 1).alias("shared_baskets_cnt"),
+            F.count_if(_is_wide()).alias("wide_baskets_cnt"),
             F.sum(F.col("size") - 1).alias("weight"),
             F.max(F.struct("size", "basket")).alias("largest"),
             *fingerprint,
@@ -61,31 +65,20 @@ class Baskets:
     def repeated_pairs(self) -> DataFrame:
         """The names ``item_a`` < ``item_b`` that share at least two baskets, and the baskets with both and with each.
 
-        Of two shared baskets, the smaller is the largest of neither item, so such a pair is always
-        met. The only shared basket that can be missed is the smaller of their two largest.
+        Candidates are the pairs of narrow baskets and those that two wide ones may share.
         """
-        lesser = self._lesser_memberships().select("basket", "size", "item", "largest")
-        met = (
-            _combined(lesser, lesser.toDF("basket", "size", "other", "other_largest"))
-            .where(F.col("item") < F.col("other"))
-            .groupBy("item", "other", "largest", "other_largest")
-            .count()
-        )
-        to_look_for = F.when(F.col("largest") < F.col("other_largest"), F.col("other")).otherwise(F.col("item"))
-        unchecked = materialize(
-            met.select(
-                F.col("item").alias("a"),
-                F.col("other").alias("b"),
-                "count",
-                F.least("largest", "other_largest")["basket"].alias("basket"),
-                to_look_for.alias("item"),
-            )
-        )
+        narrow = self.members.where(~_is_wide() & (F.col("baskets_cnt") > 1)).select("basket", _ranked("one"))
+        met = narrow.join(narrow.toDF("basket", "other"), "basket").where("one < other").select(*_pair(), F.lit(True))
+        if self._wide_baskets_overlap:
+            met = met.union(self._wide_candidates().where("one != other").select(*_pair(), F.lit(False)))
+        counted = met.toDF(*_PAIR, "is_narrow").groupBy(*_PAIR).agg(F.count_if("is_narrow").alias("narrow_cnt"))
+        candidates = materialize(counted)
         pairs = (
-            lookup(unchecked, self.members.select("basket", "item", "size"), ["basket", "item"])
-            .select("a", "b", (F.col("count") + F.col("size").isNotNull().cast("int")).alias("baskets_both"))
+            candidates.join(self._shared_wide_baskets(candidates), _PAIR, "left")
+            .selectExpr("rarer AS a", "commoner AS b", "narrow_cnt + coalesce(wide_cnt, 0) AS baskets_both")
             .where(F.col("baskets_both") >= 2)
         )
+        unchecked = candidates.selectExpr("rarer AS a", "commoner AS b")
         for end in ("a", "b"):
             described = self.items.select(F.col("item").alias(end), F.struct("name", "baskets_cnt").alias(f"end_{end}"))
             pairs = lookup(pairs, described, end, "inner", skew_of=unchecked)
@@ -99,17 +92,16 @@ class Baskets:
         An item's largest basket counts by its size. What further wide baskets add is worked out once
         for all twins, and only narrow baskets are expanded item by item.
         """
-        lesser, wide = self._lesser_memberships().select("basket", "size", "item", "largest", *_TWINS), _is_wide()
-        others = self.members.select("basket", "size", F.col("item").alias("other"))
-        met_by_twins = _met(_combined(lesser.where(wide).drop("item").distinct(), others.where(wide)), _TWINS)
-        met_by_item = _met(lesser.where(~wide).join(others.where(~wide), ["basket", "size"]), [*_TWINS, "item"])
-        shared = lookup(met_by_twins, others, ["basket", "other"], "left_anti")
-        own = lookup(met_by_item, others, ["basket", "other"], "left_anti")
-        own = lookup(own, shared, [*_TWINS, "other"], "left_anti", skew_of=met_by_item)
-        counted = self.items.join(own.groupBy("item").agg(F.count("*").alias("own_cnt")), "item", "left")
-        shared_counts = shared.groupBy(*_TWINS).agg(F.count("*").alias("shared_cnt"))
-        counted = lookup(counted, shared_counts, _TWINS, skew_of=self.items).fillna(0, ["own_cnt", "shared_cnt"])
-        neighbours_cnt = F.col("largest.size") - 1 + F.col("own_cnt") + F.col("shared_cnt")
+        lesser = self._lesser_memberships().where(~_is_wide()).select("basket", "largest", _ranked("one"))
+        met = lesser.join(self.members.where(~_is_wide()).select("basket", _ranked("other")), "basket")
+        met = materialize(met.select("one.item", "largest.basket", F.col("other.item").alias("met"), *_pair()).distinct())
+        own = lookup(met, self.members.selectExpr("basket", "item AS met"), ["basket", "met"], "left_anti")
+        counted = self.items.withColumn("united_cnt", F.lit(0))
+        if self._wide_baskets_overlap:
+            own = own.join(self._shared_wide_baskets(met.select(*_PAIR).distinct()), _PAIR, "left_anti")
+            counted = lookup(self.items, self._beyond_largest(), _TWINS)
+        counted = counted.join(own.groupBy("item").agg(F.count("*").alias("own_cnt")), "item", "left")
+        neighbours_cnt = F.col("largest.size") - 1 + F.zeroifnull("own_cnt") + F.zeroifnull("united_cnt")
         return counted.select("name", neighbours_cnt.alias("neighbours_cnt"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
@@ -139,14 +131,74 @@ class Baskets:
         """Each item's memberships apart from that of its largest basket."""
         return self.members.where((F.col("size") > 1) & (F.col("basket") != F.col("largest.basket")))
 
+    @cached_property
+    def _wide_baskets_overlap(self) -> bool:
+        return not self.items.where(F.col("wide_baskets_cnt") > 1).isEmpty()
+
+    def _shared_wide_baskets(self, pairs: DataFrame) -> DataFrame:
+        """``wide_cnt`` for the distinct pairs that share any. Only the baskets of the rarer item are tried."""
+        wide = self.members.where(_is_wide()).select("basket", "item")
+        tried = lookup(pairs.select(*_PAIR), wide.toDF("basket", "rarer"), "rarer", "inner")
+        shared = lookup(tried, wide.toDF("basket", "commoner"), ["basket", "commoner"], "left_semi", skew_of=pairs)
+        return shared.groupBy(*_PAIR).agg(F.count("*").alias("wide_cnt"))
+
+    def _wide_candidates(self) -> DataFrame:
+        """Items ``one`` and ``other``, among them all that share two wide baskets.
+
+        An item lists the pairs of its baskets, and items are paired where two baskets share several. A hub,
+        which would list more pairs of baskets than it has fellow members, is paired with those instead.
+        """
+        is_hub = F.pow("wide_baskets_cnt", 2) > F.col("weight") - F.col("largest.size")
+        lesser = self._lesser_memberships().where(_is_wide())
+        larger = self.members.where(_is_wide() & ~is_hub).select("item", F.struct("size", "basket").alias("larger"))
+        wedges = lesser.where(~is_hub).join(larger, "item").where(F.struct("size", "basket") < F.col("larger"))
+        overlaps = materialize(wedges.groupBy("basket", "larger").count().where(F.col("count") > 1))
+        costs = overlaps.groupBy("basket").agg(F.sum(F.pow("count", 2)).alias("cost"))
+        shared = lookup(wedges, lookup(overlaps, costs, "basket"), ["basket", "larger"], "inner", skew_of=lesser)
+        # The overlaps of one basket are paired together where that is cheaper than one by one.
+        group = F.xxhash64("basket", F.when(F.col("cost") < F.pow("size", 2), F.col("larger.basket")))
+        inside = materialize(shared.select(group.alias("basket"), _ranked("one")).distinct())
+        hubs, fellows = (rows.select("basket", _ranked("one")) for rows in (lesser.where(is_hub), lesser))
+        return _combined(inside.union(hubs), inside.union(fellows).toDF("basket", "other"))
+
+    def _beyond_largest(self) -> DataFrame:
+        """Per twins, ``united_cnt``: how many items their other wide baskets add to the largest.
+
+        A basket is a bitmap for each chunk of item numbers. Items are numbered by their largest basket, so
+        that a basket needs few chunks, and the largest is looked at only in the chunks that the others touch.
+        """
+        wide_items = self.items.where(F.col("wide_baskets_cnt") > 0).select("item", "largest")
+        places = with_position(wide_items, ["largest", "item"], "place").drop("largest")
+        placed = self.members.where(_is_wide()).join(places, "item")
+        chunks = placed.groupBy("basket", F.bitmap_bucket_number("place").alias("chunk"))
+        bitmaps = materialize(chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")))
+        # Bitmaps compress to almost nothing, so their size on disk is no reason to broadcast them.
+        bitmaps = bitmaps.hint("merge")
+        lesser = self._lesser_memberships().where(_is_wide())
+        owned = lesser.select(*_TWINS, "basket", F.col("largest.basket").alias("largest")).distinct()
+        by_basket, by_largest = (Salting.detect(owned, [key]) for key in ("basket", "largest"))
+        touched = by_basket.join(by_basket.spread(owned), bitmaps, ["basket"], "inner")
+        known = bitmaps.toDF("largest", "chunk", "known")
+        both = by_largest.join(by_largest.spread(touched), known, ["largest", "chunk"], "left").select(
+            *_TWINS, "chunk", F.bitmap_count("known").alias("known_cnt"), F.explode(F.array("bitmap", "known"))
+        )
+        added = F.bitmap_count(F.bitmap_or_agg("col")) - F.zeroifnull(F.max("known_cnt"))
+        per_chunk = both.groupBy(*_TWINS, "chunk").agg(added.alias("added"))
+        return per_chunk.groupBy(*_TWINS).agg(F.sum("added").alias("united_cnt"))
+
 
 def _is_wide() -> Column:
     return F.col("size") > _WIDE_BASKET
 
 
-def _met(encounters: DataFrame, owner: Sequence[str]) -> DataFrame:
-    """Per owner, the distinct ``other`` items, next to the owner's largest ``basket``."""
-    return materialize(encounters.select(*owner, "other", F.col("largest.basket").alias("basket")).distinct())
+def _ranked(name: str) -> Column:
+    """An item as a value that sorts by its number of wide baskets."""
+    return F.struct("wide_baskets_cnt", "item").alias(name)
+
+
+def _pair() -> list[Column]:
+    """The columns of ``_PAIR`` for the ranked items ``one`` and ``other``."""
+    return [F.least("one", "other")["item"].alias("rarer"), F.greatest("one", "other")["item"].alias("commoner")]
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -164,7 +216,7 @@ def _combined(left: DataFrame, right: DataFrame) -> DataFrame:
         return rows.groupBy("basket").agg(F.ceil(F.count("*") / math.isqrt(_PAIRS_PER_TASK)).alias(axis))
 
     grids = materialize(blocks(left, "down").join(blocks(right, "across"), "basket"))
-    tile = ["basket", "size", "down", "across"]
+    tile = ["basket", "down", "across"]
 
     def tiled(rows: DataFrame, cut: str, copied: str) -> DataFrame:
         return (

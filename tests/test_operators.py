@@ -161,3 +161,13 @@ def test_a_giant_basket_is_not_copied_for_the_wide_ones_that_overlap_it(sharded_
     assert indexed.repeated_pairs().count() == math.comb(50, 2)
     found = indexed.neighbour_counts().groupBy("neighbours_cnt").count()
     assert sorted_tuples(found) == [(99, 50), (199_999, 199_950), (200_049, 50)]
+
+
+def test_wide_baskets_that_cross_are_not_expanded_even_around_a_hub(spark, stored_sizes):
+    side, sizes = 150, stored_sizes(baskets)
+    grid = spark.range(side * side).selectExpr(f"explode(array(id div {side}, {side} + id % {side})) AS b", "id AS i")
+    indexed = baskets.Baskets.of(grid.union(spark.range(2 * side).selectExpr("id", "-1")), "b", "i")
+    assert tuples(indexed.repeated_pairs().groupBy("item_a", "baskets_both").count()) == [(-1, 2, side * side)]
+    found = indexed.neighbour_counts().groupBy("neighbours_cnt").count()
+    assert sorted_tuples(found) == [(2 * side - 1, side * side), (side * side, 1)]
+    assert max(sizes) <= 2 * side * (side + 1)
