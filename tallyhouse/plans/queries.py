@@ -17,6 +17,7 @@ from tallyhouse.plans import bootstrap
 from tallyhouse.plans.daily_load import check_reload, land_and_load, run_daily_load
 from tallyhouse.plans.end_to_end import run_warehouse
 from tallyhouse.plans.staging_rebuild import StagingRebuild
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.deliveries import Deliveries
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,10 +27,14 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, fill its staging layer, set it up again and describe its tables."""
     warehouse = Warehouse.scratch(spark)
     prefix = f"warehouse_{uuid.uuid4().hex}_"
-    bootstrap.set_up(warehouse, prefix)
-    warehouse.import_staging(Staging(spark, data_dir))
-    bootstrap.set_up(warehouse, prefix)
-    return bootstrap.describe(spark, prefix)
+    try:
+        bootstrap.set_up(warehouse, prefix)
+        warehouse.import_staging(Staging(spark, data_dir))
+        bootstrap.set_up(warehouse, prefix)
+        return materialize(bootstrap.describe(spark, prefix))
+    finally:
+        for layer in bootstrap.LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {prefix}{layer} CASCADE")
 
 
 def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
