@@ -23,7 +23,7 @@ SYMBOLS = "[#*$%&|<>]"
 
 # The bins of the character histogram: small and caseless letters, white space, the punctuation of plain
 # prose, capitals, digits and symbols. A last bin takes all other characters.
-CHARACTER_CLASSES = (r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\s", r"[.,;:'\"()\-。、，]", r"[\p{Lu}\p{Lt}]", r"\p{N}", SYMBOLS)
+CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\s", r"[.,;:'\"()\-。、，]", r"[\p{Lu}\p{Lt}]", r"\p{N}", SYMBOLS)
 
 _WINDOW_WORDS = 3
 
@@ -149,13 +149,24 @@ def _compare(histogram: Column, reference: Column, min_size: int) -> Column:
     return let(histogram, compared)
 
 
-def _character_histogram(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Strip one class after another, the commonest first, so that only the first pass sees the whole text."""
+def _character_histogram(text: Column) -> Column:
+    """Most of a text is long runs of a to z and spaces. Those are counted by size, and only the rest is classified."""
+
+    def with_plain_ones(rest: Column) -> Column:
+        n_plain = F.octet_length(text) - F.octet_length(rest)
+        n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        plain = let(n_spaces, lambda spaces: F.array(n_plain - spaces, spaces))
+        return F.zip_with(_class_counts(rest, CHARACTER_CLASSES), plain, lambda cnt, more: cnt + F.zeroifnull(more))
+
+    return let(F.regexp_replace(text, "[a-z ]+", ""), with_plain_ones)
+
+
+def _class_counts(text: Column, classes: Sequence[str]) -> Column:
     if not classes:
         return F.array(F.length(text))
     return let(
         F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.array_prepend(_character_histogram(rest, classes[1:]), F.length(text) - F.length(rest)),
+        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
     )
 
 
@@ -187,7 +198,7 @@ def _base_measures(text: Column) -> Column:
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in named.items()])
 
-    return let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), measures)
+    return let(F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), ""), measures)
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
