@@ -37,8 +37,8 @@ _MIN_CUE_TEXTS = 2
 _MAX_CUES = 50_000
 _MAX_TRAINING_TASKS = 32
 
-# Weights of the worst margin, of the mean of the worst tenth, and of 1. Unless the labels say otherwise, one
-# sentence beyond the machine's border makes a text toxic.
+# Weights of the worst margin, of how far the mean of the worst tenth lies from it, and of 1. Unless labelled long
+# texts say otherwise, one sentence beyond the machine's border makes a text toxic.
 _DEFAULT_CURVE = np.array([4, 0, math.log(THRESHOLD / (1 - THRESHOLD))])
 _CURVE_STIFFNESS = 0.5
 _CURVE_STEPS = 40
@@ -219,8 +219,8 @@ def _worst_margins(machine: KernelMachine, texts: pa.Array) -> tuple[np.ndarray,
     margins, sizes = machine.margins(sentences.words), np.diff(sentences.offsets)
     descending = margins[np.lexsort((-margins, owners(sentences.offsets)))]
     starts, tenth = sentences.offsets[:-1][sizes > 0], (sizes[sizes > 0] + 9) // 10
-    totals = np.bincount(owners(offsets_of(tenth)), descending[ranges(starts, tenth)])
-    return sizes > 0, np.column_stack([descending[starts], totals / tenth, np.ones(len(starts))])
+    worst, totals = descending[starts], np.bincount(owners(offsets_of(tenth)), descending[ranges(starts, tenth)])
+    return sizes > 0, np.column_stack([worst, totals / tenth - worst, np.ones(len(starts))])
 
 
 def _fitted_curve(sample: DataFrame, machine: KernelMachine) -> np.ndarray:
