@@ -156,5 +156,6 @@ def _frequent_words(docs: DataFrame, n_words: int) -> DataFrame:
             yield pa.record_batch({"word": words.vocabulary, "cnt": counts})
 
     partial_counts = map_batches(docs.select(whole_text().alias("text")), counted, "word string, cnt long")
-    totals = partial_counts.where(F.octet_length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    short = partial_counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    totals = short.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     return totals.where("cnt > 1").orderBy(F.desc("cnt"), "word").limit(n_words).select("word")

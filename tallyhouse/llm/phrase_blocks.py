@@ -27,11 +27,12 @@ def to_blocks(phrases: pa.RecordBatch, buckets: np.ndarray, width: int) -> pa.Re
     phrases, buckets = phrases.take(order), buckets[order]
     places, (data, offsets) = _places(phrases, buckets), flat_bytes(phrases["phrase"])
     compress = zstandard.ZstdCompressor().compress
-    blocks = [
-        (int(buckets[run.start]), compress(_planes(places[run])), compress(data[offsets[run.start] : offsets[run.stop]]))
-        for run in runs(buckets // width)
-    ]
-    return pa.RecordBatch.from_pylist([dict(zip(_SCHEMA.names, block)) for block in blocks], _SCHEMA)
+
+    def block(run: slice) -> dict:
+        content = data[offsets[run.start] : offsets[run.stop]]
+        return {"bucket": buckets[run.start], "places": compress(_planes(places[run])), "phrases": compress(content)}
+
+    return pa.RecordBatch.from_pylist([block(run) for run in runs(buckets // width)], _SCHEMA)
 
 
 def places_only(phrases: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:

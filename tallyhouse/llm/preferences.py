@@ -74,7 +74,8 @@ def format_preferences(
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         whole_text().alias("text"),
     )
-    sizes = rows.groupBy("pair_id").agg(F.greatest(*[F.count_if(F.col("side") == side) for side in SIDES]).alias("size"))
+    longer_side = F.greatest(*[F.count_if(F.col("side") == side) for side in SIDES])
+    sizes = rows.groupBy("pair_id").agg(longer_side.alias("size"))
     long_pairs = materialize(sizes.where(F.col("size") > turns_per_row).select("pair_id"))
     parts = _side_by_side(lookup_usually_small(rows, long_pairs, "pair_id", "left_anti").withColumn("part", F.lit(0)))
     if not long_pairs.isEmpty():

@@ -38,7 +38,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures, its distances from its language's references, and whether it is kept."""
-    return assess_quality(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("lang", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return assess_quality(docs).drop("lang", "text")
 
 
 def token_stream(

@@ -56,7 +56,8 @@ def page_chunks(
     hashed = pages.select(page_id, url, payload.alias("payload")).withColumn("content", F.sha2("payload", 256))
     records = hashed.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "content"))))
     by_content = records.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    stored = by_content.agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("stored"), F.count("*").alias("n"))
+    of_largest_page = F.max(F.struct("page_id", "record_id"))["record_id"]
+    stored = by_content.agg(of_largest_page.alias("stored"), F.count("*").alias("n"))
     records = lookup_usually_small(records, materialize(stored.where("n > 1").drop("n")), "content")
 
     refers_to = F.nullif(F.col("stored"), F.col("record_id"))

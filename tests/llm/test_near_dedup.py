@@ -70,7 +70,8 @@ def test_odd_rows_chains_and_a_group_of_many_blocks(sharded_spark):
 def test_tiles_cover_all_unconnected_pairs_and_grow_only_with_the_outsiders(spark):
     members = [(1, node, 0.05, node if node < 10 else -1) for node in range(400)]
     tiles = defaultdict(set)
-    for *tile, node, _ in tuples(block_pairs(small_frame(spark, members, "group long, node long, weight double, label long"))):
+    seats = block_pairs(small_frame(spark, members, "group long, node long, weight double, label long"))
+    for *tile, node, _ in tuples(seats):
         tiles[tuple(tile)].add(node)
     met = {pair for nodes in tiles.values() for pair in combinations(sorted(nodes), 2)}
     assert met >= {(outsider, node) for outsider in range(10) for node in range(outsider + 1, 400)}

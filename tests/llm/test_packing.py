@@ -69,6 +69,7 @@ def test_odd_rows_reach_the_padded_sequences(sharded_spark):
     padded = training_sequences(pieces, pad_id, 500).orderBy("sequence_id").collect()
     for sequence, members in zip(padded, sequences, strict=True):
         assert sequence.lengths == [piece.length for piece in members]
-        assert sequence.ids == b"".join(piece.ids for piece in members) + id_bytes([pad_id] * (500 - sum(sequence.lengths)))
+        padding = id_bytes([pad_id] * (500 - sum(sequence.lengths)))
+        assert sequence.ids == b"".join(piece.ids for piece in members) + padding
     stored = np.frombuffer(b"".join(sequence.ids for sequence in padded), "<u4")
     assert Counter(stored[stored != pad_id].tolist()) == Counter(no for _, text in rows for no in [*token_ids(text), 2])

@@ -22,8 +22,8 @@ def rendered(turns):
 
 def conversation(rows, pair_id, side):
     own = [row[2:] for row in rows if row[:2] == (pair_id, side)]
-    ordered = sorted((turn is None, turn or 0, "unknown" if role is None else role, text or "") for turn, role, text in own)
-    return [turn[2:] for turn in ordered]
+    filled = [(turn is None, turn or 0, "unknown" if role is None else role, text or "") for turn, role, text in own]
+    return [turn[2:] for turn in sorted(filled)]
 
 
 def random_pairs():

@@ -34,7 +34,8 @@ def path_and_encoder(request):
 
 def packed_file(documents, width, block_ids):
     sink = pa.BufferOutputStream()
-    write_packed(sink, [(pa.array([no]), pa.array([id_bytes(ids)])) for no, ids in enumerate(documents)], width, block_ids)
+    batches = [(pa.array([no]), pa.array([id_bytes(ids)])) for no, ids in enumerate(documents)]
+    write_packed(sink, batches, width, block_ids)
     return sink.getvalue().to_pybytes()
 
 

@@ -90,7 +90,8 @@ def test_a_model_that_saw_one_class_finds_nothing_toxic(spark):
 
 def test_held_out_documents_are_judged_well(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    predicted = {row.doc_id: row.predicted for row in queries.toxicity_scores(spark, data_dir).collect() if row.held_out}
+    scored = queries.toxicity_scores(spark, data_dir).collect()
+    predicted = {row.doc_id: row.predicted for row in scored if row.held_out}
     labels = sample_rows(data_dir, "labels", ["doc_id", "toxic"])
     outcomes = Counter((toxic, predicted[doc_id]) for doc_id, toxic in labels if doc_id in predicted)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])

@@ -87,7 +87,8 @@ def test_archives_of_other_tools_are_read_without_a_manifest(spark, folder):
     record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:%s\r\ncontent-length:5\r\n\r\n%s\r\n\r\n"
     folder.write_file("plain.warc", record % (digest, b"hello"))
     folder.write_file("deep/altered.warc.gz", gzip.compress(record % (digest, b"jello")))
-    assert sorted(tuples(read_archives(folder).select("data", "digest_matches"))) == [(b"hello", True), (b"jello", False)]
+    found = tuples(read_archives(folder).select("data", "digest_matches"))
+    assert sorted(found) == [(b"hello", True), (b"jello", False)]
 
 
 @pytest.mark.parametrize("content", [b"junk\r\n", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort"])
