@@ -94,7 +94,8 @@ class Baskets:
         """
         lesser = self._lesser_memberships().where(~_is_wide()).select("basket", "largest", _ranked("one"))
         met = lesser.join(self.members.where(~_is_wide()).select("basket", _ranked("other")), "basket")
-        met = materialize(met.select("one.item", "largest.basket", F.col("other.item").alias("met"), *_pair()).distinct())
+        met = met.select("one.item", "largest.basket", F.col("other.item").alias("met"), *_pair())
+        met = materialize(met.distinct())
         own = lookup(met, self.members.selectExpr("basket", "item AS met"), ["basket", "met"], "left_anti")
         counted = self.items.withColumn("united_cnt", F.lit(0))
         if self._wide_baskets_overlap:

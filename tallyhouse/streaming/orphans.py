@@ -36,7 +36,7 @@ def track_orphan_items(items: DataFrame, orders: DataFrame, folder: Folder) -> S
         oldest = increment.agg(F.min("ingest_date")).first()[0]
         relevant = headers.read().where(F.col("ingest_date") >= F.lit(oldest))
         arrived = increment.where(~is_header)
-        unmatched.merge(lambda stored: _still_unmatched(stored.unionByName(arrived, allowMissingColumns=True), relevant))
+        unmatched.merge(lambda kept: _still_unmatched(kept.unionByName(arrived, allowMissingColumns=True), relevant))
 
     events = items.select(*UNMATCHED_ITEMS.key, "price", delivered_ms()).unionByName(
         orders.select(*SEEN_HEADERS.columns), allowMissingColumns=True
