@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from pathlib import Path
+from typing import Iterator, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,17 +19,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tallyhouse
-from tallyhouse.llm.buffers import slices
+from tallyhouse.llm.buffers import SLICE_BYTES, slices
 from tallyhouse.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 
 _ARCHIVE = "tallyhouse.zip"
 _SHIPPING = threading.Lock()
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = SLICE_BYTES * 19 // 20
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package's code to the executors, once per application, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once per application, so that they need not have it installed.
+
+    Unless the session says otherwise, batches are also made small: each is held by both the JVM and Python.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     with _SHIPPING:
         if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
@@ -41,8 +53,8 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, ddl)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(_tidying_up(batches)), ddl)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -63,11 +75,29 @@ def column_function(
     ``convert`` may hold a model of fixed size. It is broadcast, so each worker unpacks it once and keeps
     whatever it remembers from task to task.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(convert)
 
     @F.arrow_udf(ddl)
-    def converted(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(values[part]) for part in slices(values)])
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in _tidying_up(batches):
+            yield pa.concat_arrays([shared.value(values[part]) for part in slices(values)])
 
     return converted
+
+
+def _tidying_up(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The same batches. Before the first large one, the memory that earlier tasks left in this worker is returned.
+
+    Spark reuses a worker for job after job, and Python's allocators would keep the peak of each.
+    """
+    for batch in batches:
+        if batch.nbytes > SLICE_BYTES // 4:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            with suppress(AttributeError, OSError, TypeError):
+                ctypes.CDLL(None).malloc_trim(0)
+            yield batch
+            break
+        yield batch
+    yield from batches
