@@ -40,7 +40,7 @@ class QualityLimits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.22
+    max_character_distance: float = 0.19
     max_word_distance: float = 0.2
     chance_factor: float = 1.5
     min_characters: int = 200
