@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
-from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.operators.sizes import fits_broadcast, measured_size
 from tallyhouse.scratch import cached
 from tallyhouse.session import shuffle_tasks
 
@@ -22,6 +22,7 @@ _MIN_HOT_ROWS = 200
 _TRACKED_KEYS = 3000
 _PIECES_PER_TASK = 8
 _MAX_BROADCAST_ROWS = 200_000
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def lookup(
@@ -43,8 +44,9 @@ def lookup(
 
 
 def lookup_usually_small(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup`` in a narrow table that is cheap to count. It is broadcast only if the count shows that it is small."""
-    if table.count() > _MAX_BROADCAST_ROWS:
+    """``lookup`` in a table that is cheap to measure. It is broadcast only if its rows and bytes prove to be few."""
+    rows_cnt, bytes_cnt = measured_size(table)
+    if rows_cnt > _MAX_BROADCAST_ROWS or bytes_cnt > _MAX_BROADCAST_BYTES:
         return lookup(rows, table, on, how)
     return rows.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import shuffle_tasks
 
 _MIN_ROWS_TO_EVEN_OUT = 200_000
+_UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -16,6 +17,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured_size(frame: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes in those columns whose values may have any length."""
+    unbounded = [frame[name].cast("string") for name, kind in frame.dtypes if kind.startswith(_UNBOUNDED_TYPES)]
+    rows_cnt, *sizes = frame.agg(F.count("*"), *[F.sum(F.octet_length(column)) for column in unbounded]).first()
+    return rows_cnt, sum(size or 0 for size in sizes)
+
+
 def evened_out(rows: DataFrame) -> DataFrame:
     """Shuffle a scan ahead of costly work only if one task has over twice the rows that a core should get in all.
 

@@ -16,7 +16,7 @@ from tallyhouse.operators import baskets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import KeyViolation, require_key
 from tallyhouse.operators.frames import for_each_number, small_frame
-from tallyhouse.operators.joins import Salting, lookup
+from tallyhouse.operators.joins import Salting, lookup, lookup_usually_small
 from tallyhouse.operators.ordering import exact_quantiles, with_position
 from tallyhouse.operators.sizes import evened_out
 from tallyhouse.operators.snapshots import compare_contents
@@ -36,6 +36,14 @@ def test_a_salted_lookup_equals_a_plain_join(sharded_spark, how):
     assert sorted_tuples(lookup(rows, table, "key", how)) == sorted_tuples(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("key_bytes", "is_broadcast"), [(10, True), (2 << 20, False)])
+def test_a_table_of_few_rows_is_broadcast_only_if_they_are_short(sharded_spark, capsys, key_bytes, is_broadcast):
+    table = sharded_spark.range(10).select(F.repeat(F.col("id").cast("string"), key_bytes).alias("key"))
+    rows = sharded_spark.range(100).select(F.col("id").cast("string").alias("key"))
+    lookup_usually_small(rows, table, "key").explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(sharded_spark):
     rows = skewed_rows(sharded_spark)
     joined = lookup(rows, sharded_spark.range(3000).selectExpr("id AS key"), "key")
