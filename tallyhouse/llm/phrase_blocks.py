@@ -21,15 +21,17 @@ _COLUMNS = {"doc_id": "<i8", "variant": "<i8", "start": "<i4", "lead": "<i2"}
 _PLACE = np.dtype([*_COLUMNS.items(), ("size", "<i2"), ("bucket", "<u4")])
 
 
-def to_blocks(phrases: pa.RecordBatch, buckets: np.ndarray, width: int) -> pa.RecordBatch:
-    """One block for every ``width`` consecutive buckets, addressed to the bucket of any of its phrases."""
-    order = np.argsort(buckets // width, kind="stable")
-    phrases, buckets = phrases.take(order), buckets[order]
-    places, (data, offsets) = _places(phrases, buckets), flat_bytes(phrases["phrase"])
+def to_blocks(phrases: pa.RecordBatch, chosen: np.ndarray, buckets: np.ndarray, width: int) -> pa.RecordBatch:
+    """The phrases with the ``chosen`` numbers, in one block for every ``width`` consecutive buckets.
+
+    A block is addressed to the bucket of any of its phrases. Only one block's bytes are copied at a time.
+    """
+    order = chosen[np.argsort(buckets[chosen] // width, kind="stable")]
+    texts, places, buckets = phrases["phrase"], _places(phrases, buckets).take(order), buckets[order]
     compress = zstandard.ZstdCompressor().compress
 
     def block(run: slice) -> dict:
-        content = data[offsets[run.start] : offsets[run.stop]]
+        content, _ = flat_bytes(texts.take(order[run]))
         return {"bucket": buckets[run.start], "places": compress(_planes(places[run])), "phrases": compress(content)}
 
     return pa.RecordBatch.from_pylist([block(run) for run in runs(buckets // width)], _SCHEMA)

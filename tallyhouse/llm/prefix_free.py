@@ -31,6 +31,7 @@ TRIGGER = 8
 _TRIGGER_SPACING = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SUFFIXES_PER_STEP = 1 << 15
+_PHRASES_PER_STEP = 1 << 12
 _BYTES_PER_BATCH = 24 << 20
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -49,10 +50,9 @@ def parse(docs: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     per_batch = _BYTES_PER_BATCH // (2 * length)
     for origin in range(0, len(data) - length + 1, SLICE_BYTES):
         stretch = data[origin : origin + SLICE_BYTES + length - 1]
-        closing = _closing_triggers(stretch, length)
-        first = run_starts(closing)
-        last, trigger = np.append(first[1:], len(closing)) - 1, closing[first]
-        doc = np.searchsorted(bounds, origin + trigger.astype(np.int64), "right") - 1
+        first, trigger = _closing_triggers(stretch, length)
+        last = np.append(first[1:] - 1, len(stretch) - length)
+        doc = np.searchsorted(bounds, origin + trigger, "right") - 1
         first, last = np.maximum(first, bounds[doc] - origin), np.minimum(last, bounds[doc + 1] - origin - length)
         inside = np.flatnonzero(first <= last)
         for at in range(0, len(inside), per_batch):
@@ -95,7 +95,14 @@ def trigger_keys(phrases: pa.RecordBatch) -> np.ndarray:
 
 def is_later_copy(phrases: pa.RecordBatch) -> np.ndarray:
     """Whether the very same bytes are also the phrase of an earlier document in this batch."""
-    return _is_later(phrases["phrase"].dictionary_encode().indices.to_numpy(), phrases["doc_id"].to_numpy())
+    data, offsets = flat_bytes(phrases["phrase"])
+    # Encoding copies the phrases, so it gets only those that begin and end like another.
+    ends = _windows(data)[offsets[:-1]] * _MIX ^ _windows(data)[offsets[1:] - TRIGGER]
+    _, alike, counts = np.unique(ends, return_inverse=True, return_counts=True)
+    suspects, is_copy = np.flatnonzero(counts[alike] > 1), np.zeros(len(phrases), bool)
+    entries = phrases["phrase"].take(suspects).dictionary_encode().indices.to_numpy()
+    is_copy[suspects] = _is_later(entries, phrases["doc_id"].to_numpy()[suspects])
+    return is_copy
 
 
 def find_repeats(phrases: pa.RecordBatch, length: int) -> Repeats:
@@ -155,8 +162,11 @@ class _SuffixArray(NamedTuple):
         return np.cumsum(self.common < depth)[self.entry[occurrences]]
 
 
-def _closing_triggers(data: np.ndarray, length: int) -> np.ndarray:
-    """For each string of ``length`` bytes, where its first trigger starts, or else its least window."""
+def _closing_triggers(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of strings with the same closing trigger begins, and where that trigger does.
+
+    A string of ``length`` bytes is closed by its first trigger, or else by its least window.
+    """
     choices, found = length - TRIGGER + 1, []
     for origin in range(0, len(data) - length + 1, _SUFFIXES_PER_STEP):
         hashes = (_windows(data[origin : origin + _SUFFIXES_PER_STEP + length - 1]) * _MIX >> 48).astype(np.uint32)
@@ -165,8 +175,11 @@ def _closing_triggers(data: np.ndarray, length: int) -> np.ndarray:
         covered = 1
         while step := min(covered, choices - covered):
             best, covered = np.minimum(best[:-step], best[step:]), covered + step
-        found.append((best & 0xFFFF).astype(np.int32) + origin)
-    return np.concatenate(found)
+        starts = run_starts(best)
+        found.append(np.stack([starts, best[starts] & 0xFFFF]) + origin)
+    first, trigger = np.concatenate(found, axis=1)
+    across_steps = run_starts(trigger)
+    return first[across_steps], trigger[across_steps]
 
 
 def _windows(data: np.ndarray) -> np.ndarray:
@@ -192,20 +205,24 @@ def _within(sizes: np.ndarray, width: int) -> np.ndarray:
     return np.tri(width + 1, width, -1, bool)[np.minimum(sizes, width)]
 
 
-def _gathered(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    return sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
+def _suffixes(data: np.ndarray, width: int) -> np.ndarray:
+    return sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)
 
 
 def _rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
-    rows = _gathered(data, starts, width)
+    rows = _suffixes(data, width)[starts]
     rows *= _within(sizes, width)
     return rows
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     sizes = ends - starts
-    width = int(sizes.max(initial=1))
-    return binaries(_gathered(data, starts, width)[_within(sizes, width)], offsets_of(sizes))
+    width, offsets = int(sizes.max(initial=1)), offsets_of(sizes)
+    suffixes, content = _suffixes(data, width), np.empty(offsets[-1], np.uint8)
+    for at in range(0, len(sizes), _PHRASES_PER_STEP):
+        some = slice(at, min(at + _PHRASES_PER_STEP, len(sizes)))
+        content[offsets[some.start] : offsets[some.stop]] = suffixes[starts[some]][_within(sizes[some], width)]
+    return binaries(content, offsets)
 
 
 def _batch(documents: pa.RecordBatch, start: np.ndarray, lead: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:

@@ -162,12 +162,12 @@ def _deal(keyed: _KeyedPhrases, search: RepeatSearch, n_buckets: int, width: int
             settled = prefix_free.is_later_copy(phrases)
             if settled.any():
                 yield places_only(phrases.filter(settled), n_buckets)
-            yield to_blocks(phrases.filter(~settled), keys[~settled] % n_buckets, width)
+            yield to_blocks(phrases, np.flatnonzero(~settled), keys % n_buckets, width)
 
 
 def _deal_further(search: RepeatSearch, width: int, batches: Batches) -> Batches:
     def dealt(phrases: pa.RecordBatch, buckets: np.ndarray, _: bool) -> Batches:
-        yield to_blocks(phrases, buckets, width)
+        yield to_blocks(phrases, np.arange(len(phrases)), buckets, width)
 
     return _part_by_part(batches, width * search.fan_out, 2 * search.bucket_bytes, dealt, lambda settled: [settled])
 
