@@ -20,8 +20,10 @@ from tallyhouse.history.products import merge_product_batches
 from tallyhouse.history.versioned import PRODUCT_HISTORY, SELLER_HISTORY
 from tallyhouse.ingest import landing, loading, reports
 from tallyhouse.plans import bootstrap, publishing
+from tallyhouse.plans.catalogue import correct_catalogue
 from tallyhouse.plans.daily_load import run_daily_load
 from tallyhouse.plans.end_to_end import run_warehouse
+from tallyhouse.plans.gated_core import PUBLISHED, publish_order_fact
 from tallyhouse.plans.migration import import_database
 from tallyhouse.plans.staging_rebuild import StagingRebuild
 from tallyhouse.quality.churn import TOLERATED_LOSS_PERCENT
@@ -139,12 +141,29 @@ def _merge_core(args: Namespace) -> None:
     _show(merge_order_fact(staging, warehouse).groupBy("change_type").count(), args)
 
 
+def _publish_orders(args: Namespace) -> int:
+    """Replace the order fact by a date's, if its batches pass. Exits with 3 if the last good fact is kept instead."""
+    warehouse = _warehouse(args)
+    report = publish_order_fact(warehouse.staging(), warehouse, args.date, args.tolerance)
+    for name, value in report._asdict().items():
+        print(f"{name}: {value}")
+    return 0 if report.outcome == PUBLISHED else EXIT_REJECTED
+
+
+def _correct_catalogue(args: Namespace) -> int:
+    """Load a date's product files into the stable-key dimension and the history. Exits with 3 as load does."""
+    warehouse = _warehouse(args)
+    verdicts, versions = correct_catalogue(_deliveries(warehouse.spark, args), warehouse, args.date)
+    _show(versions.groupBy("change_type").count(), args)
+    return 0 if loading.all_loaded(verdicts) else EXIT_REJECTED
+
+
 def _run(args: Namespace) -> int:
     """Take a date's files through RAW, STG and CORE to the monthly order mart. Exits with 3 as load does."""
     warehouse = _warehouse(args)
     run = run_warehouse(_deliveries(warehouse.spark, args), warehouse, args.date)
     _show(run.mart.read().orderBy(*run.mart.spec.key), args)
-    return 0 if run.all_loaded else EXIT_REJECTED
+    return 0 if loading.all_loaded(run.verdicts) else EXIT_REJECTED
 
 
 def _publish(args: Namespace) -> None:
@@ -247,6 +266,10 @@ def _parser() -> ArgumentParser:
     delivery.add_argument(
         "--file", type=_file_name, action="append", default=[], metavar="FEED=NAME", help="instead of <feed>.csv"
     )
+    gated = ArgumentParser(add_help=False, parents=[dated])
+    gated.add_argument(
+        "--tolerance", type=float, default=TOLERATED_LOSS_PERCENT, metavar="PERCENT", help="of lost or orphaned rows"
+    )
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=100, help="rows to print")
 
@@ -264,9 +287,7 @@ def _parser() -> ArgumentParser:
     add("load", _load, warehouse, delivery, shown)
     add("journal", _journal, warehouse, shown)
     add("quarantine", _quarantine, warehouse, delivery, shown)
-    add("check", _check, warehouse, dated).add_argument(
-        "--tolerance", type=float, default=TOLERATED_LOSS_PERCENT, metavar="PERCENT", help="of lost or orphaned rows"
-    )
+    add("check", _check, warehouse, gated)
     add("export", _export, warehouse, dated).add_argument("target", help="folder for the files")
     database = add("import-database", _import_database, warehouse, shown)
     database.add_argument("url", help="JDBC URL")
@@ -278,6 +299,8 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--with-items", action="store_true", help="also build the item fact")
     merge = add("merge-core", _merge_core, warehouse, shown)
     merge.add_argument("--rebuild-history", action="store_true", help="derive the histories anew from all batches")
+    add("publish-orders", _publish_orders, warehouse, gated)
+    add("correct-catalogue", _correct_catalogue, warehouse, delivery, shown)
     add("run", _run, warehouse, delivery, shown)
     add("publish", _publish, warehouse, _naming(publishing.REPORT_PACKAGES, publishing.DAILY_REPORTS))
     add("train", _train, warehouse, _naming(["models"]), shown)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from tallyhouse.schema import Feed
@@ -26,5 +26,10 @@ def apply_corrections(
     merged = [day for day in noted | current if merged_through and day <= merged_through]
     if is_stale := any(noted.get(day) != current.get(day) for day in merged):
         restate()
-    table.folder.write_note(_VERSIONS_NOTE, {day.isoformat(): version for day, version in current.items()})
+    note_versions(table, current)
     return is_stale
+
+
+def note_versions(table: StoredTable, versions: Mapping[date, str]) -> None:
+    """Note beside a table which version of each batch it stands for."""
+    table.folder.write_note(_VERSIONS_NOTE, {day.isoformat(): version for day, version in versions.items()})

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.core.facts import checked_order_fact
+from tallyhouse.core.facts import checked_order_fact, note_origin
 from tallyhouse.operators.snapshots import changed_rows
-from tallyhouse.schema import FACT_ORDERS
+from tallyhouse.schema import FACT_ORDERS, ORDERS
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,4 +26,5 @@ def merge_order_fact(staging: Staging, warehouse: Warehouse) -> DataFrame:
     incoming = changes.where(F.col("new").isNotNull()).select("new.*")
     if months := table.partitions_of(outgoing.unionByName(incoming)):
         table.merge(lambda stored: stored.join(outgoing, "order_id", "left_anti").unionByName(incoming), months)
+    note_origin(table, staging.newest_date(ORDERS))
     return changes.select("change_type", F.coalesce("new", "old").alias("row")).select("change_type", "row.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.constants import constant_array
 from tallyhouse.functions.times import day_of
-from tallyhouse.history.corrections import apply_corrections
+from tallyhouse.history.corrections import apply_corrections, note_versions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.schema import BIGINT, BOOLEAN, DATE, PRODUCTS, TableSpec
@@ -88,11 +88,7 @@ def merge_product_batches(staging: Staging, warehouse: Warehouse) -> StoredTable
     table = warehouse.core_table(DIM_PRODUCT_STABLE)
     table.recover()
     merged_through = table.read().agg(F.max("src_ingest_date")).first()[0]
-
-    def restate() -> None:
-        table.merge(partial(restated, batches=staging.table(PRODUCTS), newest=staging.newest_date(PRODUCTS)))
-
-    if apply_corrections(table, staging, PRODUCTS, merged_through, restate):
+    if apply_corrections(table, staging, PRODUCTS, merged_through, partial(_restate, table, staging)):
         return table
     if backlog := [day for day in staging.batch_dates(PRODUCTS) if merged_through is None or day > merged_through]:
         unmerged = staging.table(PRODUCTS).where(F.col("ingest_date") >= backlog[0])
@@ -103,6 +99,19 @@ def merge_product_batches(staging: Staging, warehouse: Warehouse) -> StoredTable
     return table
 
 
+def restate_product_dimension(staging: Staging, warehouse: Warehouse) -> StoredTable:
+    """Bring the stable-key dimension up to all staged batches in one pass, as a first load or a long backlog needs."""
+    table = warehouse.core_table(DIM_PRODUCT_STABLE)
+    versions = staging.batch_versions(PRODUCTS)
+    _restate(table, staging)
+    note_versions(table, versions)
+    return table
+
+
+def _restate(table: StoredTable, staging: Staging) -> None:
+    table.merge(partial(restated, batches=staging.table(PRODUCTS), newest=staging.newest_date(PRODUCTS)))
+
+
 def categories_at_purchase(
     orders: DataFrame, items: DataFrame, catalogues: DataFrame, dates: Sequence[date]
 ) -> DataFrame:

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schema
 from tallyhouse.defaults import LOAD_DATE
 from tallyhouse.ingest.landing import land_deliveries
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import bootstrap
+from tallyhouse.plans.catalogue import correct_catalogue, store_catalogue
 from tallyhouse.plans.daily_load import check_reload, land_and_load, run_daily_load
 from tallyhouse.plans.end_to_end import run_warehouse
+from tallyhouse.plans.gated_core import GATE_REPORT_DDL, publish_order_fact
 from tallyhouse.plans.staging_rebuild import StagingRebuild
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.deliveries import Deliveries
@@ -67,6 +70,22 @@ def files_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_warehouse(deliveries, Warehouse.scratch(spark), deliveries.load_dates()).mart.read()
 
 
+def gated_core_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each load date in turn, publish its order fact only if it passes, and report the fact being served."""
+    staging, warehouse = Staging(spark, data_dir), Warehouse.scratch(spark)
+    reports = [publish_order_fact(staging, warehouse, day) for day in staging.batch_dates(schema.ORDERS)]
+    return small_frame(spark, reports, GATE_REPORT_DDL)
+
+
+def catalogue_correction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the product dimension and history, carry every ``products.csv`` into them and mark what changed."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_staging(Staging(spark, data_dir), [schema.PRODUCTS])
+    store_catalogue(warehouse)
+    deliveries = Deliveries.from_tables(spark, data_dir)
+    return correct_catalogue(deliveries, warehouse, deliveries.load_dates()).versions
+
+
 def load_stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged order headers after loading every ``orders.csv``."""
     return _after_loading(spark, data_dir, schema.ORDERS)

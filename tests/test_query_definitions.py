@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.definitions import is_defined
 from tallyhouse.registry import named_queries, options_of
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, run_sql, tuples
 
 QUERIES = named_queries()
 CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
@@ -50,6 +50,17 @@ def test_dimension_is_the_numbered_newest_batch_with_one_load_time(request, resu
     assert len(dimension["load_dttm"].unique()) == min(dimension.num_rows, 1)
 
 
+@pytest.mark.parametrize("tables", SESSIONS)
+@pytest.mark.parametrize("name", ["catalogue_correction_run"])
+def test_corrected_history_matches_its_definition_and_keeps_one_key_per_product(request, results, name, tables):
+    history, data_dir = results[name, tables].result(), request.getfixturevalue(tables)
+    assert_matches_definition(history.drop_columns(["product_sk", "initial_sk"]), data_dir, "corrected_product_history")
+    keys = set(tuples(history.select(["product_id", "product_sk", "initial_sk"])))
+    assert len(keys) == len(history["product_id"].unique()) == len(history["product_sk"].unique())
+    staged = set(run_sql(data_dir, "SELECT product_id FROM stg_products")["product_id"].to_pylist())
+    assert all(key > 0 and initial == (key if product in staged else None) for product, key, initial in keys)
+
+
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize(
     "name", [name for name in QUERIES if not is_defined(name) and not name.startswith(("dim_", "warehouse_"))]
