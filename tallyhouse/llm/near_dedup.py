@@ -159,15 +159,22 @@ def _followed_by(first: DataFrame, then: DataFrame) -> DataFrame:
     return materialize(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(then))
 
 
-def _verdicts(signed: DataFrame, components: DataFrame) -> DataFrame:
-    rows = signed.select("node", "doc_id", "n_shingles", *ROW_KEY).join(components, "node", "left")
-    rooted = rows.withColumn("root", F.coalesce("root", "node"))
+def _keepers(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """Each ``node`` that has a link, with the ``keeper_node`` and ``keeper_id`` of its component."""
+    linked = components.union(components.select(F.col("root").alias("node"), "root").distinct())
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "node")
-    keepers = rooted.groupBy("root").agg(F.min(precedence).alias("keeper"))
-    return lookup(rooted, keepers, "root", "inner", skew_of=components).select(
+    first = linked.join(signed, "node").groupBy("root").agg(F.min(precedence).alias("first"))
+    keepers = materialize(first.selectExpr("root", "first.node AS keeper_node", "first.doc_id AS keeper_id"))
+    return lookup_usually_small(linked, keepers, "root", "inner").drop("root")
+
+
+def _verdicts(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows are joined by their own node, so a large component stays spread out. One without a link keeps itself."""
+    is_alone = F.isnull("keeper_node")
+    return signed.join(_keepers(signed, components), "node", "left").select(
         "doc_id",
         "n_shingles",
-        F.col("keeper.doc_id").alias("component_id"),
-        (F.col("node") == F.col("keeper.node")).alias("kept"),
+        F.when(is_alone, F.col("doc_id")).otherwise(F.col("keeper_id")).alias("component_id"),
+        (is_alone | (F.col("node") == F.col("keeper_node"))).alias("kept"),
         *ROW_KEY,
     )
