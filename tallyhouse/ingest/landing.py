@@ -61,8 +61,13 @@ def land_deliveries(
 
 
 def land_files(deliveries: Deliveries, raw: RawLayer, files: Sequence[DeliveredFile]) -> list[RawBatch]:
-    """Land files side by side. No two of them may share a feed and date."""
-    return concurrently(deliveries.spark, lambda file: raw.land(file, deliveries.records_of(file)), files)
+    """Land files with one write per feed, side by side. No two of them may share a feed and date."""
+
+    def land_feed(feed: Feed) -> list[RawBatch]:
+        return raw.land_together({file: deliveries.records_of(file) for file in files if file.feed is feed})
+
+    per_feed = concurrently(deliveries.spark, land_feed, dict.fromkeys(file.feed for file in files))
+    return [batch for batches in per_feed for batch in batches]
 
 
 def inventory(raw: RawLayer) -> DataFrame:

@@ -9,9 +9,10 @@ broken quoting and a CRLF inside a record, are they followed by enough blank lin
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -56,37 +57,27 @@ class RawLayer:
     root: Folder
 
     def land(self, file: DeliveredFile, records: DataFrame) -> RawBatch:
-        """Make a file the batch of its feed and date, without judging or shuffling its records.
+        """Make a file the batch of its feed and date, without judging or shuffling its records."""
+        return self.land_together({file: records})[0]
 
-        The manifest is written last: a batch that lacks it was interrupted and does not count as landed.
+    def land_together(self, records_by_file: Mapping[DeliveredFile, DataFrame]) -> list[RawBatch]:
+        """Land files of one feed, each for another date, in a single write.
+
+        The manifests are written last: a batch that lacks one was interrupted and does not count as landed.
         """
-        seen = Observation()
-        watched = records.observe(
-            seen,
-            F.expr("count(*) AS records_cnt"),
-            F.count_if(F.col("record_text") == _header_as_read(file)).alias("header_repeats"),
-            F.expr(f"max(array_max({_ENDINGS_INSIDE})) AS longest_ending"),
-        )
-        record_end, has_quoted_ends = _CRLF, False
-        self._write(file, under_header(watched, file.header_text + record_end), record_end)
-        if not seen.get["records_cnt"]:
-            self._write(file, self._repeated(file.header_text, 1), record_end)
-        elif seen.get["longest_ending"] and records.where(split_record(F.col("record_text")).isNull()).isEmpty():
-            has_quoted_ends = True
-        elif seen.get["longest_ending"]:
-            record_end = seen.get["longest_ending"] + "\n"
-            self._write(file, under_header(watched, file.header_text + record_end), record_end)
+        seen = {file: Observation() for file in records_by_file}
 
-        batch = RawBatch(file, record_end, seen.get["header_repeats"], has_quoted_ends)
-        manifest = {
-            "file_id": file.file_id,
-            "header_text": file.header_text,
-            "record_end": batch.record_end,
-            "header_repeats": batch.header_repeats,
-            "has_quoted_ends": batch.has_quoted_ends,
-        }
-        (self.root / batch.relative_path).write_note(_MANIFEST, manifest)
-        return batch
+        def watched_lines(file: DeliveredFile) -> DataFrame:
+            watched = records_by_file[file].observe(
+                seen[file],
+                F.expr("count(*) AS records_cnt"),
+                F.count_if(F.col("record_text") == _header_as_read(file)).alias("header_repeats"),
+                F.expr(f"max(array_max({_ENDINGS_INSIDE})) AS longest_ending"),
+            )
+            return under_header(watched, file.header_text + _CRLF)
+
+        self._write({file: watched_lines(file) for file in seen}, _CRLF)
+        return [self._complete(file, records, seen[file].get) for file, records in records_by_file.items()]
 
     def batch(self, feed: Feed, ingest_date: date) -> RawBatch | None:
         """The batch of one feed and date, if it has been landed."""
@@ -133,13 +124,42 @@ class RawLayer:
         _, records = read_csv_records(self.root / batch.relative_path)
         return _of_file(batch.file, records)
 
-    def _write(self, file: DeliveredFile, lines: DataFrame, record_end: str) -> None:
+    def _complete(self, file: DeliveredFile, records: DataFrame, seen: Mapping[str, Any]) -> RawBatch:
+        """Add the manifest, after writing the batch again if it has no records or CRLF cannot tell them apart."""
+        record_end, has_quoted_ends = _CRLF, False
+        if not seen["records_cnt"]:
+            self._write({file: self._repeated(file.header_text, 1)}, record_end)
+        elif seen["longest_ending"] and records.where(split_record(F.col("record_text")).isNull()).isEmpty():
+            has_quoted_ends = True
+        elif seen["longest_ending"]:
+            record_end = seen["longest_ending"] + "\n"
+            self._write({file: under_header(records, file.header_text + record_end)}, record_end)
+
+        batch = RawBatch(file, record_end, seen["header_repeats"], has_quoted_ends)
+        manifest = {
+            "file_id": file.file_id,
+            "header_text": file.header_text,
+            "record_end": batch.record_end,
+            "header_repeats": batch.header_repeats,
+            "has_quoted_ends": batch.has_quoted_ends,
+        }
+        (self.root / batch.relative_path).write_note(_MANIFEST, manifest)
+        return batch
+
+    def _write(self, lines_by_file: Mapping[DeliveredFile, DataFrame], record_end: str) -> None:
+        (feed,) = {file.feed for file in lines_by_file}
+        lines = union_all(
+            own.withColumn("ingest_date", F.lit(file.ingest_date.isoformat())) for file, own in lines_by_file.items()
+        )
+        if len(lines_by_file) > 1:
+            # The writer's own sort by date could move a header away from the start of its part file.
+            numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+            lines = numbered.sortWithinPartitions("ingest_date", "line_no").drop("line_no")
         (
-            lines.withColumn("ingest_date", F.lit(file.ingest_date.isoformat()))
-            .write.partitionBy("ingest_date")
+            lines.write.partitionBy("ingest_date")
             .options(**SWAP_IN, maxRecordsPerFile=0)
             .mode("overwrite")
-            .text((self.root / file.feed.name).path, compression="none", lineSep=record_end)
+            .text((self.root / feed.name).path, compression="none", lineSep=record_end)
         )
 
     def _repeated(self, line: str, times: int) -> DataFrame:

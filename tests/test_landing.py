@@ -76,6 +76,20 @@ def test_landing_replaces_only_its_own_batch_and_warns_about_missing_feeds(spark
     ]
 
 
+def test_all_dates_of_a_feed_land_in_one_job_and_each_part_opens_with_its_own_header(spark, warehouse):
+    records = spark.range(30, numPartitions=3).selectExpr("cast(id AS string) AS record_text")
+    files = [DeliveredFile(day.day, SELLERS, day, f"header of {day}") for day in (DAY_2, DAY_1, DAY_3)]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "landing")
+    batches = warehouse.raw.land_together(dict.fromkeys(files, records))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("landing")) == 1
+    for batch in batches:
+        parts = Path(warehouse.raw.root.path, batch.relative_path).glob("part-*")
+        assert [part.read_text().splitlines()[0] for part in parts] == [batch.file.header_text] * 3
+        assert texts(warehouse.raw.records(batch)) == texts(records)
+
+
 def test_the_load_date_defaults_to_today(spark, warehouse, tmp_path):
     deliveries = deliveries_of(spark, tmp_path, File("orders.csv", date.today(), ["a"]), File("sellers.csv", DAY_1, []))
     assert [batch.file.feed for batch in land_deliveries(deliveries, warehouse.raw)] == [ORDERS]
